@@ -169,3 +169,127 @@ def watermark_delay_quantiles(spark: SparkSession, root: str, accuracy: int = 10
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
             .select("hour_start", "lines", F.col("_q")[0].cast("long").alias("p50_ms"),
                     F.col("_q")[1].cast("long").alias("p95_ms"), F.col("_q")[2].cast("long").alias("p99_ms")))
+
+
+# Reference SQL (DuckDB, over a view named tick_lines) stating the results above.
+
+# One parsed row per distinct (path, line_no); key, raw and ms are null unless valid.
+TICK_LINES_PARSED_SQL = """
+distinct_lines AS (
+    SELECT DISTINCT ON (path, line_no) path, line_no, modified, line FROM tick_lines
+),
+split_lines AS (
+    SELECT *, string_split(line, ',') AS f FROM distinct_lines
+),
+parsed AS (
+    SELECT path, line_no, modified, line,
+           CASE WHEN line IS NULL THEN 'null_line'
+                WHEN len(f) < 2 THEN 'missing_field'
+                WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') OR TRY_CAST(f[2] AS BIGINT) IS NULL THEN 'bad_value'
+                WHEN TRY_CAST(f[2] AS BIGINT) NOT BETWEEN -62135596800000 AND 253402300799999
+                    THEN 'out_of_time_range'
+           END AS reason,
+           f[1] AS f1, f[2] AS f2, TRY_CAST(f[2] AS BIGINT) AS f2_long
+    FROM split_lines
+),
+valid AS (
+    SELECT path, line_no, modified, f1 AS key, f2 AS raw, f2_long AS ms FROM parsed WHERE reason IS NULL
+),
+audited AS (
+    SELECT *, greatest(coalesce(max(ms) OVER (ORDER BY modified, path, line_no
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0)
+              AS watermark_ms
+    FROM valid
+)"""
+
+QUARANTINE_BAD_TICK_LINES_SQL = f"""WITH {TICK_LINES_PARSED_SQL}
+SELECT path, line_no, line, reason FROM parsed WHERE reason IS NOT NULL"""
+
+LATENESS_AUDIT_SQL = f"""WITH {TICK_LINES_PARSED_SQL}
+SELECT path, line_no, key, ms AS event_ms, ms - (((ms % 10000) + 10000) % 10000) + 10000 AS window_end_ms,
+       watermark_ms, ms - (((ms % 10000) + 10000) % 10000) + 10000 - 1 <= watermark_ms AS is_late
+FROM audited"""
+
+LATE_LINES_PER_WINDOW_SQL = f"""WITH {TICK_LINES_PARSED_SQL},
+flagged AS (
+    SELECT key, ms, ms - (((ms % 10000) + 10000) % 10000) AS ws,
+           ms - (((ms % 10000) + 10000) % 10000) + 10000 - 1 <= watermark_ms AS late
+    FROM audited
+)
+SELECT key, ws AS window_start_ms, ws + 10000 AS window_end_ms,
+       count(*) FILTER (WHERE NOT late) AS on_time, count(*) FILTER (WHERE late) AS late,
+       CAST(coalesce(sum(ms) FILTER (WHERE late), 0) AS BIGINT) AS late_total
+FROM flagged GROUP BY key, ws"""
+
+COLLECTOR_QUALITY_REPORT_SQL = f"""WITH {TICK_LINES_PARSED_SQL},
+copies AS (SELECT path, line_no, count(*) AS n FROM tick_lines GROUP BY path, line_no),
+late_lines AS (
+    SELECT path, line_no FROM audited
+    WHERE ms - (((ms % 10000) + 10000) % 10000) + 10000 - 1 <= watermark_ms
+)
+SELECT regexp_extract(p.path, '^(.*)/[^/]*$', 1) AS collector,
+       CAST(CAST(timezone('UTC', p.modified) AS DATE) AS VARCHAR) AS day,
+       count(DISTINCT p.path) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE p.reason IS NOT NULL) AS malformed,
+       count(l.path) AS late, CAST(sum(c.n - 1) AS BIGINT) AS repeated_rows
+FROM parsed p JOIN copies c USING (path, line_no) LEFT JOIN late_lines l USING (path, line_no)
+GROUP BY 1, 2"""
+
+_SIZES_SQL = "(SELECT unnest([60, 20]) AS size_s)"
+
+BACKFILL_WINDOW_SUMS_SQL = f"""WITH {TICK_LINES_PARSED_SQL},
+tagged AS (
+    SELECT v.key, v.ms, s.size_s, v.ms - (((v.ms % (s.size_s * 1000)) + s.size_s * 1000) % (s.size_s * 1000)) AS ws
+    FROM valid v CROSS JOIN {_SIZES_SQL} s
+)
+SELECT CAST(size_s AS INTEGER) AS size_s, key, ws AS window_start_ms, ws + size_s * 1000 AS window_end_ms,
+       CAST(sum(ms) AS BIGINT) AS total
+FROM tagged GROUP BY size_s, key, ws"""
+
+TICK_WINDOW_SUMS_SQL = f"""WITH {TICK_LINES_PARSED_SQL},
+tagged AS (
+    SELECT a.key, a.ms, s.size_s, a.watermark_ms,
+           a.ms - (((a.ms % (s.size_s * 1000)) + s.size_s * 1000) % (s.size_s * 1000)) AS ws
+    FROM audited a CROSS JOIN {_SIZES_SQL} s
+)
+SELECT CAST(size_s AS INTEGER) AS size_s, key, ws AS window_start_ms, ws + size_s * 1000 AS window_end_ms,
+       CAST(sum(ms) AS BIGINT) AS total
+FROM tagged WHERE ws + size_s * 1000 - 1 > watermark_ms GROUP BY size_s, key, ws"""
+
+BACKFILL_WINDOW_CONCAT_SQL = f"""WITH {TICK_LINES_PARSED_SQL}
+SELECT key, ms - (((ms % 10000) + 10000) % 10000) AS window_start_ms,
+       ms - (((ms % 10000) + 10000) % 10000) + 10000 AS window_end_ms,
+       'Start:' || string_agg(' - ' || raw, '' ORDER BY modified, path, line_no) AS result
+FROM valid GROUP BY 1, 2, 3"""
+
+TICK_WINDOW_CONCAT_SQL = f"""WITH {TICK_LINES_PARSED_SQL}
+SELECT key, ms - (((ms % 10000) + 10000) % 10000) AS window_start_ms,
+       ms - (((ms % 10000) + 10000) % 10000) + 10000 AS window_end_ms,
+       'Start:' || string_agg(' - ' || raw, '' ORDER BY modified, path, line_no) AS result
+FROM audited WHERE ms - (((ms % 10000) + 10000) % 10000) + 10000 - 1 > watermark_ms GROUP BY 1, 2, 3"""
+
+_TOTALS_SQL = """
+totals AS (
+    SELECT key, any_value(key_int) AS key_int, ws, CAST(sum(ms) AS BIGINT) AS total
+    FROM keyed GROUP BY key, ws
+)
+SELECT 'side' AS channel, key, key_int, ws AS window_start_ms, ws + 30000 AS window_end_ms, total,
+       'sideout-' || CAST(total AS VARCHAR) AS payload
+FROM totals
+UNION ALL
+SELECT 'main', key, key_int, ws, ws + 30000, total, CAST(total AS VARCHAR)
+FROM totals WHERE key_int <> 1111"""
+
+BACKFILL_WINDOW_TOTALS_SQL = f"""WITH {TICK_LINES_PARSED_SQL},
+keyed AS (
+    SELECT key, TRY_CAST(key AS INTEGER) AS key_int, ms, ms - (((ms % 30000) + 30000) % 30000) AS ws
+    FROM valid WHERE regexp_full_match(key, '[+-]?[0-9]+') AND TRY_CAST(key AS INTEGER) IS NOT NULL
+),{_TOTALS_SQL}"""
+
+TICK_WINDOW_TOTALS_WITH_SIDE_OUTPUT_SQL = f"""WITH {TICK_LINES_PARSED_SQL},
+keyed AS (
+    SELECT key, TRY_CAST(key AS INTEGER) AS key_int, ms, ms - (((ms % 30000) + 30000) % 30000) AS ws
+    FROM audited
+    WHERE regexp_full_match(key, '[+-]?[0-9]+') AND TRY_CAST(key AS INTEGER) IS NOT NULL
+      AND ms - (((ms % 30000) + 30000) % 30000) + 30000 - 1 > watermark_ms
+),{_TOTALS_SQL}"""
