@@ -79,3 +79,39 @@ def document_counts_per_index(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("index_name", "doc_type")
             .agg(F.count(F.lit(1)).alias("docs"), F.sum(F.octet_length("source")).cast("long").alias("source_bytes"),
                  F.min("indexed_at").alias("first_at"), F.max("indexed_at").alias("last_at")))
+
+
+# Reference SQL (DuckDB, over a view named index_docs) stating the results above.
+
+# data: the member "data" when it is a JSON string, else null.
+_DATA_SQL = "CASE WHEN json_type(source, '$.data') = 'VARCHAR' THEN json_extract_string(source, '$.data') END"
+
+SCAN_DOCUMENTS_SQL = """
+SELECT doc_id, source FROM index_docs WHERE index_name = 'app-json-2026.03.04' AND doc_type = 'log'"""
+
+SCAN_INDEX_FIRST_1000_SQL = SCAN_DOCUMENTS_SQL + " ORDER BY doc_id LIMIT 1000"
+
+TOP_DOCUMENTS_SQL = f"""
+SELECT doc_id, {_DATA_SQL} AS data, source FROM index_docs
+WHERE index_name = 'app-json-2026.03.04' AND doc_type = 'log'
+ORDER BY data DESC NULLS LAST, doc_id LIMIT 1000"""
+
+UNWRAP_DOCUMENTS_SQL = f"""
+SELECT doc_id, index_name, doc_type, {_DATA_SQL} AS data,
+       CASE WHEN json_type(source, '$.data') IS NULL THEN 'missing_data'
+            WHEN json_type(source, '$.data') = 'NULL' THEN 'null_data'
+            WHEN json_type(source, '$.data') = 'VARCHAR' AND len(json_keys(source)) = 1 THEN 'wrapped'
+            WHEN json_type(source, '$.data') = 'VARCHAR' THEN 'extra_members'
+            ELSE 'not_string' END AS shape
+FROM index_docs"""
+
+DUPLICATE_DOCUMENTS_SQL = f"""
+WITH d AS (SELECT index_name, doc_type, {_DATA_SQL} AS data, doc_id, indexed_at FROM index_docs)
+SELECT index_name, doc_type, data, count(*) AS copies, arg_min(doc_id, (indexed_at, doc_id)) AS first_doc_id,
+       min(indexed_at) AS first_at, max(indexed_at) AS last_at
+FROM d WHERE data IS NOT NULL GROUP BY index_name, doc_type, data HAVING count(*) >= 2"""
+
+DOCUMENT_COUNTS_PER_INDEX_SQL = """
+SELECT index_name, doc_type, count(*) AS docs, CAST(sum(strlen(source)) AS BIGINT) AS source_bytes,
+       min(indexed_at) AS first_at, max(indexed_at) AS last_at
+FROM index_docs GROUP BY index_name, doc_type"""

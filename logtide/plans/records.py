@@ -142,3 +142,57 @@ def log_word_count(spark: SparkSession, root: str, topic: str = "prod-app-json")
     return (distinct_records(lines)
             .select(F.explode(words(decode_utf8("value"))).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+
+
+# Reference SQL (DuckDB, over views named topic_records and topics) stating results above.
+
+DEDUPE_REPLAYED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value,
+       any_value("timestamp") AS "timestamp", any_value(timestampType) AS timestampType, count(*) - 1 AS replays
+FROM topic_records GROUP BY topic, "partition", "offset\""""
+
+VALIDATE_TOPIC_RECORDS_SQL = """
+WITH p AS (
+    SELECT topic, "partition", "offset", count(*) AS copies, any_value(value) AS value,
+           count(DISTINCT (key, value, "timestamp", timestampType)) AS variants
+    FROM topic_records GROUP BY topic, "partition", "offset"
+),
+r AS (
+    SELECT p.*, t.partitions,
+           CASE WHEN t.topic IS NULL THEN 'unknown_topic'
+                WHEN p."partition" < 0 OR p."partition" >= t.partitions THEN 'bad_partition'
+                WHEN p.value IS NULL THEN 'null_value'
+                WHEN octet_length(p.value) = 0 THEN 'empty_value'
+                WHEN try(decode(p.value)) IS NULL THEN 'invalid_utf8'
+                WHEN p.variants > 1 THEN 'conflicting_copies' END AS reason
+    FROM p LEFT JOIN topics t ON p.topic = t.topic
+)
+SELECT topic, "partition", "offset", reason, copies FROM r WHERE reason IS NOT NULL"""
+
+INGEST_RATE_PER_MINUTE_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", octet_length(value) AS bytes FROM topic_records)
+SELECT topic, to_timestamp(floor(epoch_us("timestamp") / 60000000) * 60) AS minute_start, count(*) AS records,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, count(*) FILTER (WHERE bytes IS NULL) AS null_values
+FROM d GROUP BY 1, 2"""
+
+HEAVY_HITTER_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_records WHERE key IS NOT NULL),
+c AS (SELECT decode(key) AS key, count(*) AS est_records FROM d GROUP BY 1)
+SELECT key, est_records, CAST(row_number() OVER (ORDER BY est_records DESC, key) AS INTEGER) AS rank
+FROM c ORDER BY est_records DESC, key LIMIT 10"""
+
+PARTITION_SKEW_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key, octet_length(value) AS bytes FROM topic_records),
+k AS (SELECT topic, "partition", key, count(*) AS n, coalesce(sum(bytes), 0) AS bytes FROM d GROUP BY ALL),
+top AS (
+    SELECT topic, "partition", arg_min(key, (-n, key)) AS top_key, max(n) AS top_n
+    FROM k WHERE key IS NOT NULL GROUP BY ALL
+),
+tot AS (
+    SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS records, CAST(sum(bytes) AS BIGINT) AS bytes,
+           count(key) AS keys
+    FROM k GROUP BY ALL
+)
+SELECT tot.topic, tot."partition", records, bytes, keys, decode(top_key) AS top_key,
+       CAST(coalesce(top_n, 0) AS BIGINT) AS top_key_records, coalesce(top_n, 0) / records AS top_key_share
+FROM tot LEFT JOIN top USING (topic, "partition")"""

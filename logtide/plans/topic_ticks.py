@@ -65,3 +65,17 @@ def topic_lateness_audit(spark: SparkSession, root: str, size_s: int = 60, delay
                                     delay_ms=delay_ms, prepare=once)
     return audited.select("topic", "partition", "offset", "ts_ms", window_end("ts_ms", size_ms).alias("window_end_ms"),
                           "watermark_ms", is_late("ts_ms", size_ms).alias("is_late"))
+
+
+# Reference SQL (DuckDB, over a view named topic_records) stating the audit above.
+TOPIC_LATENESS_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") // 1000 AS ts_ms FROM topic_records),
+w AS (
+    SELECT *, greatest(coalesce(max(ts_ms) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0)
+              AS watermark_ms
+    FROM d
+)
+SELECT topic, "partition", "offset", ts_ms, ts_ms - (((ts_ms % 60000) + 60000) % 60000) + 60000 AS window_end_ms,
+       watermark_ms, ts_ms - (((ts_ms % 60000) + 60000) % 60000) + 60000 - 1 <= watermark_ms AS is_late
+FROM w"""
