@@ -120,19 +120,20 @@ def heavy_hitter_keys(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def distinct_log_lines_per_day(spark: SparkSession, root: str, tz: str = "Asia/Shanghai",
-                               rsd: float = 0.005) -> DataFrame:
+                               lg_config_k: int = 16) -> DataFrame:
     """Per topic and local day: exact records and estimated distinct values.
 
     Values are reduced to a 64-bit hash before the shuffle, and distinct
-    values are counted with HyperLogLog++ (relative standard deviation
-    ``rsd``), a fixed-size sketch per group whatever the volume.
+    values are counted with a mergeable HyperLogLog sketch of 2^lg_config_k
+    slots (relative standard error about 1.04 / sqrt(2^lg_config_k), 0.4% at
+    the default), a fixed-size binary per group whatever the volume.
     """
     slim = (_records(spark, root).where(F.col("value").isNotNull())
             .select(*POSITION, "timestamp", F.xxhash64("value").alias("h")))
     return (distinct_records(slim)
             .groupBy("topic", local_day("timestamp", tz).alias("day"))
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.approx_count_distinct("h", rsd).cast("double").alias("distinct_est")))
+            .agg(F.count(F.lit(1)).alias("records"), F.hll_sketch_agg("h", lg_config_k).alias("_sketch"))
+            .select("topic", "day", "records", F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_est")))
 
 
 def log_word_count(spark: SparkSession, root: str, topic: str = "prod-app-json") -> DataFrame:
