@@ -92,15 +92,15 @@ def archive_parts(lines: DataFrame, tz: str = "Asia/Shanghai", max_bytes: int =
 
     scanned = ordered_prefix(shaped, order, "nbytes", "_before", group_by=["day", "hour"], how="sum",
                              prepare=once, blocks=blocks)
-    return scanned.select(*POSITION, "day", "hour", (F.col("_before") / F.lit(int(max_bytes))).cast("int")
-                          .alias("part"), "line")
+    return scanned.select(*POSITION, "timestamp", "day", "hour",
+                          (F.col("_before") / F.lit(int(max_bytes))).cast("int").alias("part"), "line")
 
 
 def archive_logs_by_day(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC,
                         tz: str = "Asia/Shanghai", max_bytes: int = ROLL_BYTES) -> DataFrame:
     """Daily archive layout of a topic: day and hour in ``tz`` and the rolled part of each line."""
     records = read_table(spark, root, "topic_records").where(F.col("topic") == topic)
-    return archive_parts(topic_lines(records), tz, max_bytes)
+    return archive_parts(topic_lines(records), tz, max_bytes).drop("timestamp")
 
 
 def archive_sequence_files(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

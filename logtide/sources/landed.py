@@ -31,10 +31,16 @@ def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _explode_lines(files)
 
 
-def landed_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream landed files as tick lines, oldest modification time first."""
+def landed_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
+                        max_file_age: str = "3650d") -> DataFrame:
+    """Stream landed files as tick lines, oldest modification time first.
+
+    ``max_file_age`` is generous so that a backlog spanning more than the
+    source's default week is still read in full.
+    """
     files = (spark.readStream.option("wholetext", "true")
              .option("maxFilesPerTrigger", str(max_files_per_trigger))
              .option("latestFirst", "false")
+             .option("maxFileAge", max_file_age)
              .text(folder))
     return _explode_lines(files)

@@ -93,7 +93,7 @@ def test_index_documents(spark, root):
 
 def test_archive_parts_follow_running_bytes(spark, root):
     max_bytes = 4096
-    got = {(r[0], r[1], r[2]): r[3:] for r in spark_rows(
+    got = {(r[0], r[1], r[2]): r[4:] for r in spark_rows(
         delivery.archive_parts(delivery.topic_lines(spark.read.parquet(f"{root}/topic_records.parquet")
                                                     .where("topic = 'prod-app-json'")), max_bytes=max_bytes))}
     groups = defaultdict(list)
