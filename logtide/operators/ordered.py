@@ -31,15 +31,24 @@ from pyspark.sql import types as T
 from logtide.session import materialize
 
 BLOCK = "_scan_block"
-SEED = "_scan_seed"
-FILLED = "_scan_value"
-PRESENT = "_scan_present"
 INT64_MIN = np.iinfo(np.int64).min
 
 # Seed tables up to this many rows are broadcast; larger ones are joined by shuffle.
 MAX_BROADCAST_SEEDS = 2_000_000
 
 
+def _seed(i: int) -> str:
+    return f"_scan_seed{i}"
+
+
+def _filled(i: int) -> str:
+    return f"_scan_value{i}"
+
+
+def _present(i: int) -> str:
+    return f"_scan_present{i}"
+
+
 def _norm(v):
     if v is None:
         return None
@@ -48,54 +57,58 @@ def _norm(v):
     return v
 
 
-def _scan_function(keys: list[str], how: str, out: str, drop: list[str]):
+def _scan_column(seg, starts, vals, present, seed_vals, seed_missing, carry, continues, how):
+    """Exclusive segmented scan of one column; returns (result, carry after the batch)."""
+    if how == "max":
+        vals = np.where(present, vals, INT64_MIN)
+        seed_vals = np.where(seed_missing, INT64_MIN, seed_vals)
+        inclusive = pd.Series(vals).groupby(seg).cummax().to_numpy()
+        exclusive = np.empty_like(inclusive)
+        exclusive[1:] = inclusive[:-1]
+        exclusive[starts] = INT64_MIN
+    else:
+        vals = np.where(present, vals, 0)
+        seed_vals = np.where(seed_missing, 0, seed_vals)
+        inclusive = pd.Series(vals).groupby(seg).cumsum().to_numpy()
+        exclusive = inclusive - vals
+    base = seed_vals.copy()
+    if continues:
+        base[seg == seg[0]] = carry
+    if how == "max":
+        result = np.maximum(base, exclusive)
+        last_total = max(int(base[-1]), int(inclusive[-1]))
+    else:
+        result = base + exclusive
+        last_total = int(base[-1]) + int(inclusive[-1])
+    column = pd.array(result, dtype="Int64")
+    if how == "max":
+        column[result == INT64_MIN] = pd.NA
+    return column, last_total
+
+
+def _scan_function(keys: list[str], how: str, outs: list[str], drop: list[str]):
     """Build the per-partition scan for mapInPandas over rows sorted by key."""
 
     def scan(batches):
         prev_key = None
-        carry = None
+        carries = [None] * len(outs)
         for pdf in batches:
             if pdf.empty:
-                yield pdf.drop(columns=drop).assign(**{out: pd.array([], dtype="Int64")})
+                yield pdf.drop(columns=drop).assign(**{o: pd.array([], dtype="Int64") for o in outs})
                 continue
             seg = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-            vals = pdf[FILLED].to_numpy(dtype=np.int64)
-            present = pdf[PRESENT].to_numpy(dtype=bool)
-            seeds = pdf[SEED]
-            seed_missing = seeds.isna().to_numpy()
-            seed_vals = seeds.fillna(0).to_numpy(dtype=np.int64)
-            if how == "max":
-                vals = np.where(present, vals, INT64_MIN)
-                seed_vals = np.where(seed_missing, INT64_MIN, seed_vals)
-                inclusive = pd.Series(vals).groupby(seg).cummax().to_numpy()
-            else:
-                vals = np.where(present, vals, 0)
-                seed_vals = np.where(seed_missing, 0, seed_vals)
-                inclusive = pd.Series(vals).groupby(seg).cumsum().to_numpy()
             starts = np.ones(len(seg), dtype=bool)
             starts[1:] = seg[1:] != seg[:-1]
-            exclusive = np.empty_like(inclusive)
-            if how == "max":
-                exclusive[1:] = inclusive[:-1]
-                exclusive[starts] = INT64_MIN
-            else:
-                exclusive = inclusive - vals
-            base = seed_vals.copy()
             first_key = tuple(_norm(v) for v in pdf.iloc[0][keys].tolist())
-            if prev_key is not None and first_key == prev_key:
-                base[seg == seg[0]] = carry
-            if how == "max":
-                result = np.maximum(base, exclusive)
-                last_total = max(int(base[-1]), int(inclusive[-1]))
-            else:
-                result = base + exclusive
-                last_total = int(base[-1]) + int(inclusive[-1])
+            continues = prev_key is not None and first_key == prev_key
+            columns = {}
+            for i, out in enumerate(outs):
+                seeds = pdf[_seed(i)]
+                columns[out], carries[i] = _scan_column(
+                    seg, starts, pdf[_filled(i)].to_numpy(dtype=np.int64), pdf[_present(i)].to_numpy(dtype=bool),
+                    seeds.fillna(0).to_numpy(dtype=np.int64), seeds.isna().to_numpy(), carries[i], continues, how)
             prev_key = tuple(_norm(v) for v in pdf.iloc[-1][keys].tolist())
-            carry = last_total
-            column = pd.array(result, dtype="Int64")
-            if how == "max":
-                column[result == INT64_MIN] = pd.NA
-            yield pdf.drop(columns=drop).assign(**{out: column})
+            yield pdf.drop(columns=drop).assign(**columns)
 
     return scan
 
@@ -103,8 +116,8 @@ def _scan_function(keys: list[str], how: str, out: str, drop: list[str]):
 def ordered_prefix(
     df: DataFrame,
     order_by: Sequence[str],
-    value: str,
-    out: str,
+    value: str | Sequence[str],
+    out: str | Sequence[str],
     *,
     group_by: Sequence[str] = (),
     how: str = "max",
@@ -116,7 +129,8 @@ def ordered_prefix(
     Rows are ordered by ``order_by`` within each ``group_by`` group, and the
     order must be unique within a group.  Null values are skipped.  For
     ``how="max"`` the result is null when no earlier row has a value; for
-    ``how="sum"`` it is 0.  ``value`` must be an integral column.
+    ``how="sum"`` it is 0.  Values must be integral columns.  Several value
+    columns (with as many output names) are scanned in the same pass.
 
     ``prepare`` runs on the range-partitioned rows before sorting; because the
     partitioning is on (group, order), an aggregation keyed on a superset of
@@ -124,6 +138,10 @@ def ordered_prefix(
     """
     if how not in ("max", "sum"):
         raise ValueError(f"how must be 'max' or 'sum', not {how!r}")
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
+    if len(values) != len(outs):
+        raise ValueError("give one output name per value column")
     spark = df.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_by, order_by = list(group_by), list(order_by)
@@ -132,18 +150,19 @@ def ordered_prefix(
     ranged = df.repartitionByRange(n, *keys)
     if prepare is not None:
         ranged = prepare(ranged)
-    ranged = (ranged
-              .withColumn(PRESENT, F.col(value).isNotNull())
-              .withColumn(FILLED, F.coalesce(F.col(value).cast("long"), F.lit(0).cast("long")))
-              .sortWithinPartitions(*keys)
-              .withColumn(BLOCK, F.spark_partition_id()))
+    for i, v in enumerate(values):
+        ranged = (ranged.withColumn(_present(i), F.col(v).isNotNull())
+                  .withColumn(_filled(i), F.coalesce(F.col(v).cast("long"), F.lit(0).cast("long"))))
+    ranged = ranged.sortWithinPartitions(*keys).withColumn(BLOCK, F.spark_partition_id())
     ranged = materialize(ranged)
 
     agg = F.max if how == "max" else F.sum
-    per_block = ranged.groupBy(BLOCK, *group_by).agg(agg(F.col(value).cast("long")).alias("_v"))
+    per_block = ranged.groupBy(BLOCK, *group_by).agg(
+        *[agg(F.col(v).cast("long")).alias(f"_v{i}") for i, v in enumerate(values)])
     frame = Window.partitionBy(*group_by) if group_by else Window
     earlier = frame.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    seeds = per_block.select(BLOCK, *group_by, agg("_v").over(earlier).alias(SEED))
+    seeds = per_block.select(BLOCK, *group_by, *[agg(f"_v{i}").over(earlier).alias(_seed(i))
+                                                 for i in range(len(values))])
 
     # The seed table has at most one row per block plus one per group boundary.
     seed_rows = seeds.limit(MAX_BROADCAST_SEEDS + 1).collect()
@@ -154,8 +173,8 @@ def ordered_prefix(
         joined = ranged.join(seeds, [BLOCK, *group_by], "left")
     joined = joined.sortWithinPartitions(*keys)
 
-    drop = [SEED, FILLED, PRESENT]
+    drop = [name for i in range(len(values)) for name in (_seed(i), _filled(i), _present(i))]
     fields = [f for f in joined.schema.fields if f.name not in drop]
-    schema = T.StructType(fields + [T.StructField(out, T.LongType(), True)])
-    scanned = joined.mapInPandas(_scan_function([BLOCK, *group_by], how, out, drop), schema)
+    schema = T.StructType(fields + [T.StructField(o, T.LongType(), True) for o in outs])
+    scanned = joined.mapInPandas(_scan_function([BLOCK, *group_by], how, outs, drop), schema)
     return scanned.drop(BLOCK)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from logtide.functions.text import decode_utf8
 from logtide.functions.ticks import parse_tick_line
 from logtide.functions.time import epoch_ms
+from logtide.functions.time import window_start
 from logtide.operators.lateness import is_late, window_end, with_watermark_before
+from logtide.operators.ordered import ordered_prefix
 from logtide.operators.records import POSITION, distinct_records
 from logtide.operators.windows import window_sums
 from logtide.sources.tables import read_table
@@ -67,6 +69,62 @@ def topic_lateness_audit(spark: SparkSession, root: str, size_s: int = 60, delay
                           "watermark_ms", is_late("ts_ms", size_ms).alias("is_late"))
 
 
+
+def topic_partition_count(spark: SparkSession, root: str, topic: str) -> int:
+    """Partitions of a topic, from the topic catalogue (a fixed-size table)."""
+    row = read_table(spark, root, "topics").where(F.col("topic") == topic).select("partitions").first()
+    if row is None:
+        raise ValueError(f"topic {topic!r} is not in the catalogue")
+    return int(row.partitions)
+
+
+def merged_watermark_audit(records: DataFrame, partitions: int, topic: str = "prod-ticks",
+                           size_s: int = 60, delay_ms: int = 0) -> DataFrame:
+    """Each distinct valid tick record beside the watermark merged over partitions.
+
+    Records are consumed in broker time order (timestamp, partition, offset).
+    Partition ``p`` has watermark ``W_p`` = the greatest valid event time among
+    its records consumed earlier (0 when none); the job's watermark is the
+    minimum over all ``partitions`` partitions minus ``delay_ms``, so an idle
+    or lagging partition holds it back.  All partition maxima are computed in
+    one ordered scan, one column per partition.
+    """
+    size_ms = int(size_s) * 1000
+    slim = records.where(F.col("topic") == topic).select("partition", "offset", "timestamp", "value")
+    order = ["timestamp", "partition", "offset"]
+
+    def once_and_parse(ranged: DataFrame) -> DataFrame:
+        deduped = ranged.dropDuplicates(order).select(*order, decode_utf8("value").alias("line"))
+        p = parse_tick_line("line")
+        return deduped.select(*order, p["key"].alias("key"), p["ms"].alias("event_ms"),
+                              *[F.when(F.col("partition") == i, p["ms"]).alias(f"_ms_p{i}") for i in range(partitions)])
+
+    scanned = ordered_prefix(slim, order, [f"_ms_p{i}" for i in range(partitions)],
+                             [f"_wm_p{i}" for i in range(partitions)], how="max", prepare=once_and_parse)
+    floors = [F.greatest(F.coalesce(F.col(f"_wm_p{i}"), F.lit(0)), F.lit(0)) for i in range(partitions)]
+    merged = (F.least(*floors) if partitions > 1 else floors[0]) - F.lit(int(delay_ms))
+    return (scanned.where(F.col("event_ms").isNotNull())
+            .select("partition", "offset", "timestamp", "key", "event_ms", merged.cast("long").alias("watermark_ms"))
+            .withColumn("is_late", is_late("event_ms", size_ms)))
+
+
+def topic_tick_window_sums(spark: SparkSession, root: str, topic: str = "prod-ticks", size_s: int = 60,
+                           delay_ms: int = 0) -> DataFrame:
+    """Per-key 60 s window sums of ticks-topic lines that the merged partition watermark keeps.
+
+    Returns key, window_start_ms, window_end_ms, total and lines (on-time lines
+    in the window).
+    """
+    size_ms = int(size_s) * 1000
+    records = read_table(spark, root, "topic_records")
+    audit = merged_watermark_audit(records, topic_partition_count(spark, root, topic), topic, size_s, delay_ms)
+    on_time = audit.where(~F.col("is_late"))
+    return (on_time.groupBy("key", window_start("event_ms", size_ms).alias("window_start_ms"))
+            .agg(F.try_sum("event_ms").alias("_total"), F.count(F.lit(1)).alias("lines"))
+            .select("key", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+                    F.when(F.col("_total").isNull(), F.raise_error(F.lit("window total exceeds 64 bits")).cast("long"))
+                    .otherwise(F.col("_total")).alias("total"), "lines"))
+
 # Reference SQL (DuckDB, over a view named topic_records) stating the audit above.
 TOPIC_LATENESS_AUDIT_SQL = """
 WITH d AS (SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") // 1000 AS ts_ms FROM topic_records),

@@ -218,3 +218,23 @@ def test_delay_quantiles_are_within_rank_tolerance(spark, root):
             exact_rank = math.ceil(q * lines)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= tolerance
+
+
+def test_topic_tick_window_sums_hold_back_for_the_slowest_partition(spark, root):
+    partitions = next(t["partitions"] for t in brute.rows(root, "topics") if t["topic"] == "prod-ticks")
+    highest = {}
+    sums, lines, late = Counter(), Counter(), 0
+    for r in sorted(_topic(root, "prod-ticks", distinct=True), key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        key, raw, ms, reason = brute.parse_tick(brute.decode(r["value"]))
+        watermark = min(max(highest.get(p, 0), 0) for p in range(partitions))
+        if reason is None:
+            start = ms // 60000 * 60000
+            if start + 60000 - 1 <= watermark:
+                late += 1
+            else:
+                sums[(key, start, start + 60000)] += ms
+                lines[(key, start, start + 60000)] += 1
+            highest[r["partition"]] = max(highest.get(r["partition"], ms), ms)
+    got = {tuple(r[:3]): (r[3], r[4]) for r in spark_rows(topic_ticks.topic_tick_window_sums(spark, root))}
+    assert got == {k: (v, lines[k]) for k, v in sums.items()}
+    assert late > 0
