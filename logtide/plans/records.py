@@ -36,22 +36,32 @@ def validate_topic_records(spark: SparkSession, root: str) -> DataFrame:
     """Failing record positions with their first reason and number of copies.
 
     Reasons in order: unknown_topic, bad_partition, null_value, empty_value,
-    invalid_utf8, conflicting_copies.  Copies conflict when the smallest and
-    greatest row at a position differ; the value checks use the smallest.
-    The topic catalogue is a fixed-size table, so it is broadcast.
+    invalid_utf8, conflicting_copies.  The value checks run before the
+    shuffle, and copies are compared through 128 bits of row digest (a 64-bit
+    and a 32-bit hash of the whole row and a CRC of the value), so a position
+    moves about 40 bytes instead of its value; the checks of the copy with
+    the smallest digest are reported.  The
+    topic catalogue is a fixed-size table, so it is broadcast.
     """
-    row = F.struct("key", "value", "timestamp", "timestampType")
-    positions = (_records(spark, root)
-                 .groupBy(*POSITION)
-                 .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi")))
+    row = [F.col(c) for c in ("key", "value", "timestamp", "timestampType")]
+    checks = (_records(spark, root)
+              .select(*POSITION,
+                      F.struct(F.xxhash64(*row).alias("h1"), F.hash(*row).alias("h2"),
+                               F.crc32(F.coalesce("value", F.lit(b"").cast("binary"))).alias("h3")).alias("digest"),
+                      F.col("value").isNull().alias("null_value"),
+                      (F.octet_length("value") == 0).alias("empty_value"),
+                      (~is_utf8("value")).alias("invalid_utf8")))
+    positions = (checks.groupBy(*POSITION)
+                 .agg(F.count(F.lit(1)).alias("copies"),
+                      F.min(F.struct("digest", "null_value", "empty_value", "invalid_utf8")).alias("lo"),
+                      F.max("digest").alias("hi")))
     catalogue = F.broadcast(read_table(spark, root, "topics").select("topic", "partitions"))
-    value = F.col("lo.value")
     reason = (F.when(F.col("partitions").isNull(), F.lit("unknown_topic"))
               .when((F.col("partition") < 0) | (F.col("partition") >= F.col("partitions")), F.lit("bad_partition"))
-              .when(value.isNull(), F.lit("null_value"))
-              .when(F.octet_length(value) == 0, F.lit("empty_value"))
-              .when(~is_utf8(value), F.lit("invalid_utf8"))
-              .when(~F.col("lo").eqNullSafe(F.col("hi")), F.lit("conflicting_copies")))
+              .when(F.col("lo.null_value"), F.lit("null_value"))
+              .when(F.col("lo.empty_value"), F.lit("empty_value"))
+              .when(F.col("lo.invalid_utf8"), F.lit("invalid_utf8"))
+              .when(F.col("lo.digest") != F.col("hi"), F.lit("conflicting_copies")))
     return (positions.join(catalogue, "topic", "left")
             .select(*POSITION, reason.alias("reason"), "copies")
             .where(F.col("reason").isNotNull()))

@@ -160,3 +160,29 @@ def test_ordered_prefix_matches_brute_force_with_a_hot_group(spark, how):
         if v is not None:
             running = v if running is None else (max(running, v) if how == "max" else running + v)
     assert ungrouped == want_all
+
+
+def test_validation_reasons(spark):
+    from logtide.plans import records
+
+    root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    t = dt.datetime(2026, 3, 2)
+    rows = [
+        (b"k", b"ok", "a", 0, 1, t, 0), (b"k", b"ok", "a", 0, 1, t, 0),          # replay, valid
+        (b"k", b"x", "a", 0, 2, t, 0), (b"k", b"y", "a", 0, 2, t, 0),            # conflicting copies
+        (None, None, "a", 0, 3, t, 0),                                            # tombstone
+        (b"k", b"", "a", 1, 4, t, 0),                                             # empty value
+        (b"k", b"\xff", "a", 1, 5, t, 0),                                        # invalid UTF-8
+        (b"k", b"ok", "a", 2, 6, t, 0),                                           # partition beyond catalogue
+        (b"k", b"ok", "zz", 0, 7, t, 0),                                          # unknown topic
+    ]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    spark.createDataFrame(rows, schema).write.parquet(str(root / "topic_records.parquet"))
+    spark.createDataFrame([("a", 2, "json", "a", "log", 24)],
+                          "topic string, partitions int, payload string, index_name string, doc_type string, "
+                          "retention_hours int").write.parquet(str(root / "topics.parquet"))
+    got = {(r.topic, r.partition, r.offset): (r.reason, r.copies)
+           for r in records.validate_topic_records(spark, str(root)).collect()}
+    assert got == {("a", 0, 2): ("conflicting_copies", 2), ("a", 0, 3): ("null_value", 1),
+                   ("a", 1, 4): ("empty_value", 1), ("a", 1, 5): ("invalid_utf8", 1),
+                   ("a", 2, 6): ("bad_partition", 1), ("zz", 0, 7): ("unknown_topic", 1)}
