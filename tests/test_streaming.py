@@ -168,3 +168,38 @@ def test_archive_stream_and_compaction(spark, small_root):
         day, hour, part = (p.name.split("=", 1)[1] for p in (f.parents[2], f.parents[1], f.parent))
         assert f.read_text(encoding="utf-8") == "".join(line + "\n" for line in expected[(day, hour, part)])
         assert len(f.read_bytes()) <= 4096 + max(len(x.encode()) + 1 for x in expected[(day, hour, part)])
+
+
+def test_topic_tick_stream_waits_for_the_slowest_partition(spark):
+    work = _scratch()
+    src = work / "src"
+    src.mkdir()
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+
+    def batch(name, rows):
+        cols = list(zip(*[(None, v.encode(), "prod-ticks", p, o, dt_at(o), 0) for p, o, v in rows]))
+        pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
+                       src / name)
+
+    import datetime as dt
+
+    def dt_at(o):
+        return dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=o)
+
+    # Partition 0 runs ahead to 130 s while partition 1 stays at 5 s, so no window closes yet.
+    batch("0.parquet", [(0, 0, "a,1000"), (0, 1, "a,61000"), (0, 2, "a,130000"), (1, 0, "a,2000"),
+                        (1, 1, "b,5000"), (1, 2, "b,5000")])
+    # Partition 1 catches up; a replayed record and a line behind the merged watermark follow.
+    batch("1.parquet", [(1, 3, "b,70000"), (1, 4, "a,125000"), (1, 2, "b,5000")])
+    batch("2.parquet", [(1, 5, "a,3000"), (0, 3, "z,999000"), (1, 6, "z,999000")])
+    out, chk = str(work / "out"), str(work / "chk")
+    from logtide.streaming import start_topic_tick_window_sums
+    start_topic_tick_window_sums(spark, "prod-ticks", 2, out, chk, records_folder=str(src), available_now=True,
+                                 max_files_per_trigger=1).awaitTermination()
+    got = {(r.key, r.window_start_ms): (r.total, r.lines) for r in spark.read.parquet(out).collect()}
+    assert got[("a", 0)] == (3000, 2)        # 1000 + 2000; the line at 3000 came after both partitions passed 60 s
+    assert got[("b", 0)] == (10000, 2)       # the replay of (1, 2) is not counted twice
+    assert got[("a", 60000)] == (61000, 1)
+    assert ("z", 960000) not in got          # still open at end of input
