@@ -12,7 +12,7 @@ timer timing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +23,13 @@ from logtide.operators.ordered import ordered_prefix
 
 def with_watermark_before(rows: DataFrame, order_by: Sequence[str], ms: str = "ms", *,
                           group_by: Sequence[str] = (), delay_ms: int = 0,
-                          prepare: Callable[[DataFrame], DataFrame] | None = None,
                           blocks: int | None = None) -> DataFrame:
     """Add ``watermark_ms``: the watermark in force when each row arrives.
 
     Rows with a null ``ms`` do not move the watermark.  With ``group_by`` each
     group (such as a topic partition) keeps its own watermark.
     """
-    scanned = ordered_prefix(rows, order_by, ms, "_max_before", group_by=group_by, how="max",
-                             prepare=prepare, blocks=blocks)
+    scanned = ordered_prefix(rows, order_by, ms, "_max_before", group_by=group_by, how="max", blocks=blocks)
     watermark = F.greatest(F.coalesce(F.col("_max_before"), F.lit(0)), F.lit(0)) - F.lit(int(delay_ms))
     return scanned.withColumn("watermark_ms", watermark.cast("long")).drop("_max_before")
 

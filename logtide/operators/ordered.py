@@ -20,7 +20,7 @@ three steps that keep every task bounded:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -122,7 +122,6 @@ def ordered_prefix(
     group_by: Sequence[str] = (),
     how: str = "max",
     blocks: int | None = None,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``out``: the max (or sum) of ``value`` over earlier rows of the same group.
 
@@ -131,10 +130,8 @@ def ordered_prefix(
     ``how="max"`` the result is null when no earlier row has a value; for
     ``how="sum"`` it is 0.  Values must be integral columns.  Several value
     columns (with as many output names) are scanned in the same pass.
-
-    ``prepare`` runs on the range-partitioned rows before sorting; because the
-    partitioning is on (group, order), an aggregation keyed on a superset of
-    those columns (such as dropping duplicate rows) adds no shuffle there.
+    Remove repeated rows before the scan: the range partitioning cannot split
+    rows with equal keys.
     """
     if how not in ("max", "sum"):
         raise ValueError(f"how must be 'max' or 'sum', not {how!r}")
@@ -148,8 +145,6 @@ def ordered_prefix(
     keys = group_by + order_by
 
     ranged = df.repartitionByRange(n, *keys)
-    if prepare is not None:
-        ranged = prepare(ranged)
     for i, v in enumerate(values):
         ranged = (ranged.withColumn(_present(i), F.col(v).isNotNull())
                   .withColumn(_filled(i), F.coalesce(F.col(v).cast("long"), F.lit(0).cast("long"))))

@@ -56,18 +56,27 @@ def window_concat(rows: DataFrame, size_s: int, order: Sequence[str], key: str =
                   ms: str = "ms", raw: str = "raw", seed: str = "Start:", sep: str = " - ") -> DataFrame:
     """Per key and window: ``seed`` then ``sep`` + raw value for each row in ``order``.
 
-    The fold is order-dependent, so the values are collected with their order
-    columns and sorted inside the group; the result does not depend on how
-    rows were partitioned.
+    The fold is order-dependent, so values are sorted inside the group and
+    the result does not depend on partitioning.  It is built in two levels:
+    rows sharing every order column but the last (for landed lines, one
+    file) are folded first, then those partial strings are joined in order.
+    A hot key's window is thus split across many small groups, and the last
+    step sorts one entry per file rather than one per line.
     """
     size_ms = int(size_s) * 1000
-    entries = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(raw).alias("_raw"))))
-    body = F.array_join(F.transform(F.col("_entries"), lambda e: F.concat(F.lit(sep), e["_raw"])), "")
-    return (rows
-            .groupBy(F.col(key).alias("key"), window_start(ms, size_ms).alias("window_start_ms"))
-            .agg(entries.alias("_entries"))
+    order = list(order)
+    outer, inner = order[:-1], order[-1]
+    start = window_start(ms, size_ms).alias("window_start_ms")
+    pieces = F.array_sort(F.collect_list(F.struct(F.col(inner).alias("_o"), F.col(raw).alias("_raw"))))
+    partial = (rows
+               .groupBy(F.col(key).alias("key"), start, *[F.col(c) for c in outer])
+               .agg(F.array_join(F.transform(pieces, lambda e: F.concat(F.lit(sep), e["_raw"])), "").alias("_part")))
+    joined = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in outer], F.col("_part"))))
+    return (partial
+            .groupBy("key", "window_start_ms")
+            .agg(F.array_join(F.transform(joined, lambda p: p["_part"]), "").alias("_body"))
             .select("key", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
-                    F.concat(F.lit(seed), body).alias("result")))
+                    F.concat(F.lit(seed), F.col("_body")).alias("result")))
 
 
 def window_totals_with_side_output(rows: DataFrame, size_s: int, excluded_key: int = 1111,

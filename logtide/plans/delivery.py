@@ -78,20 +78,15 @@ def archive_parts(lines: DataFrame, tz: str = "Asia/Shanghai", max_bytes: int =
 
     Within a local day and hour, lines are ordered by (timestamp, partition,
     offset) and a line's part is (bytes of earlier lines, each + 1 for its
-    newline) div ``max_bytes``.  The running byte count is a prefix sum
-    spread over evenly sized ranges, so a busy hour is not one task.
+    newline) div ``max_bytes``.  Replays are removed first (combined
+    map-side); the running byte count is a prefix sum spread over evenly
+    sized ranges, so a busy hour is not one task.
     """
-    shaped = lines.select(*POSITION, "timestamp", "line", local_day("timestamp", tz).alias("day"),
-                          local_hour("timestamp", tz).alias("hour"),
-                          (F.octet_length("line") + 1).cast("long").alias("nbytes"))
-    order = ["timestamp", "partition", "offset"]
-
-    def once(ranged: DataFrame) -> DataFrame:
-        # Copies of a record share every column, so the range keys identify it.
-        return ranged.dropDuplicates(["day", "hour", *order])
-
-    scanned = ordered_prefix(shaped, order, "nbytes", "_before", group_by=["day", "hour"], how="sum",
-                             prepare=once, blocks=blocks)
+    shaped = distinct_records(lines).select(*POSITION, "timestamp", "line", local_day("timestamp", tz).alias("day"),
+                                            local_hour("timestamp", tz).alias("hour"),
+                                            (F.octet_length("line") + 1).cast("long").alias("nbytes"))
+    scanned = ordered_prefix(shaped, ["timestamp", "partition", "offset"], "nbytes", "_before",
+                             group_by=["day", "hour"], how="sum", blocks=blocks)
     return scanned.select(*POSITION, "timestamp", "day", "hour",
                           (F.col("_before") / F.lit(int(max_bytes))).cast("int").alias("part"), "line")
 

@@ -47,16 +47,15 @@ def tick_line_audit(lines: DataFrame, delay_ms: int = 0, blocks: int | None = No
 
     Columns: modified, path, line_no, line, copies, key, raw, ms, reason,
     watermark_ms.  Malformed lines keep their row but do not move the
-    watermark.  The range partitioning on the arrival order also groups the
-    copies of a line, so removing them adds no shuffle.
+    watermark.  Copies are removed first by a hash aggregate that combines
+    them map-side, so even a line delivered a huge number of times costs one
+    row per task before the range partitioning of the scan.
     """
-    def distinct_and_parse(ranged: DataFrame) -> DataFrame:
-        once = ranged.groupBy(*ARRIVAL).agg(F.any_value("line").alias("line"),
-                                            F.count(F.lit(1)).alias("copies"))
-        return _parsed(once)
-
-    return with_watermark_before(lines.select(*ARRIVAL, "line"), ARRIVAL, "ms", delay_ms=delay_ms,
-                                 prepare=distinct_and_parse, blocks=blocks)
+    once = (lines.groupBy(*LINE_ID)
+            .agg(F.any_value("modified").alias("modified"), F.any_value("line").alias("line"),
+                 F.count(F.lit(1)).alias("copies")))
+    return with_watermark_before(_parsed(once.select(*ARRIVAL, "line", "copies")), ARRIVAL, "ms",
+                                 delay_ms=delay_ms, blocks=blocks)
 
 
 def bad_tick_lines(lines: DataFrame) -> DataFrame:

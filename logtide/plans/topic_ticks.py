@@ -59,12 +59,8 @@ def topic_lateness_audit(spark: SparkSession, root: str, size_s: int = 60, delay
     """Flag records whose timestamp falls behind their partition's watermark, in offset order."""
     size_ms = int(size_s) * 1000
     slim = read_table(spark, root, "topic_records").select(*POSITION, epoch_ms("timestamp").alias("ts_ms"))
-
-    def once(ranged: DataFrame) -> DataFrame:
-        return ranged.groupBy(*POSITION).agg(F.any_value("ts_ms").alias("ts_ms"))
-
-    audited = with_watermark_before(slim, ["offset"], "ts_ms", group_by=["topic", "partition"],
-                                    delay_ms=delay_ms, prepare=once)
+    audited = with_watermark_before(distinct_records(slim), ["offset"], "ts_ms", group_by=["topic", "partition"],
+                                    delay_ms=delay_ms)
     return audited.select("topic", "partition", "offset", "ts_ms", window_end("ts_ms", size_ms).alias("window_end_ms"),
                           "watermark_ms", is_late("ts_ms", size_ms).alias("is_late"))
 
@@ -90,17 +86,13 @@ def merged_watermark_audit(records: DataFrame, partitions: int, topic: str = "pr
     one ordered scan, one column per partition.
     """
     size_ms = int(size_s) * 1000
-    slim = records.where(F.col("topic") == topic).select("partition", "offset", "timestamp", "value")
+    slim = distinct_records(records.where(F.col("topic") == topic).select(*POSITION, "timestamp", "value"))
     order = ["timestamp", "partition", "offset"]
-
-    def once_and_parse(ranged: DataFrame) -> DataFrame:
-        deduped = ranged.dropDuplicates(order).select(*order, decode_utf8("value").alias("line"))
-        p = parse_tick_line("line")
-        return deduped.select(*order, p["key"].alias("key"), p["ms"].alias("event_ms"),
-                              *[F.when(F.col("partition") == i, p["ms"]).alias(f"_ms_p{i}") for i in range(partitions)])
-
-    scanned = ordered_prefix(slim, order, [f"_ms_p{i}" for i in range(partitions)],
-                             [f"_wm_p{i}" for i in range(partitions)], how="max", prepare=once_and_parse)
+    p = parse_tick_line(decode_utf8("value"))
+    parsed = slim.select(*order, p["key"].alias("key"), p["ms"].alias("event_ms"),
+                         *[F.when(F.col("partition") == i, p["ms"]).alias(f"_ms_p{i}") for i in range(partitions)])
+    scanned = ordered_prefix(parsed, order, [f"_ms_p{i}" for i in range(partitions)],
+                             [f"_wm_p{i}" for i in range(partitions)], how="max")
     floors = [F.greatest(F.coalesce(F.col(f"_wm_p{i}"), F.lit(0)), F.lit(0)) for i in range(partitions)]
     merged = (F.least(*floors) if partitions > 1 else floors[0]) - F.lit(int(delay_ms))
     return (scanned.where(F.col("event_ms").isNotNull())
