@@ -203,3 +203,28 @@ def test_topic_tick_stream_waits_for_the_slowest_partition(spark):
     assert got[("b", 0)] == (10000, 2)       # the replay of (1, 2) is not counted twice
     assert got[("a", 60000)] == (61000, 1)
     assert ("z", 960000) not in got          # still open at end of input
+
+
+def test_cells_stream_rerun_changes_nothing(spark, small_root):
+    work = _scratch()
+    _records_folder(small_root, work / "src")
+    table = str(work / "cells")
+    for chk in ("chk", "chk-replay"):
+        streaming.start_cells(spark, "prod-app-json", table, str(work / chk), records_folder=str(work / "src"),
+                              available_now=True).awaitTermination()
+    stored = spark.read.parquet(table)
+    want = delivery.logs_to_cells(spark, small_root)
+    assert stored.count() == want.count()
+    assert Counter(tuple(r) for r in sinks.read_current_cells(spark, table).collect()) == Counter(
+        tuple(r) for r in want.collect())
+
+
+def test_relational_stream_appends_every_line(spark, small_root):
+    work = _scratch()
+    _records_folder(small_root, work / "src")
+    url = "jdbc:derby:memory:logtide_stream;create=true"
+    streaming.start_relational_rows(spark, "prod-app-json", url, "lines", str(work / "chk"),
+                                    records_folder=str(work / "src"), available_now=True,
+                                    column_type="VARCHAR(32672)").awaitTermination()
+    got = Counter(r[0] for r in spark.read.jdbc(url, "lines").collect())
+    assert got == Counter(r.name for r in delivery.logs_to_relational_rows(spark, small_root).collect())
