@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.text import decode_utf8, is_utf8, words
 from logtide.functions.time import local_day, utc_floor
+from logtide.operators.ordered import ordered_prefix
 from logtide.operators.records import POSITION, distinct_records, records_with_replays
 from logtide.sources.tables import read_table
 
@@ -155,6 +156,45 @@ def log_word_count(spark: SparkSession, root: str, topic: str = "prod-app-json")
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
+
+def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of offsets missing between consecutive stored records of a partition.
+
+    One row per gap: topic, partition, gap_start, gap_end (inclusive) and
+    missing.  The previous stored offset comes from the ordered prefix scan
+    (the greatest earlier offset), so a hot partition is split across tasks.
+    """
+    positions = distinct_records(_records(spark, root).select(*POSITION))
+    scanned = ordered_prefix(positions.withColumn("_o", F.col("offset")), ["offset"], "_o", "previous",
+                             group_by=["topic", "partition"], how="max")
+    return (scanned.where(F.col("offset") - F.col("previous") > 1)
+            .select("topic", "partition", (F.col("previous") + 1).alias("gap_start"),
+                    (F.col("offset") - 1).alias("gap_end"),
+                    (F.col("offset") - F.col("previous") - 1).alias("missing")))
+
+
+def replayed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive stored records delivered more than once (replays after restarts).
+
+    Per partition, stored positions are numbered in offset order; a run is a
+    maximal stretch of replayed positions with no position in between that
+    arrived once.  One row per run: topic, partition, first_offset,
+    last_offset, records, extra_copies, first_at and last_at (record times).
+    Both position counters come from one ordered prefix scan.
+    """
+    positions = (_records(spark, root)
+                 .groupBy(*POSITION).agg(F.count(F.lit(1)).alias("copies"), F.any_value("timestamp").alias("ts"))
+                 .withColumn("_one", F.lit(1).cast("long"))
+                 .withColumn("_replayed", (F.col("copies") > 1).cast("long")))
+    scanned = ordered_prefix(positions, ["offset"], ["_one", "_replayed"], ["_before", "_replayed_before"],
+                             group_by=["topic", "partition"], how="sum")
+    runs = scanned.where(F.col("copies") > 1).withColumn("run", F.col("_before") - F.col("_replayed_before"))
+    return (runs.groupBy("topic", "partition", "run")
+            .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+                 F.count(F.lit(1)).alias("records"), F.sum(F.col("copies") - 1).cast("long").alias("extra_copies"),
+                 F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
+            .drop("run"))
+
 # Reference SQL (DuckDB, over views named topic_records and topics) stating results above.
 
 DEDUPE_REPLAYED_RECORDS_SQL = """

@@ -238,3 +238,59 @@ def test_topic_tick_window_sums_hold_back_for_the_slowest_partition(spark, root)
     got = {tuple(r[:3]): (r[3], r[4]) for r in spark_rows(topic_ticks.topic_tick_window_sums(spark, root))}
     assert got == {k: (v, lines[k]) for k, v in sums.items()}
     assert late > 0
+
+
+def _partitions(root):
+    by_partition = defaultdict(dict)
+    for r in brute.rows(root, "topic_records"):
+        slot = by_partition[(r["topic"], r["partition"])].setdefault(r["offset"], [0, r["timestamp"]])
+        slot[0] += 1
+    return by_partition
+
+
+def test_offset_gaps(spark, root):
+    want = set()
+    for (topic, partition), offsets in _partitions(root).items():
+        ordered = sorted(offsets)
+        for a, b in zip(ordered, ordered[1:]):
+            if b - a > 1:
+                want.add((topic, partition, a + 1, b - 1, b - a - 1))
+    assert set(spark_rows(records.offset_gaps(spark, root))) == want
+
+
+def test_replayed_runs(spark, root):
+    want = set()
+    for (topic, partition), offsets in _partitions(root).items():
+        run = []
+        for offset in sorted(offsets) + [None]:
+            if offset is not None and offsets[offset][0] > 1:
+                run.append(offset)
+                continue
+            if run:
+                times = [offsets[o][1].replace(tzinfo=None) for o in run]
+                want.add((topic, partition, run[0], run[-1], len(run), sum(offsets[o][0] - 1 for o in run),
+                          min(times), max(times)))
+                run = []
+    got = set(spark_rows(records.replayed_runs(spark, root)))
+    assert got == want and len(want) > 0
+
+
+def test_consumer_retention_risk(spark, root):
+    retention = {t["topic"]: t["retention_hours"] for t in brute.rows(root, "topics")}
+    commits = {}
+    for c in brute.rows(root, "offset_commits"):
+        k = (c["group_id"], c["topic"], c["partition"])
+        commits[k] = max(commits.get(k, (c["committed_at"], c["committed_offset"])),
+                         (c["committed_at"], c["committed_offset"]))
+    parts = _partitions(root)
+    want = set()
+    import datetime as dt
+    for (g, t, p), (_, committed) in commits.items():
+        offsets = parts.get((t, p), {})
+        unread = [offsets[o][1] for o in offsets if o >= committed]
+        if unread and t in retention:
+            horizon = max(v[1] for v in offsets.values()) - dt.timedelta(hours=retention[t])
+            want.add((g, t, p, len(unread), sum(ts < horizon for ts in unread), min(unread).replace(tzinfo=None)))
+        else:
+            want.add((g, t, p, 0, 0, None))
+    assert set(spark_rows(consumers.consumer_retention_risk(spark, root))) == want
