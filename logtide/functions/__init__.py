@@ -3,10 +3,10 @@
 from logtide.functions.documents import document_data, document_shape, wrap_document
 from logtide.functions.text import decode_utf8, is_utf8, words
 from logtide.functions.ticks import parse_tick_line, tick_key_int
-from logtide.functions.time import epoch_ms, local_day, local_hour, utc_floor, window_start
+from logtide.functions.time import epoch_ms, event_time, local_day, local_hour, utc_floor, window_start
 
 __all__ = [
-    "decode_utf8", "document_data", "document_shape", "epoch_ms", "is_utf8", "local_day",
+    "decode_utf8", "document_data", "document_shape", "epoch_ms", "event_time", "is_utf8", "local_day",
     "local_hour", "parse_tick_line", "tick_key_int", "utc_floor", "window_start", "words",
     "wrap_document",
 ]

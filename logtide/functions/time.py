@@ -49,3 +49,8 @@ def window_start(ms: Column | str, size_ms: int | Column) -> Column:
     m = _col(ms)
     size = size_ms if isinstance(size_ms, Column) else F.lit(size_ms).cast("long")
     return m - F.pmod(m, size)
+
+
+def event_time(ms: Column | str) -> Column:
+    """Epoch milliseconds as an event-time timestamp (for ``withWatermark`` and ``window``)."""
+    return F.timestamp_millis(_col(ms))

@@ -98,8 +98,19 @@ def window_totals_with_side_output(rows: DataFrame, size_s: int, excluded_key: i
     return route_outputs(totals, excluded_key)
 
 
+def exclude_keys(totals: DataFrame, keys: Sequence[int] = (1111,), key_int: str = "key_int") -> DataFrame:
+    """Drop totals whose key, read as an integer, is one of ``keys`` ("01111" counts as 1111)."""
+    return totals.where(F.col(key_int).isNull() | ~F.col(key_int).isin(list(keys)))
+
+
 def route_outputs(totals: DataFrame, excluded_key: int = 1111) -> DataFrame:
-    """Fan window totals out to a ``side`` channel (all) and a ``main`` channel."""
+    """Fan window totals out to a ``side`` channel (all) and a ``main`` channel.
+
+    The side channel carries every total as ``sideout-<total>``; the main
+    channel carries the total unless the integer key is ``excluded_key``.
+    It is one table with a ``channel`` column, so both outputs come from a
+    single pass and can be written to separate targets by filtering.
+    """
     total_text = F.col("total").cast("string")
     side = F.struct(F.lit("side").alias("channel"), F.concat(F.lit("sideout-"), total_text).alias("payload"))
     main = F.when(F.col("key_int").isNull() | (F.col("key_int") != excluded_key),

@@ -61,6 +61,11 @@ def line_cells(lines: DataFrame, family: str = "cf", qualifier: str = "data") ->
                         F.encode("line", "UTF-8").alias("value"))
 
 
+def pair_with_one(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Pair each whole line (never split into words) with the integer 1, as ``k``."""
+    return lines.select(*[c for c in lines.columns if c != line], F.lit(1).alias("k"), F.col(line))
+
+
 def relay_logs_to_text(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every record's line, replays included, as a relay writes it."""
     return topic_lines(read_table(spark, root, "topic_records"), topic).drop("timestamp")
@@ -102,7 +107,7 @@ def archive_sequence_files(spark: SparkSession, root: str, topic: str = DEFAULT_
     """The (1, line) pairs written to sequence files, one per distinct record."""
     lines = topic_lines(distinct_records(read_table(spark, root, "topic_records")
                                          .where(F.col("topic") == topic)))
-    return lines.select(*POSITION, F.lit(1).alias("k"), "line")
+    return pair_with_one(lines.select(*POSITION, "line"))
 
 
 def logs_to_cells(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
