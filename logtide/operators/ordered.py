@@ -36,6 +36,26 @@ INT64_MIN = np.iinfo(np.int64).min
 # Seed tables up to this many rows are broadcast; larger ones are joined by shuffle.
 MAX_BROADCAST_SEEDS = 2_000_000
 
+# Target input bytes per block when the block count is sized from the plan's estimate.
+BLOCK_BYTES = 128 * 1024 * 1024
+MAX_BLOCKS = 500_000
+
+
+def block_count(df: DataFrame, target_bytes: int = BLOCK_BYTES) -> int:
+    """Blocks for a scan: the optimizer's size estimate over ``target_bytes``.
+
+    The estimate comes from file sizes and is an upper bound after filters
+    and aggregates, so blocks err on the small side.  At least the cluster's
+    default parallelism, so every core gets a block, and never more than
+    ``MAX_BLOCKS``, which keeps the seed table well under the broadcast limit.
+    """
+    floor = max(1, int(df.sparkSession.sparkContext.defaultParallelism))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # estimate unavailable: fall back to the session's shuffle width
+        return max(floor, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(floor, min(MAX_BLOCKS, -(-size // target_bytes)))
+
 
 def _seed(i: int) -> str:
     return f"_scan_seed{i}"
@@ -128,7 +148,8 @@ def ordered_prefix(
     Rows are ordered by ``order_by`` within each ``group_by`` group, and the
     order must be unique within a group.  Null values are skipped.  For
     ``how="max"`` the result is null when no earlier row has a value; for
-    ``how="sum"`` it is 0.  Values must be integral columns.  Several value
+    ``how="sum"`` it is 0.  Values must be integral columns.  ``blocks``
+    defaults to one per ~128 MB of estimated input.  Several value
     columns (with as many output names) are scanned in the same pass.
     Remove repeated rows before the scan: the range partitioning cannot split
     rows with equal keys.
@@ -140,7 +161,7 @@ def ordered_prefix(
     if len(values) != len(outs):
         raise ValueError("give one output name per value column")
     spark = df.sparkSession
-    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = blocks or block_count(df)
     group_by, order_by = list(group_by), list(order_by)
     keys = group_by + order_by
 

@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", app_name: str = "logtide",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Remove reliable checkpoint files once nothing references them (streams checkpoint every batch).
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     conf.update(extra or {})
     for key, value in conf.items():
