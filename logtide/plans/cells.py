@@ -44,7 +44,7 @@ def cell_row_collisions(spark: SparkSession, root: str, family: str = "cf", qual
             .withColumn("hidden", F.col("distinct_values") - 1))
 
 
-# Reference SQL (DuckDB, over a view named row_cells) stating the result above.
+# Expected results as DuckDB SQL (, over a view named row_cells) stating the result above.
 CELL_ROW_COLLISIONS_SQL = """
 WITH c AS (SELECT DISTINCT row_key, cell_ts, value FROM row_cells WHERE family = 'cf' AND qualifier = 'data')
 SELECT row_key, count(*) AS versions, count(DISTINCT value) AS distinct_values, count(DISTINCT value) - 1 AS hidden

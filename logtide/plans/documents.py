@@ -81,7 +81,7 @@ def document_counts_per_index(spark: SparkSession, root: str) -> DataFrame:
                  F.min("indexed_at").alias("first_at"), F.max("indexed_at").alias("last_at")))
 
 
-# Reference SQL (DuckDB, over a view named index_docs) stating the results above.
+# Expected results as DuckDB SQL (, over a view named index_docs) stating the results above.
 
 # data: the member "data" when it is a JSON string, else null.
 _DATA_SQL = "CASE WHEN json_type(source, '$.data') = 'VARCHAR' THEN json_extract_string(source, '$.data') END"

@@ -195,7 +195,7 @@ def replayed_runs(spark: SparkSession, root: str) -> DataFrame:
                  F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
             .drop("run"))
 
-# Reference SQL (DuckDB, over views named topic_records and topics) stating results above.
+# Expected results as DuckDB SQL (, over views named topic_records and topics) stating results above.
 
 DEDUPE_REPLAYED_RECORDS_SQL = """
 SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.ticks import parse_tick_line, tick_key_int
-from logtide.functions.time import MICROS_PER_HOUR, epoch_ms, local_day, utc_floor
+from logtide.functions.time import MICROS_PER_HOUR, epoch_ms, local_day, utc_floor, window_start
 from logtide.operators.lateness import is_late, window_end, with_watermark_before
 from logtide.operators.windows import (
     tag_sizes,
@@ -19,14 +19,14 @@ from logtide.operators.windows import (
     window_sums,
     window_totals_with_side_output,
 )
-from logtide.functions.time import window_start
 from logtide.sources.tables import read_table
 
 ARRIVAL = ["modified", "path", "line_no"]
 LINE_ID = ["path", "line_no"]
 
 
-def _parsed(df: DataFrame) -> DataFrame:
+def parse_lines(df: DataFrame) -> DataFrame:
+    """Add key, raw, ms and reason parsed from ``line``."""
     p = parse_tick_line("line")
     return df.select("*", p["key"].alias("key"), p["raw"].alias("raw"), p["ms"].alias("ms"),
                      p["reason"].alias("reason"))
@@ -34,7 +34,7 @@ def _parsed(df: DataFrame) -> DataFrame:
 
 def distinct_tick_lines(lines: DataFrame) -> DataFrame:
     """One parsed row per (path, line_no): key, raw, ms and reason (null when valid)."""
-    return _parsed(lines.select(*ARRIVAL, "line").dropDuplicates(LINE_ID))
+    return parse_lines(lines.select(*ARRIVAL, "line").dropDuplicates(LINE_ID))
 
 
 def valid_tick_lines(lines: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def tick_line_audit(lines: DataFrame, delay_ms: int = 0, blocks: int | None = No
     once = (lines.groupBy(*LINE_ID)
             .agg(F.any_value("modified").alias("modified"), F.any_value("line").alias("line"),
                  F.count(F.lit(1)).alias("copies")))
-    return with_watermark_before(_parsed(once.select(*ARRIVAL, "line", "copies")), ARRIVAL, "ms",
+    return with_watermark_before(parse_lines(once.select(*ARRIVAL, "line", "copies")), ARRIVAL, "ms",
                                  delay_ms=delay_ms, blocks=blocks)
 
 
@@ -170,7 +170,7 @@ def watermark_delay_quantiles(spark: SparkSession, root: str, accuracy: int = 10
                     F.col("_q")[1].cast("long").alias("p95_ms"), F.col("_q")[2].cast("long").alias("p99_ms")))
 
 
-# Reference SQL (DuckDB, over a view named tick_lines) stating the results above.
+# Expected results as DuckDB SQL (, over a view named tick_lines) stating the results above.
 
 # One parsed row per distinct (path, line_no); key, raw and ms are null unless valid.
 TICK_LINES_PARSED_SQL = """

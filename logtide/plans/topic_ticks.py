@@ -117,7 +117,7 @@ def topic_tick_window_sums(spark: SparkSession, root: str, topic: str = "prod-ti
                     F.when(F.col("_total").isNull(), F.raise_error(F.lit("window total exceeds 64 bits")).cast("long"))
                     .otherwise(F.col("_total")).alias("total"), "lines"))
 
-# Reference SQL (DuckDB, over a view named topic_records) stating the audit above.
+# Expected results as DuckDB SQL (, over a view named topic_records) stating the audit above.
 TOPIC_LATENESS_AUDIT_SQL = """
 WITH d AS (SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") // 1000 AS ts_ms FROM topic_records),
 w AS (

@@ -33,7 +33,7 @@ from logtide.operators.lateness import is_late, with_watermark_before
 from logtide.operators.windows import route_outputs, tag_sizes
 from logtide.functions.ticks import tick_key_int
 from logtide.functions.time import window_start
-from logtide.plans.ticks import ARRIVAL, LINE_ID, _parsed
+from logtide.plans.ticks import ARRIVAL, LINE_ID, parse_lines
 from logtide.session import checkpoint_dir
 from logtide.sources.landed import landed_lines_stream
 
@@ -135,7 +135,7 @@ def _emit(results: DataFrame, kind: str, output_root: str, label: str) -> None:
 def _process(batch: DataFrame, batch_id: int, kind: str, output_root: str, checkpoint: str,
              delay_ms: int) -> None:
     spark = batch.sparkSession
-    parsed = _parsed(batch.select(*ARRIVAL, "line").dropDuplicates(LINE_ID)).persist()
+    parsed = parse_lines(batch.select(*ARRIVAL, "line").dropDuplicates(LINE_ID)).persist()
     try:
         (parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(f"{output_root}/quarantine/batch={batch_id}"))

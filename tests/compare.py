@@ -1,4 +1,4 @@
-"""Compare a Spark query's rows with DuckDB reference SQL over the same tables."""
+"""Compare a Spark query's rows with expected-result SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

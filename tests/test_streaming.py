@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -183,8 +184,6 @@ def test_topic_tick_stream_waits_for_the_slowest_partition(spark):
         pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
                        src / name)
 
-    import datetime as dt
-
     def dt_at(o):
         return dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=o)
 
@@ -195,8 +194,7 @@ def test_topic_tick_stream_waits_for_the_slowest_partition(spark):
     batch("1.parquet", [(1, 3, "b,70000"), (1, 4, "a,125000"), (1, 2, "b,5000")])
     batch("2.parquet", [(1, 5, "a,3000"), (0, 3, "z,999000"), (1, 6, "z,999000")])
     out, chk = str(work / "out"), str(work / "chk")
-    from logtide.streaming import start_topic_tick_window_sums
-    start_topic_tick_window_sums(spark, "prod-ticks", 2, out, chk, records_folder=str(src), available_now=True,
+    streaming.start_topic_tick_window_sums(spark, "prod-ticks", 2, out, chk, records_folder=str(src), available_now=True,
                                  max_files_per_trigger=1).awaitTermination()
     got = {(r.key, r.window_start_ms): (r.total, r.lines) for r in spark.read.parquet(out).collect()}
     assert got[("a", 0)] == (3000, 2)        # 1000 + 2000; the line at 3000 came after both partitions passed 60 s

@@ -1,4 +1,4 @@
-"""Landed tick-line jobs against reference SQL, on regular and odd tables."""
+"""Landed tick-line jobs against expected-result SQL, on regular and odd tables."""
 
 import pytest
 
@@ -21,6 +21,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, tables, job, sql):
+def test_matches_expected_sql(spark, request, tables, job, sql):
     root = request.getfixturevalue(tables)
     assert_same_rows(job(spark, root), root, sql)
