@@ -247,3 +247,22 @@ tot AS (
 SELECT tot.topic, tot."partition", records, bytes, keys, decode(top_key) AS top_key,
        CAST(coalesce(top_n, 0) AS BIGINT) AS top_key_records, coalesce(top_n, 0) / records AS top_key_share
 FROM tot LEFT JOIN top USING (topic, "partition")"""
+
+OFFSET_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+p AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS previous FROM d)
+SELECT topic, "partition", previous + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - previous - 1 AS missing
+FROM p WHERE "offset" - previous > 1"""
+
+REPLAYED_RUNS_SQL = """
+WITH d AS (
+    SELECT topic, "partition", "offset", count(*) AS copies, any_value("timestamp") AS ts
+    FROM topic_records GROUP BY ALL
+),
+n AS (
+    SELECT *, row_number() OVER w - sum(CASE WHEN copies > 1 THEN 1 ELSE 0 END) OVER w AS run
+    FROM d WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       CAST(sum(copies - 1) AS BIGINT) AS extra_copies, min(ts) AS first_at, max(ts) AS last_at
+FROM n WHERE copies > 1 GROUP BY topic, "partition", run"""
