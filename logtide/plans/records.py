@@ -266,3 +266,14 @@ n AS (
 SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
        CAST(sum(copies - 1) AS BIGINT) AS extra_copies, min(ts) AS first_at, max(ts) AS last_at
 FROM n WHERE copies > 1 GROUP BY topic, "partition", run"""
+
+# ASCII bytes never belong to an ill-formed UTF-8 sequence, so the decoded line
+# contains ERROR exactly when the raw bytes do; the hex match is kept byte-aligned.
+ERROR_LINES_PER_KEY_MINUTE_SQL = """
+WITH d AS (
+    SELECT DISTINCT topic, "partition", "offset", key, "timestamp", value FROM topic_records
+    WHERE topic IN ('prod-app-json', 'prod-app-text') AND value IS NOT NULL
+)
+SELECT topic, decode(key) AS service, to_timestamp(floor(epoch_us("timestamp") / 60000000) * 60) AS minute_start,
+       count(*) AS records, count(*) FILTER (WHERE regexp_matches(hex(value), '^(?:..)*?4552524F52')) AS errors
+FROM d GROUP BY 1, 2, 3"""
