@@ -180,11 +180,11 @@ def ordered_prefix(
     seeds = per_block.select(BLOCK, *group_by, *[agg(f"_v{i}").over(earlier).alias(_seed(i))
                                                  for i in range(len(values))])
 
-    # The seed table has at most one row per block plus one per group boundary.
-    seed_rows = seeds.limit(MAX_BROADCAST_SEEDS + 1).collect()
-    if len(seed_rows) <= MAX_BROADCAST_SEEDS:
-        small = spark.createDataFrame(seed_rows, seeds.schema)
-        joined = ranged.join(F.broadcast(small), [BLOCK, *group_by], "left")
+    # The seed table has at most one row per block plus one per group boundary;
+    # it is pinned and counted, and broadcast only when that count is small.
+    seeds = materialize(seeds)
+    if seeds.count() <= MAX_BROADCAST_SEEDS:
+        joined = ranged.join(F.broadcast(seeds), [BLOCK, *group_by], "left")
     else:
         joined = ranged.join(seeds, [BLOCK, *group_by], "left")
     joined = joined.sortWithinPartitions(*keys)

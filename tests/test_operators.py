@@ -134,8 +134,13 @@ def test_archive_parts_roll_at_max_bytes(spark):
                    3: ("2024-01-02", 0, 1), 4: ("2024-01-02", 0, 2), 9: ("2024-01-01", 23, 0)}
 
 
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast-seeds", "shuffled-seeds"])
 @pytest.mark.parametrize("how", ["max", "sum"])
-def test_ordered_prefix_matches_brute_force_with_a_hot_group(spark, how):
+def test_ordered_prefix_matches_brute_force_with_a_hot_group(spark, how, broadcast, monkeypatch):
+    from logtide.operators import ordered
+
+    if not broadcast:
+        monkeypatch.setattr(ordered, "MAX_BROADCAST_SEEDS", 0)
     rng = random.Random(7)
     rows = []
     for i in range(3000):
