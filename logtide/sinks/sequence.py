@@ -9,6 +9,7 @@ or an LZO codec where one is installed).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
@@ -31,3 +32,15 @@ def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
     """Read (IntWritable, Text) sequence files back as (k, line)."""
     rdd = spark.sparkContext.sequenceFile(path, INT_WRITABLE, TEXT)
     return rdd.toDF("k int, line string")
+
+
+def round_trip_differences(df: DataFrame, path: str, key: str = "k", value: str = "line") -> DataFrame:
+    """Pairs written but not read back, or read back but not written (with multiplicity).
+
+    An empty result means the files at ``path`` hold exactly the pairs of ``df``.
+    """
+    written = df.select(df[key].cast("int").alias("k"), df[value].alias("line"))
+    read = read_sequence_file(df.sparkSession, path)
+    missing = written.exceptAll(read).withColumn("side", F.lit("missing"))
+    extra = read.exceptAll(written).withColumn("side", F.lit("unexpected"))
+    return missing.unionByName(extra)

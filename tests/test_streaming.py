@@ -147,6 +147,7 @@ def test_sequence_files_read_back(spark, small_root):
     sinks.write_sequence_file(pairs, path)
     back = sinks.read_sequence_file(spark, path)
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in pairs.select("k", "line").collect())
+    assert sinks.round_trip_differences(pairs, path).count() == 0
     header = next(p for p in Path(path).glob("part-*")).read_bytes()[:200]
     assert b"org.apache.hadoop.io.IntWritable" in header and b"org.apache.hadoop.io.Text" in header
 
