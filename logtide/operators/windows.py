@@ -32,24 +32,33 @@ def tag_sizes(rows: DataFrame, sizes_s: Sequence[int]) -> DataFrame:
     return rows.withColumn("size_s", F.explode(F.array(*[F.lit(int(s)) for s in sizes_s])))
 
 
-def window_sums(rows: DataFrame, sizes_s: Sequence[int] | None, key: str = "key", ms: str = "ms") -> DataFrame:
+def window_sums(rows: DataFrame, sizes_s: Sequence[int] | None, key: str = "key", ms: str = "ms",
+                overflow: str = "error") -> DataFrame:
     """Per size, key and window: the sum of ``ms``.
 
     Returns size_s, key, window_start_ms, window_end_ms, total.  All sizes are
     computed in one pass: each row is tagged with every size before the
     partial aggregation.  With ``sizes_s=None`` the rows already carry
-    ``size_s`` (for example after dropping rows late for that size).
+    ``size_s`` (for example after dropping rows late for that size).  A total
+    beyond 64 bits fails the job (``overflow="error"``), or is kept exactly
+    as DECIMAL(38,0) (``overflow="decimal"``); it never wraps.
     """
+    if overflow not in ("error", "decimal"):
+        raise ValueError("overflow must be 'error' or 'decimal'")
     if sizes_s is not None:
         rows = tag_sizes(rows, sizes_s)
     tagged = rows.select(F.col(key).alias("key"), F.col(ms).alias("ms"), "size_s")
     size_ms = F.col("size_s").cast("long") * 1000
-    return (tagged
-            .groupBy("size_s", "key", window_start("ms", size_ms).alias("window_start_ms"))
-            .agg(*checked_total())
-            .select(F.col("size_s").cast("int"), "key", "window_start_ms",
-                    (F.col("window_start_ms") + F.col("size_s").cast("long") * 1000).alias("window_end_ms"),
-                    _raise_on_overflow().alias("total")))
+    grouped = tagged.groupBy("size_s", "key", window_start("ms", size_ms).alias("window_start_ms"))
+    if overflow == "decimal":
+        aggregated = grouped.agg(F.sum(F.col("ms").cast("decimal(38,0)")).alias("_total"))
+        total = F.col("_total")
+    else:
+        aggregated = grouped.agg(*checked_total())
+        total = _raise_on_overflow()
+    return aggregated.select(F.col("size_s").cast("int"), "key", "window_start_ms",
+                             (F.col("window_start_ms") + F.col("size_s").cast("long") * 1000).alias("window_end_ms"),
+                             total.alias("total"))
 
 
 def window_concat(rows: DataFrame, size_s: int, order: Sequence[str], key: str = "key",

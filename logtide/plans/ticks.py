@@ -37,9 +37,20 @@ def distinct_tick_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines.select(*ARRIVAL, "line").dropDuplicates(LINE_ID))
 
 
-def valid_tick_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines that pass validation."""
-    return distinct_tick_lines(lines).where(F.col("reason").isNull())
+def valid_tick_lines(lines: DataFrame, on_error: str = "skip") -> DataFrame:
+    """Distinct lines that pass validation.
+
+    ``on_error="skip"`` leaves malformed lines out (see ``bad_tick_lines`` for
+    the quarantine table); ``on_error="fail"`` fails the job on the first
+    malformed line instead, naming the line and its reason.
+    """
+    parsed = distinct_tick_lines(lines)
+    if on_error == "fail":
+        failure = F.raise_error(F.format_string("malformed tick line %s:%d (%s)", "path", "line_no", "reason"))
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
+    elif on_error != "skip":
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    return parsed.where(F.col("reason").isNull())
 
 
 def tick_line_audit(lines: DataFrame, delay_ms: int = 0, blocks: int | None = None) -> DataFrame:

@@ -191,3 +191,25 @@ def test_validation_reasons(spark):
     assert got == {("a", 0, 2): ("conflicting_copies", 2), ("a", 0, 3): ("null_value", 1),
                    ("a", 1, 4): ("empty_value", 1), ("a", 1, 5): ("invalid_utf8", 1),
                    ("a", 2, 6): ("bad_partition", 1), ("zz", 0, 7): ("unknown_topic", 1)}
+
+
+def test_window_sum_overflow_fails_or_stays_exact(spark):
+    from pyspark.errors import PySparkException
+
+    from logtide.operators import window_sums
+
+    big = 253402300799999
+    rows = spark.createDataFrame([("k", big + 0 * i) for i in range(40000)], "key string, ms long")
+    with pytest.raises(Exception) as failure:
+        window_sums(rows, [60]).collect()
+    assert "64 bits" in str(failure.value) or isinstance(failure.value, PySparkException)
+    (row,) = window_sums(rows, [60], overflow="decimal").collect()
+    assert int(row.total) == big * 40000
+
+
+def test_strict_parsing_fails_on_the_first_malformed_line(spark, f1_root):
+    lines = spark.read.parquet(f"{f1_root}/tick_lines.parquet")
+    assert ticks.valid_tick_lines(lines).count() == 10
+    with pytest.raises(Exception) as failure:
+        ticks.valid_tick_lines(lines, on_error="fail").count()
+    assert "malformed tick line" in str(failure.value)
