@@ -14,8 +14,10 @@ three steps that keep every task bounded:
 2. Aggregate each (block, group) to one value and take the exclusive prefix
    over blocks: a table of at most ``blocks + groups`` rows, checked before it
    is broadcast.
-3. Scan each block in order with a vectorized pandas function seeded by that
-   prefix.  Arrow batches stream through; no block is held whole in Python.
+3. Scan each block in order with a vectorized numpy function over Arrow
+   batches (``mapInArrow``), seeded by that prefix.  Batches stream through,
+   no block is held whole in Python, and columns the scan does not read pass
+   through as Arrow buffers without becoming Python objects.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,16 +73,28 @@ def _present(i: int) -> str:
     return f"_scan_present{i}"
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and np.isnan(v):
-        return None
-    return v
+def _segments(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """Segment number per row: a new segment starts wherever any key changes."""
+    n = batch.num_rows
+    starts = np.zeros(n, dtype=bool)
+    starts[0] = True
+    for k in keys:
+        col = batch.column(k)
+        a, b = col.slice(1), col.slice(0, n - 1)
+        changed = pc.fill_null(pc.not_equal(a, b), True)
+        both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+        starts[1:] |= pc.and_not(changed, both_null).to_numpy(zero_copy_only=False)
+    return np.cumsum(starts) - 1
 
 
-def _scan_column(seg, starts, vals, present, seed_vals, seed_missing, carry, continues, how):
-    """Exclusive segmented scan of one column; returns (result, carry after the batch)."""
+def _row_key(batch: pa.RecordBatch, keys: list[str], row: int) -> tuple:
+    return tuple(batch.column(k)[row].as_py() for k in keys)
+
+
+def _scan_column(seg, vals, present, seed_vals, seed_missing, carry, continues, how):
+    """Exclusive segmented scan of one column; returns (result array, carry after the batch)."""
+    starts = np.ones(len(seg), dtype=bool)
+    starts[1:] = seg[1:] != seg[:-1]
     if how == "max":
         vals = np.where(present, vals, INT64_MIN)
         seed_vals = np.where(seed_missing, INT64_MIN, seed_vals)
@@ -97,38 +113,40 @@ def _scan_column(seg, starts, vals, present, seed_vals, seed_missing, carry, con
     if how == "max":
         result = np.maximum(base, exclusive)
         last_total = max(int(base[-1]), int(inclusive[-1]))
-    else:
-        result = base + exclusive
-        last_total = int(base[-1]) + int(inclusive[-1])
-    column = pd.array(result, dtype="Int64")
-    if how == "max":
-        column[result == INT64_MIN] = pd.NA
-    return column, last_total
+        return pa.array(result, mask=result == INT64_MIN, type=pa.int64()), last_total
+    result = base + exclusive
+    return pa.array(result, type=pa.int64()), int(base[-1]) + int(inclusive[-1])
 
 
 def _scan_function(keys: list[str], how: str, outs: list[str], drop: list[str]):
-    """Build the per-partition scan for mapInPandas over rows sorted by key."""
+    """Build the per-partition scan for mapInArrow over rows sorted by key.
+
+    Only the key, seed and value columns are read into numpy; every other
+    column passes through as the Arrow buffers it arrived in.
+    """
 
     def scan(batches):
         prev_key = None
         carries = [None] * len(outs)
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.drop(columns=drop).assign(**{o: pd.array([], dtype="Int64") for o in outs})
+        for batch in batches:
+            kept = batch.select([name for name in batch.schema.names if name not in drop])
+            if batch.num_rows == 0:
+                for out in outs:
+                    kept = kept.append_column(out, pa.array([], type=pa.int64()))
+                yield kept
                 continue
-            seg = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-            starts = np.ones(len(seg), dtype=bool)
-            starts[1:] = seg[1:] != seg[:-1]
-            first_key = tuple(_norm(v) for v in pdf.iloc[0][keys].tolist())
-            continues = prev_key is not None and first_key == prev_key
-            columns = {}
+            seg = _segments(batch, keys)
+            continues = prev_key is not None and _row_key(batch, keys, 0) == prev_key
             for i, out in enumerate(outs):
-                seeds = pdf[_seed(i)]
-                columns[out], carries[i] = _scan_column(
-                    seg, starts, pdf[_filled(i)].to_numpy(dtype=np.int64), pdf[_present(i)].to_numpy(dtype=bool),
-                    seeds.fillna(0).to_numpy(dtype=np.int64), seeds.isna().to_numpy(), carries[i], continues, how)
-            prev_key = tuple(_norm(v) for v in pdf.iloc[-1][keys].tolist())
-            yield pdf.drop(columns=drop).assign(**columns)
+                seeds = batch.column(_seed(i))
+                column, carries[i] = _scan_column(
+                    seg, batch.column(_filled(i)).to_numpy(zero_copy_only=False),
+                    batch.column(_present(i)).to_numpy(zero_copy_only=False),
+                    pc.fill_null(seeds, 0).to_numpy(zero_copy_only=False),
+                    seeds.is_null().to_numpy(zero_copy_only=False), carries[i], continues, how)
+                kept = kept.append_column(out, column)
+            prev_key = _row_key(batch, keys, batch.num_rows - 1)
+            yield kept
 
     return scan
 
@@ -192,5 +210,5 @@ def ordered_prefix(
     drop = [name for i in range(len(values)) for name in (_seed(i), _filled(i), _present(i))]
     fields = [f for f in joined.schema.fields if f.name not in drop]
     schema = T.StructType(fields + [T.StructField(o, T.LongType(), True) for o in outs])
-    scanned = joined.mapInPandas(_scan_function([BLOCK, *group_by], how, outs, drop), schema)
+    scanned = joined.mapInArrow(_scan_function([BLOCK, *group_by], how, outs, drop), schema)
     return scanned.drop(BLOCK)
