@@ -1,7 +1,8 @@
 """Streaming keyed tumbling windows over landed tick files.
 
 Files are read oldest first, ``max_files_per_trigger`` per micro-batch, so
-micro-batches follow the arrival order (modified, path, line_no).  Each line
+micro-batches follow the arrival order (modified, path, line_no); a file that
+lands after newer files were processed is judged when it arrives.  Each line
 is judged against the watermark left by every earlier line (the greatest
 event time so far, minus the delay), not only against the watermark at the
 start of its micro-batch, so the stream drops exactly the lines the batch
@@ -169,14 +170,16 @@ def _process(batch: DataFrame, batch_id: int, kind: str, output_root: str, check
 
 
 def start_tick_windows(spark: SparkSession, input_folder: str, output_root: str, checkpoint: str,
-                       kind: str = "sums", *, delay_ms: int = 0, max_files_per_trigger: int = 1,
+                       kind: str = "sums", *, delay_ms: int = 0, max_files_per_trigger: int = 100,
                        available_now: bool = False, trigger_seconds: int = 5) -> StreamingQuery:
     """Stream landed tick files into keyed windows.
 
     ``kind`` is ``sums`` (60 s and 20 s sums), ``concat`` (10 s ordered
     folds) or ``totals`` (30 s totals to main and side outputs).  Results go
     to ``output_root/windows`` (Parquet) and ``output_root/text`` (one text
-    line per result); malformed lines to ``output_root/quarantine``.
+    line per result); malformed lines to ``output_root/quarantine``.  Results
+    are the same for any ``max_files_per_trigger``: lines inside a micro-batch
+    are still judged one by one in arrival order.
     """
     if kind not in SIZES:
         raise ValueError(f"kind must be one of {sorted(SIZES)}")

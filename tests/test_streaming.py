@@ -51,11 +51,13 @@ def test_tick_window_stream_equals_batch_after_restart(spark, kind, job):
     for f in all_files[:half]:
         os.link(f, incoming / f.name)
     out, chk = str(work / "out"), str(work / "chk")
-    streaming.start_tick_windows(spark, str(incoming), out, chk, kind, available_now=True).awaitTermination()
+    streaming.start_tick_windows(spark, str(incoming), out, chk, kind, available_now=True,
+                                 max_files_per_trigger=1).awaitTermination()
     for f in all_files[half:]:
         os.link(f, incoming / f.name)
     # Restart from the same checkpoint: only the new files are processed.
-    streaming.start_tick_windows(spark, str(incoming), out, chk, kind, available_now=True).awaitTermination()
+    streaming.start_tick_windows(spark, str(incoming), out, chk, kind, available_now=True,
+                                 max_files_per_trigger=1).awaitTermination()
     streaming.flush_tick_windows(spark, out, chk, kind)
     got = Counter(tuple(r) for r in streaming.read_tick_windows(spark, out).collect())
 
