@@ -228,3 +228,19 @@ def test_relational_stream_appends_every_line(spark, small_root):
                                     column_type="VARCHAR(32672)").awaitTermination()
     got = Counter(r[0] for r in spark.read.jdbc(url, "lines").collect())
     assert got == Counter(r.name for r in delivery.logs_to_relational_rows(spark, small_root).collect())
+
+
+def test_archive_compaction_by_day_keeps_other_days(spark, small_root):
+    work = _scratch()
+    _records_folder(small_root, work / "src")
+    staging, root = str(work / "staging"), str(work / "archive")
+    streaming.start_archive(spark, "prod-app-json", staging, str(work / "chk"), records_folder=str(work / "src"),
+                            available_now=True).awaitTermination()
+    days = sorted(str(r.day) for r in spark.read.parquet(staging).select("day").distinct().collect())
+    streaming.compact_archive(spark, staging, root, days=days[:1])
+    streaming.compact_archive(spark, staging, root, days=days[1:])
+    streaming.compact_archive(spark, staging, root, days=days[:1])
+    written = sorted({p.parent.parent.parent.name.split("=", 1)[1] for p in Path(root).glob("day=*/hour=*/part=*/part-*")})
+    assert written == days
+    lines = sum(len(p.read_text(encoding="utf-8").split("\n")) - 1 for p in Path(root).glob("day=*/hour=*/part=*/part-*"))
+    assert lines == delivery.archive_sequence_files(spark, small_root).count()
