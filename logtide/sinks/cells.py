@@ -45,7 +45,10 @@ def upsert_cells(cells: DataFrame, table: str, fmt: str | None = None, options:
     batch = cells.select(*CELL, "value").dropDuplicates(CELL)
     stored = _stored(spark, table)
     if stored is not None:
-        current = read_current_cells(spark, table)
+        # Only versions of cells this batch touches are aggregated to their current value.
+        touched = stored.join(batch.select(*CELL), CELL, "left_semi")
+        latest = F.max(F.struct("written", "value"))
+        current = touched.groupBy(*CELL).agg(latest.alias("_v")).select(*CELL, F.col("_v.value").alias("value"))
         batch = batch.join(current, [*CELL, "value"], "left_anti")
     fresh = batch.withColumn("written", F.current_timestamp()).persist()
     try:

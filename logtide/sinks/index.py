@@ -30,9 +30,11 @@ def _stored_ids(spark: SparkSession, index_root: str, batch: DataFrame) -> DataF
         stored = spark.read.parquet(index_root).select(*PARTITIONS, "doc_id")
     except AnalysisException:
         return None
-    # Only the partitions this batch touches are read (partition pruning on the join keys).
+    # Only the partitions this batch touches are read (partition pruning on the join keys),
+    # and only ids the batch carries are kept before the anti-join.
     targets = batch.select(*PARTITIONS).distinct()
-    return stored.join(F.broadcast(targets), PARTITIONS, "left_semi")
+    return (stored.join(F.broadcast(targets), PARTITIONS, "left_semi")
+            .join(batch.select(*PARTITIONS, "doc_id"), [*PARTITIONS, "doc_id"], "left_semi"))
 
 
 def upsert_documents(docs: DataFrame, index_root: str, fmt: str | None = None,
