@@ -101,6 +101,7 @@ def test_collector_report_counts_odd_rows(spark, f1_root):
 
 
 def test_text_functions(spark):
+    # Made up for the test: bytes with an invalid UTF-8 byte, and log-level words.
     df = spark.createDataFrame([(bytearray(b"a\xff"), "INFO up"), (bytearray(b""), "ERROR bad INFORMATION"),
                                 (None, "info up"), (bytearray(b"x"), "WARN slow"), (bytearray(b"y"), "")],
                                "v binary, line string")
@@ -172,6 +173,7 @@ def test_validation_reasons(spark):
 
     root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     t = dt.datetime(2026, 3, 2)
+    # Made up for the test, including a deliberately corrupted (invalid UTF-8) value.
     rows = [
         (b"k", b"ok", "a", 0, 1, t, 0), (b"k", b"ok", "a", 0, 1, t, 0),          # replay, valid
         (b"k", b"x", "a", 0, 2, t, 0), (b"k", b"y", "a", 0, 2, t, 0),            # conflicting copies

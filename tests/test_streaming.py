@@ -189,7 +189,7 @@ def test_topic_tick_stream_waits_for_the_slowest_partition(spark):
     def dt_at(o):
         return dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=o)
 
-    # Partition 0 runs ahead to 130 s while partition 1 stays at 5 s, so no window closes yet.
+    # Made-up tick records. Partition 0 runs ahead to 130 s while partition 1 stays at 5 s, so no window closes yet.
     batch("0.parquet", [(0, 0, "a,1000"), (0, 1, "a,61000"), (0, 2, "a,130000"), (1, 0, "a,2000"),
                         (1, 1, "b,5000"), (1, 2, "b,5000")])
     # Partition 1 catches up; a replayed record and a line behind the merged watermark follow.
