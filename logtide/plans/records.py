@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.text import decode_utf8, is_utf8, words
-from logtide.functions.time import local_day, utc_floor
+from logtide.functions.text import decode_utf8, is_utf8, log_event_ms, words
+from logtide.functions.time import epoch_ms, local_day, utc_floor
 from logtide.operators.ordered import ordered_prefix
 from logtide.operators.records import POSITION, distinct_records, records_with_replays
 from logtide.sources.tables import read_table
@@ -195,6 +195,30 @@ def replayed_runs(spark: SparkSession, root: str) -> DataFrame:
                  F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
             .drop("run"))
 
+
+def log_event_delay_quantiles(spark: SparkSession, root: str,
+                              topics: Sequence[str] = ("prod-app-json", "prod-app-text"),
+                              tz: str = "Asia/Shanghai", accuracy: int = 10_000) -> DataFrame:
+    """How long log lines take from the application to the broker, per topic, service and hour.
+
+    delay_ms = record timestamp - the time the application wrote in the line
+    (``functions.log_event_ms``).  Per topic, service (message key) and UTC
+    hour of record time: lines, lines whose time could not be read, and the
+    50th/95th/99th percentiles of delay_ms from a mergeable sketch.
+    """
+    slim = (_records(spark, root)
+            .where(F.col("topic").isin(list(topics)) & F.col("value").isNotNull())
+            .select(*POSITION, "key", "timestamp", log_event_ms(decode_utf8("value"), tz).alias("event_ms")))
+    delay = F.when(F.col("event_ms").isNotNull(), epoch_ms("timestamp") - F.col("event_ms"))
+    q = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
+    return (distinct_records(slim)
+            .groupBy("topic", decode_utf8("key").alias("service"),
+                     utc_floor("timestamp", 3_600_000_000).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("event_ms").isNull()).alias("unparsed"),
+                 q.alias("_q"))
+            .select("topic", "service", "hour_start", "lines", "unparsed",
+                    *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])]))
+
 # Expected results as DuckDB SQL (, over views named topic_records and topics) stating results above.
 
 DEDUPE_REPLAYED_RECORDS_SQL = """

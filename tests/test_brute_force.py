@@ -294,3 +294,58 @@ def test_consumer_retention_risk(spark, root):
         else:
             want.add((g, t, p, 0, 0, None))
     assert set(spark_rows(consumers.consumer_retention_risk(spark, root))) == want
+
+
+def _app_ms(line: str | None):
+    """The time an application wrote in a log line, in epoch ms, or None."""
+    import re
+    from zoneinfo import ZoneInfo
+
+    try:
+        obj = json.loads(line)
+    except (ValueError, TypeError):
+        obj = None
+    if isinstance(obj, dict):
+        ts = obj.get("ts")
+        if isinstance(ts, bool):
+            return None
+        if isinstance(ts, int):
+            return ts
+        if isinstance(ts, str) and re.fullmatch(r"[+-]?[0-9]+", ts.strip(), flags=re.ASCII):
+            return int(ts)
+        return None
+    m = re.match(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}),(\d{3})", line or "", flags=re.ASCII)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, ms = map(int, m.groups())
+    local = dt.datetime(y, mo, d, h, mi, s, ms * 1000, tzinfo=ZoneInfo("Asia/Shanghai"))
+    return brute.epoch_ms(local.astimezone(dt.timezone.utc))
+
+
+def test_log_event_delay_quantiles(spark, root):
+    groups = defaultdict(lambda: [0, 0, []])
+    for r in brute.distinct_by(brute.rows(root, "topic_records"), POSITION):
+        if r["topic"] not in ("prod-app-json", "prod-app-text") or r["value"] is None:
+            continue
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        g = groups[(r["topic"], brute.decode(r["key"]), hour)]
+        g[0] += 1
+        app = _app_ms(brute.decode(r["value"]))
+        if app is None:
+            g[1] += 1
+        else:
+            g[2].append(brute.epoch_ms(r["timestamp"]) - app)
+    got = spark_rows(records.log_event_delay_quantiles(spark, root))
+    assert {tuple(g[:3]) for g in got} == set(groups)
+    for topic, service, hour, lines, unparsed, *qs in got:
+        n, bad, delays = groups[(topic, service, hour)]
+        assert (lines, unparsed) == (n, bad)
+        values = sorted(delays)
+        if not values:
+            assert qs == [None, None, None]
+            continue
+        tolerance = max(1, math.floor(0.01 * len(values)))
+        for q, v in zip((0.5, 0.95, 0.99), qs):
+            exact_rank = math.ceil(q * len(values))
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= tolerance
