@@ -1,8 +1,8 @@
 """Command line: ``python -m logtide list`` or ``python -m logtide run JOB TABLES OUT``.
 
 ``run`` executes a batch job over the tables under TABLES and writes its rows
-as Parquet to OUT (overwritten), for example a quarantine table or the
-deduplicated record table.  Use spark-submit on a cluster so that the
+as Parquet to OUT, which must not exist yet, for example a quarantine table
+or the deduplicated record table.  Use spark-submit on a cluster so that the
 cluster's settings, including spark.checkpoint.dir, apply.
 """
 

@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_archive(parts: DataFrame, root: str, mode: str = "overwrite", days_only: bool = False) -> None:
+def write_archive(parts: DataFrame, root: str) -> None:
     """Write archived lines as text under ``root/day=<day>/hour=<h>/part=<p>/``.
 
     ``parts`` carries day, hour, part and line (see ``plans.delivery.archive_parts``).
     Rows are shuffled on (day, hour, part) so each part is written by exactly
     one task as one file, at most the roll size; within the file lines keep
-    their archive order.  With ``days_only`` an overwrite replaces only the
-    day folders present in ``parts`` and leaves the rest of the archive.
+    their archive order.  Days are archived once: the write adds day folders
+    to ``root`` and fails if one of them is already there.
     """
     keys = ["day", "hour", "part"]
-    n = max(1, int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = parts.sparkSession
+    days = [r.day for r in parts.select("day").distinct().collect()]
+    jvm = spark._jvm
+    for day in days:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/day={day}")
+        if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+            raise FileExistsError(f"day {day} is already archived under {root}")
+    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (parts.repartition(n, *keys)
      .sortWithinPartitions(*keys, "timestamp", "partition", "offset")
      .select(*keys, F.col("line").alias("value"))
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if days_only else "static")
-     .partitionBy(*keys).text(root))
+     .write.mode("append").partitionBy(*keys).text(root))

@@ -107,15 +107,15 @@ def compact_archive(spark: SparkSession, staging: str, root: str, tz: str = "Asi
                     max_bytes: int = ROLL_BYTES, days: list[str] | None = None) -> None:
     """Roll staged lines into ``root/day=/hour=/part=`` text files; replays are archived once.
 
-    With ``days``, only those staged day folders are read (partition pruning)
-    and only their archive folders are replaced, so closed days can be rolled
-    one at a time while the stream keeps landing newer ones.
+    With ``days``, only those staged day folders are read (partition pruning),
+    so closed days can be rolled one at a time while the stream keeps landing
+    newer ones.  A day is archived once; archiving it again is an error.
     """
     staged = spark.read.parquet(staging)
     if days is not None:
         staged = staged.where(F.col("day").cast("string").isin([str(d) for d in days]))
     lines = staged.select(*POSITION, "timestamp", "line")
-    write_archive(archive_parts(lines, tz, max_bytes), root, days_only=days is not None)
+    write_archive(archive_parts(lines, tz, max_bytes), root)
 
 
 def start_cells(spark: SparkSession, topic: str, table: str, checkpoint: str, *, family: str = "cf",

@@ -18,14 +18,20 @@ Each micro-batch
 3. merges on-time partial aggregates into the open windows;
 4. emits windows whose end the new watermark has passed and stores the rest.
 
-Outputs and state are written under the batch id with overwrite, so a batch
-retried after a failure replaces its own output instead of adding to it, and
-a restart from the checkpoint resumes after the last committed batch.
-``flush_tick_windows`` emits the windows still open when input ends.
+Nothing is ever overwritten.  Each attempt at a micro-batch writes its
+outputs and state into new folders named by a fresh attempt id, then commits
+by creating the marker ``_committed/<batch id>.<attempt id>``.  A batch that
+is replayed after it committed is skipped; a crashed attempt leaves folders
+that no marker names, which readers ignore.  A restart from the checkpoint
+resumes from the state of the last committed batch.  ``flush_tick_windows``
+emits the windows still open when input ends; ``committed_paths`` lists the
+output folders of committed attempts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,39 +54,46 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _state_root(checkpoint: str) -> str:
-    return f"{checkpoint.rstrip('/')}/window_state"
-
-
-def _last_state_id(spark: SparkSession, checkpoint: str, before: int | None = None) -> int | None:
-    fs, root = _fs(spark, _state_root(checkpoint))
+def _commits(spark: SparkSession, output_root: str) -> dict[str, str]:
+    """Committed batches: label (zero-padded batch id or ``final``) -> attempt id."""
+    fs, root = _fs(spark, f"{output_root.rstrip('/')}/_committed")
     if not fs.exists(root):
-        return None
-    ids = []
+        return {}
+    found = {}
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        done = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_DONE")
-        if name.isdigit() and fs.exists(done) and (before is None or int(name) < before):
-            ids.append(int(name))
-    return max(ids) if ids else None
+        label, _, attempt = status.getPath().getName().partition(".")
+        if attempt:
+            found.setdefault(label, attempt)
+    return found
+
+
+def _commit(spark: SparkSession, output_root: str, label: str, attempt: str) -> None:
+    fs, marker = _fs(spark, f"{output_root.rstrip('/')}/_committed/{label}.{attempt}")
+    fs.create(marker, False).close()
+
+
+def committed_paths(spark: SparkSession, output_root: str, output: str = "windows") -> list[str]:
+    """Folders of committed attempts for one output: ``windows``, ``text`` or ``quarantine``."""
+    return [f"{output_root.rstrip('/')}/{output}/attempt={attempt}"
+            for _, attempt in sorted(_commits(spark, output_root).items())]
 
 
-def _load_state(spark: SparkSession, checkpoint: str, before: int | None) -> tuple[DataFrame, int | None]:
-    state_id = _last_state_id(spark, checkpoint, before)
-    if state_id is None:
+def _load_state(spark: SparkSession, output_root: str, checkpoint: str,
+                before: int | None) -> tuple[DataFrame, int | None]:
+    done = sorted((int(label), attempt) for label, attempt in _commits(spark, output_root).items()
+                  if label.isdigit() and (before is None or int(label) < before))
+    if not done:
         return spark.createDataFrame([], STATE_SCHEMA), None
-    folder = f"{_state_root(checkpoint)}/{state_id:012d}"
+    folder = f"{checkpoint.rstrip('/')}/window_state/{done[-1][1]}"
     high = spark.read.parquet(f"{folder}/high").first()
     return spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/open"), (high.high if high else None)
 
 
-def _save_state(spark: SparkSession, checkpoint: str, batch_id: int, open_windows: DataFrame,
+def _save_state(spark: SparkSession, checkpoint: str, attempt: str, open_windows: DataFrame,
                 high: int | None) -> None:
-    folder = f"{_state_root(checkpoint)}/{batch_id:012d}"
-    open_windows.write.mode("overwrite").parquet(f"{folder}/open")
-    spark.createDataFrame([(high,)], "high bigint").write.mode("overwrite").parquet(f"{folder}/high")
-    fs, done = _fs(spark, f"{folder}/_DONE")
-    fs.create(done, True).close()
+    folder = f"{checkpoint.rstrip('/')}/window_state/{attempt}"
+    open_windows.write.parquet(f"{folder}/open")
+    spark.createDataFrame([(high,)], "high bigint").write.parquet(f"{folder}/high")
 
 
 def _partials(on_time: DataFrame, kind: str) -> DataFrame:
@@ -127,20 +140,23 @@ def _text_lines(results: DataFrame, kind: str) -> DataFrame:
     return results.select(F.col("channel").alias("target"), F.col("payload").alias("value"))
 
 
-def _emit(results: DataFrame, kind: str, output_root: str, label: str) -> None:
-    results.write.mode("overwrite").parquet(f"{output_root}/windows/batch={label}")
-    (_text_lines(results, kind).write.mode("overwrite").partitionBy("target")
-     .text(f"{output_root}/text/batch={label}"))
+def _emit(results: DataFrame, kind: str, output_root: str, attempt: str) -> None:
+    results.write.parquet(f"{output_root}/windows/attempt={attempt}")
+    _text_lines(results, kind).write.partitionBy("target").text(f"{output_root}/text/attempt={attempt}")
 
 
 def _process(batch: DataFrame, batch_id: int, kind: str, output_root: str, checkpoint: str,
              delay_ms: int) -> None:
     spark = batch.sparkSession
+    label = f"{batch_id:012d}"
+    if label in _commits(spark, output_root):
+        return  # replayed after it committed: its outputs and state are already stored
+    attempt = uuid.uuid4().hex
     parsed = parse_lines(batch.select(*ARRIVAL, "line").dropDuplicates(LINE_ID)).persist()
     try:
         (parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
-         .write.mode("overwrite").parquet(f"{output_root}/quarantine/batch={batch_id}"))
-        state, high = _load_state(spark, checkpoint, batch_id)
+         .write.parquet(f"{output_root}/quarantine/attempt={attempt}"))
+        state, high = _load_state(spark, output_root, checkpoint, batch_id)
         valid = parsed.where(F.col("reason").isNull())
         if kind == "totals":
             valid = valid.withColumn("_int_key", tick_key_int("key"))
@@ -161,8 +177,9 @@ def _process(batch: DataFrame, batch_id: int, kind: str, output_root: str, check
             watermark = (max(int(high), 0) - int(delay_ms)) if high is not None else None
             end = F.col("window_start_ms") + F.col("size_s").cast("long") * 1000
             closed = (end - 1 <= F.lit(watermark)) if watermark is not None else F.lit(False)
-            _emit(_results(merged.where(closed), kind), kind, output_root, str(batch_id))
-            _save_state(spark, checkpoint, batch_id, merged.where(~closed), high)
+            _emit(_results(merged.where(closed), kind), kind, output_root, attempt)
+            _save_state(spark, checkpoint, attempt, merged.where(~closed), high)
+            _commit(spark, output_root, label, attempt)
         finally:
             merged.unpersist()
     finally:
@@ -177,7 +194,8 @@ def start_tick_windows(spark: SparkSession, input_folder: str, output_root: str,
     ``kind`` is ``sums`` (60 s and 20 s sums), ``concat`` (10 s ordered
     folds) or ``totals`` (30 s totals to main and side outputs).  Results go
     to ``output_root/windows`` (Parquet) and ``output_root/text`` (one text
-    line per result); malformed lines to ``output_root/quarantine``.  Results
+    line per result); malformed lines to ``output_root/quarantine``; each in
+    one folder per committed attempt (see ``committed_paths``).  Results
     are the same for any ``max_files_per_trigger``: lines inside a micro-batch
     are still judged one by one in arrival order.
     """
@@ -198,11 +216,18 @@ def start_tick_windows(spark: SparkSession, input_folder: str, output_root: str,
 
 
 def flush_tick_windows(spark: SparkSession, output_root: str, checkpoint: str, kind: str = "sums") -> None:
-    """Emit the windows still open after the last batch (end of input)."""
-    state, _ = _load_state(spark, checkpoint, None)
-    _emit(_results(_merge(state), kind), kind, output_root, "final")
+    """Emit the windows still open after the last batch, once, when input has ended."""
+    if "final" in _commits(spark, output_root):
+        return
+    attempt = uuid.uuid4().hex
+    state, _ = _load_state(spark, output_root, checkpoint, None)
+    _emit(_results(_merge(state), kind), kind, output_root, attempt)
+    _commit(spark, output_root, "final", attempt)
 
 
 def read_tick_windows(spark: SparkSession, output_root: str) -> DataFrame:
-    """Every window the stream emitted, in the batch jobs' schema."""
-    return spark.read.parquet(f"{output_root}/windows").drop("batch")
+    """Every window the stream emitted and committed, in the batch jobs' schema."""
+    paths = committed_paths(spark, output_root, "windows")
+    if not paths:
+        raise ValueError(f"no committed windows under {output_root}")
+    return spark.read.parquet(*paths)

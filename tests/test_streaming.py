@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logtide import sinks, streaming
 from logtide.plans import delivery, ticks
@@ -239,8 +240,25 @@ def test_archive_compaction_by_day_keeps_other_days(spark, small_root):
     days = sorted(str(r.day) for r in spark.read.parquet(staging).select("day").distinct().collect())
     streaming.compact_archive(spark, staging, root, days=days[:1])
     streaming.compact_archive(spark, staging, root, days=days[1:])
-    streaming.compact_archive(spark, staging, root, days=days[:1])
+    with pytest.raises(FileExistsError):
+        streaming.compact_archive(spark, staging, root, days=days[:1])
     written = sorted({p.parent.parent.parent.name.split("=", 1)[1] for p in Path(root).glob("day=*/hour=*/part=*/part-*")})
     assert written == days
     lines = sum(len(p.read_text(encoding="utf-8").split("\n")) - 1 for p in Path(root).glob("day=*/hour=*/part=*/part-*"))
     assert lines == delivery.archive_sequence_files(spark, small_root).count()
+
+
+def test_replayed_window_batch_is_skipped(spark):
+    from logtide.streaming import tick_windows
+
+    work = _scratch()
+    files = _land_files(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"), work / "in")
+    batch = landed_lines(spark, str(files[0].parent)).where(F.col("path").endswith(files[0].name))
+    out, chk = str(work / "out"), str(work / "chk")
+    tick_windows._process(batch, 0, "sums", out, chk, 0)
+    tick_windows._process(batch, 0, "sums", out, chk, 0)  # the same micro-batch delivered again
+    assert len(streaming.committed_paths(spark, out)) == 1
+    tick_windows.flush_tick_windows(spark, out, chk)
+    tick_windows.flush_tick_windows(spark, out, chk)
+    got = streaming.read_tick_windows(spark, out)
+    assert got.count() == got.dropDuplicates(["size_s", "key", "window_start_ms"]).count() > 0
