@@ -7,6 +7,7 @@ run against a live topic or against stored records of the same shape.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORD_SCHEMA = T.StructType([
@@ -47,4 +48,4 @@ def topic_stream(spark: SparkSession, topic: str, *, brokers: str | None = None,
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(records_folder).where(f"topic = '{topic}'")
+    return reader.parquet(records_folder).where(F.col("topic") == topic)

@@ -73,9 +73,18 @@ def _commit(spark: SparkSession, output_root: str, label: str, attempt: str) ->
 
 
 def committed_paths(spark: SparkSession, output_root: str, output: str = "windows") -> list[str]:
-    """Folders of committed attempts for one output: ``windows``, ``text`` or ``quarantine``."""
-    return [f"{output_root.rstrip('/')}/{output}/attempt={attempt}"
-            for _, attempt in sorted(_commits(spark, output_root).items())]
+    """Folders of committed attempts for one output: ``windows``, ``text`` or ``quarantine``.
+
+    The end-of-input flush commits windows and text only, so only folders
+    that exist are listed.
+    """
+    paths = []
+    for _, attempt in sorted(_commits(spark, output_root).items()):
+        path = f"{output_root.rstrip('/')}/{output}/attempt={attempt}"
+        fs, folder = _fs(spark, path)
+        if fs.exists(folder):
+            paths.append(path)
+    return paths
 
 
 def _load_state(spark: SparkSession, output_root: str, checkpoint: str,
@@ -154,7 +163,11 @@ def _process(batch: DataFrame, batch_id: int, kind: str, output_root: str, check
     attempt = uuid.uuid4().hex
     parsed = parse_lines(batch.select(*ARRIVAL, "line").dropDuplicates(LINE_ID)).persist()
     try:
-        (parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+        reason = F.col("reason")
+        if kind == "totals":
+            # Totals group integer keys; other valid lines are set aside with their own reason.
+            reason = F.coalesce(reason, F.when(tick_key_int("key").isNull(), F.lit("bad_key")))
+        (parsed.select("path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
          .write.parquet(f"{output_root}/quarantine/attempt={attempt}"))
         state, high = _load_state(spark, output_root, checkpoint, batch_id)
         valid = parsed.where(F.col("reason").isNull())

@@ -64,6 +64,12 @@ def test_tick_window_stream_equals_batch_after_restart(spark, kind, job):
 
     table_root = work / "tables"
     landed_lines(spark, str(work / "all")).write.parquet(str(table_root / "tick_lines.parquet"))
+    quarantined = spark.read.parquet(*streaming.committed_paths(spark, out, "quarantine"))
+    bad = ticks.bad_tick_lines(spark.read.parquet(str(table_root / "tick_lines.parquet")))
+    if kind == "totals":
+        assert quarantined.where("reason = 'bad_key'").count() > 0
+        quarantined = quarantined.where("reason <> 'bad_key'")
+    assert quarantined.count() == bad.count()
     want_df = job(spark, str(table_root))
     want = Counter(tuple(r) for r in want_df.select(*streaming.read_tick_windows(spark, out).columns).collect())
     assert got == want
