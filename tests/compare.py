@@ -27,12 +27,14 @@ def _norm(v):
 
 
 def duck_rows(root: str, sql: str, columns: list[str]) -> list[tuple]:
+    """Rows of the SQL over views of the tables; its columns must be ``columns``, in order."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(root) / f"{name}.parquet"
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(f"SELECT {', '.join(f'\"{c}\"' for c in columns)} FROM ({sql})")
+    rel = con.execute(sql)
+    assert [d[0] for d in rel.description] == list(columns)
     return [tuple(_norm(v) for v in r) for r in rel.fetchall()]
 
 
