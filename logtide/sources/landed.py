@@ -27,7 +27,7 @@ def _explode_lines(files: DataFrame) -> DataFrame:
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read every landed file under ``folder`` as tick lines (batch)."""
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     return _explode_lines(files)
 
 
@@ -38,9 +38,9 @@ def landed_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     ``max_file_age`` is generous so that a backlog spanning more than the
     source's default week is still read in full.
     """
-    files = (spark.readStream.option("wholetext", "true")
+    files = (spark.readStream
              .option("maxFilesPerTrigger", str(max_files_per_trigger))
              .option("latestFirst", "false")
              .option("maxFileAge", max_file_age)
-             .text(folder))
+             .text(folder, wholetext=True))
     return _explode_lines(files)

@@ -64,6 +64,9 @@ def test_tick_window_stream_equals_batch_after_restart(spark, kind, job):
 
     table_root = work / "tables"
     landed_lines(spark, str(work / "all")).write.parquet(str(table_root / "tick_lines.parquet"))
+    source = brute.distinct_by(brute.rows(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"), "tick_lines"),
+                               ("path", "line_no"))
+    assert spark.read.parquet(str(table_root / "tick_lines.parquet")).count() == len(source)
     quarantined = spark.read.parquet(*streaming.committed_paths(spark, out, "quarantine"))
     bad = ticks.bad_tick_lines(spark.read.parquet(str(table_root / "tick_lines.parquet")))
     if kind == "totals":
