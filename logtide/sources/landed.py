@@ -27,7 +27,7 @@ def _explode_lines(files: DataFrame) -> DataFrame:
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read every landed file under ``folder`` as tick lines (batch)."""
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     return _explode_lines(files)
 
 
