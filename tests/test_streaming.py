@@ -195,6 +195,9 @@ def test_topic_tick_stream_waits_for_the_slowest_partition(spark):
         cols = list(zip(*[(None, v.encode(), "prod-ticks", p, o, dt_at(o), 0) for p, o, v in rows]))
         pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
                        src / name)
+        # Files are read oldest first; give each a distinct, increasing modification time.
+        stamp = 1_800_000_000 + int(name.split(".")[0]) * 60
+        os.utime(src / name, (stamp, stamp))
 
     def dt_at(o):
         return dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=o)
