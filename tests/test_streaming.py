@@ -122,6 +122,11 @@ def test_index_ingest_upserts_by_position(spark, small_root):
     q = streaming.start_ingest_to_index(spark, "prod-app-json", index, str(work / "chk"),
                                         records_folder=str(work / "src"), topics_table=topics, available_now=True)
     q.awaitTermination()
+    observed = [p["observedMetrics"]["ingest"] for p in q.recentProgress if p.get("observedMetrics")]
+    nulls = sum(1 for r in brute.rows(small_root, "topic_records") if r["topic"] == "prod-app-json" and r["value"] is None)
+    assert sum(m["null_values"] for m in observed) == nulls
+    assert sum(m["records"] for m in observed) == sum(
+        1 for r in brute.rows(small_root, "topic_records") if r["topic"] == "prod-app-json")
     # A second consumer replaying the topic from the start adds no documents.
     streaming.start_ingest_to_index(spark, "prod-app-json", index, str(work / "chk2"),
                                     records_folder=str(work / "src"), topics_table=topics,
@@ -274,3 +279,15 @@ def test_replayed_window_batch_is_skipped(spark):
     tick_windows.flush_tick_windows(spark, out, chk)
     got = streaming.read_tick_windows(spark, out)
     assert got.count() == got.dropDuplicates(["size_s", "key", "window_start_ms"]).count() > 0
+
+
+def test_table_writers_never_replace_data(spark):
+    target = str(_scratch() / "t")
+    df = spark.range(3)
+    sinks.write_table(df, target)
+    with pytest.raises(Exception):
+        sinks.write_table(df, target)
+    with pytest.raises(ValueError):
+        sinks.write_table(df, target, mode="overwrite")
+    sinks.write_table(df, target, mode="append")
+    assert spark.read.parquet(target).count() == 6
