@@ -215,3 +215,24 @@ def test_strict_parsing_fails_on_the_first_malformed_line(spark, f1_root):
     with pytest.raises(Exception) as failure:
         ticks.valid_tick_lines(lines, on_error="fail").count()
     assert "malformed tick line" in str(failure.value)
+
+
+def test_application_time_of_log_lines(spark):
+    from logtide.functions import log_event_ms
+
+    # Made-up log lines in both formats, including a truncated JSON line.
+    lines = {
+        '{"ts":1772409600123,"level":"INFO","msg":"ok"}': 1772409600123,
+        '{"ts":"1772409600123"}': 1772409600123,
+        '{"ts":1772409600.5}': None,
+        '{"ts":1772409600123,"level":"INFO","msg":"cut': None,
+        '{"level":"INFO"}': None,
+        "2026-03-02 08:00:00,123 ERROR [main] 订单 失败": 1772409600123,
+        "2026-03-02 8:00:00,123 INFO bad hour": None,
+        "plain text": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(k,) for k in lines] + [(None,)], "line string")
+    got = {r[0]: r[1] for r in df.select("line", log_event_ms("line")).collect()}
+    assert got.pop(None) is None
+    assert got == lines
