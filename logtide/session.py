@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from tempfile import mkdtemp
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,23 +38,27 @@ def build_session(master: str = "local[*]", app_name: str = "logtide",
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder that the cluster names in ``spark.checkpoint.dir``.
+
+    On a local master without one, a new folder under the system's temporary folder is
+    used.  A cluster without one is an error: its machines share no local folder.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        folder = mkdtemp(prefix="run-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Pin a DataFrame's rows and partitioning so two consumers see the same data.
+    """Pin a DataFrame's rows and partitioning so that several consumers see the same data.
 
-    Uses a reliable checkpoint into ``spark.checkpoint.dir`` when the session
-    has one, which also cuts lineage and survives executor loss.  Without one
-    it falls back to ``persist(MEMORY_AND_DISK)``: lost cached blocks are then
-    recomputed from the same RDD lineage, so the partitioning stays identical.
+    A reliable checkpoint cuts the lineage and survives the loss of executors.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
