@@ -134,7 +134,9 @@ def _join(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
 def _compare(cosine: float):
     """Compare the two blocks of a group (or one with itself): the links of each vector here, and its group's root."""
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        if key[0] != key[1] and len(group) == 1:  # the other block is empty
+            return pd.DataFrame({"id": [], "links": [], "to": []}, dtype=np.int64)
         group = group.sort_values("block")
         trees, ids, copies = [], [], []
         for _, row in group.iterrows():
