@@ -29,7 +29,9 @@ DEPTH = 4
 #: Five-byte strings in one lookup table; a corpus with more is scored in several passes.
 TABLE_STRINGS = 8_000_000
 #: Words in the lookup table for the baseline.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 200_000
+#: Bytes of text that a task works on at a time; a longer text is worked on whole.
+PIECE = 1 << 19
 
 
 class _Lookup:
@@ -79,7 +81,7 @@ def _strings(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     start, end, row = runs(~WHITE[data], at)
-    return span_hashes(LOWER[data], start, end), row
+    return span_hashes(LOWER[data], start, end) >> np.uint64(1), row
 
 
 def _counts(cut):
@@ -93,14 +95,18 @@ def _counts(cut):
     def run(batches):
         parts = []
         for batch in batches:
-            train, done = batch.column("train").to_numpy(zero_copy_only=False), 0
-            for data, at in pieces(batch.column("text")):
+            train, done = batch.column("train").to_numpy(zero_copy_only=False).astype(np.uint64), 0
+            for data, at in pieces(batch.column("text"), PIECE):
                 keys, row = cut(data, at)
-                parts.append(merge([(keys, train[done + row].astype(float))]))
+                # The lowest bit tells training texts apart, so that one plain sort counts everything.
+                marked = np.sort((keys << np.uint64(1)) | train[done + row])
+                first = np.flatnonzero(np.append(len(marked) > 0, (marked[1:] ^ marked[:-1]) > 1))
+                parts.append((marked[first] >> np.uint64(1), np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first)
+                              if len(first) else first))
                 done += len(at) - 1
-                if sum(len(k) for k, _ in parts) > 4_000_000:
+                if sum(len(k) for k, _ in parts) > 1_000_000:
                     parts = [merge(parts)]
-                    if len(parts[0][0]) > 2_000_000:  # hand on what has gathered rather than let it grow
+                    if len(parts[0][0]) > 500_000:  # hand on what has gathered rather than let it grow
                         yield _pairs(*parts.pop())
         if parts:
             yield _pairs(*merge(parts))
@@ -155,7 +161,7 @@ def _score(strings: _Lookup, words: _Lookup | None):
 
     def run(texts: pa.Array) -> pa.Array:
         out: list[list] = [[] for _ in range(5)]
-        for data, at in pieces(texts):
+        for data, at in pieces(texts, PIECE):
             rows = len(at) - 1
             code, row = _strings(data, at)
             out[0].append(np.bincount(row, weights=np.nan_to_num(strings.of(code)), minlength=rows))

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.packed import _BASE, _BASE_INVERSE, _powers, mix, pieces, text_bytes
@@ -34,8 +34,10 @@ LENGTH = 400
 GRAM = 64
 #: Multikey quicksort goes down to this depth; blind tries do the rest.
 SHALLOW = 32
-#: Different segments of one name that one task sorts; names with more are counted window by window.
-GROUP = 512
+#: Different segments of one name that one task sorts, about 2 MB of text; names with more are counted window by window.
+GROUP = 4096
+#: Bytes of text that a task works on at a time; a longer text is worked on whole.
+PIECE = 1 << 21
 #: Size of the filter that keeps segments at home whose name has no second segment (false hits cost time only).
 FILTER_BITS = 1 << 27
 _BUCKET_BITS = 32768
@@ -179,7 +181,7 @@ def _scan(length: int, gram: int, wanted: np.ndarray | None):
     def run(batches):
         for batch in batches:
             done = 0
-            for data, at in pieces(batch.column("text")):
+            for data, at in pieces(batch.column("text"), PIECE):
                 name, whole, start, count, folded = _segments(data, at, length, gram)
                 arrays = [name.view(np.int64), whole.view(np.int64)]
                 if wanted is None:
@@ -226,8 +228,19 @@ def _count_windows(segments: DataFrame, length: int) -> DataFrame:
 
     each = materialize(segments.mapInArrow(windows, "name long, whole long, value long, first long"))
     several = each.groupBy("name", "value").count().where("count > 1").drop("count")
-    return each.join(several, ["name", "value"]).groupBy("name", "whole").agg(
-        F.collect_list(F.struct("first", F.col("first").alias("last"))).alias("found"))
+    found = F.sort_array(F.collect_list(F.struct("first", F.col("first").alias("last"))))
+    return each.join(several, ["name", "value"]).groupBy("name", "whole").agg(found.alias("found")).withColumn(
+        "found", _merged(F.col("found"), "first", "last", 1))
+
+
+def _merged(runs: Column, start: str, end: str, gap: int) -> Column:
+    """Join sorted runs of numbers that overlap or are at most ``gap`` apart."""
+    none = F.array().cast(f"array<struct<{start}:bigint,{end}:bigint>>")
+    return F.aggregate(F.coalesce(runs, none), none, lambda done, s: F.when(
+        (F.size(done) > 0) & (F.element_at(done, -1)[end] + gap >= s[start]), F.concat(
+            F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
+                F.element_at(done, -1)[start].alias(start), F.greatest(F.element_at(done, -1)[end], s[end]).alias(end)))))
+        .otherwise(F.concat(done, F.array(s))))
 
 
 def repeated_spans(texts: DataFrame, *, length: int = LENGTH, group: int = GROUP) -> DataFrame:
@@ -277,14 +290,7 @@ def without_repeats(documents: DataFrame, *, length: int = LENGTH, group: int =
     keyed = documents.withColumns({"text_a": F.xxhash64("text"), "text_b": F.xxhash64(F.lit(1), "text")})
     spans = repeated_spans(keyed.select("text_a", "text_b", "text"), length=length, group=group)
     joined = keyed.join(spans.hint("shuffle_hash"), ["text_a", "text_b"], "left").drop("text_a", "text_b")
-    runs = F.aggregate(
-        F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")),
-        F.array().cast("array<struct<start:bigint,end:bigint>>"),
-        lambda done, s: F.when((F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]), F.concat(
-            F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end")))))
-        .otherwise(F.concat(done, F.array(s))))
-    return joined.withColumn("removed", runs).drop("spans").withColumn("kept", F.arrow_udf(_kept, "binary")("text", "removed"))
+    return joined.withColumn("removed", _merged(F.col("spans"), "start", "end", 0)).drop("spans").withColumn("kept", F.arrow_udf(_kept, "binary")("text", "removed"))
 
 
 def _kept(texts: pa.Array, removed: pa.Array) -> pa.Array:
