@@ -41,14 +41,14 @@ def log_event_ms(line: Column | str, tz: str = "Asia/Shanghai") -> Column:
     """Epoch milliseconds at which the application wrote a log line, or null.
 
     JSON lines carry it as the top-level number ``ts``; classic text lines
-    start with a local time in zone ``tz``.  Truncated JSON and lines without
-    either give null.
+    start with a local time in zone ``tz``.  Truncated JSON, impossible dates and
+    lines without either give null.
     """
     text = _col(line)
     json_ms = F.get_json_object(text, "$.ts").try_cast("long")
     part = [F.regexp_extract(text, TEXT_LOG_TIME, i) for i in range(1, 8)]
     seconds = (part[5].cast("int") + part[6].cast("int") / F.lit(1000)).cast("decimal(8,3)")
-    local = F.make_timestamp(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
-                             part[3].cast("int"), part[4].cast("int"), seconds, F.lit(tz))
+    local = F.try_make_timestamp(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
+                                 part[3].cast("int"), part[4].cast("int"), seconds, F.lit(tz))
     text_ms = F.when(text.rlike(TEXT_LOG_TIME), F.unix_millis(local))
     return F.coalesce(json_ms, text_ms)

@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "logtide",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are written for.
 
     UTC session time, adaptive execution with skew-join splitting, and the
     Spark UI off.  On a cluster, pass ``master=None`` and let spark-submit
-    decide, and size ``shuffle_partitions`` to the data (about 128-256 MB of
-    shuffle data per partition).
+    decide.  ``shuffle_partitions`` is 8 on a local master; elsewhere the submitted
+    setting stands unless a number is given (about 128-256 MB of shuffle data per partition).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +29,10 @@ def build_session(master: str = "local[*]", app_name: str = "logtide",
         # Remove reliable checkpoint files once nothing references them (streams checkpoint every batch).
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
+    if shuffle_partitions is None and (master or "").startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -8,22 +8,16 @@ skipped, so rerunning a job leaves the stored cells unchanged.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from logtide.sources.tables import path_exists
 
 CELL = ["row_key", "family", "qualifier"]
 
 
 def _stored(spark: SparkSession, table: str) -> DataFrame | None:
-    if not Path(table).exists() and "://" not in table:
-        return None
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(table) if path_exists(spark, table) else None
 
 
 def read_current_cells(spark: SparkSession, table: str) -> DataFrame:

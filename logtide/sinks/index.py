@@ -4,45 +4,37 @@ With a search-engine connector on the classpath, pass its format name and
 options (for example an id-mapping option set to ``doc_id``) and the same
 rows are written through it; the engine then upserts by id itself.  Without
 one, the index is a Parquet table under ``index_root`` partitioned by
-index_name and doc_type, and upserting means writing only ids not yet stored.
+index_name and doc_type; a new or changed document is appended as a version,
+and readers take the latest one.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from logtide.sources.tables import path_exists
 
 PARTITIONS = ["index_name", "doc_type"]
+ID = [*PARTITIONS, "doc_id"]
 
 
-def read_index(spark: SparkSession, index_root: str) -> DataFrame:
-    """All stored documents (index_name, doc_type, doc_id, data, source)."""
-    return spark.read.parquet(index_root).select("index_name", "doc_type", "doc_id", "data", "source")
+def _current(versions: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("written", "data", "source"))
+    return versions.groupBy(*ID).agg(latest.alias("_v")).select(*ID, "_v.data", "_v.source")
 
 
-def _stored_ids(spark: SparkSession, index_root: str, batch: DataFrame) -> DataFrame | None:
-    if not Path(index_root).exists() and "://" not in index_root:
-        return None
-    try:
-        stored = spark.read.parquet(index_root).select(*PARTITIONS, "doc_id")
-    except AnalysisException:
-        return None
-    # Only the partitions this batch touches are read (partition pruning on the join keys),
-    # and only ids the batch carries are kept before the anti-join.
-    targets = batch.select(*PARTITIONS).distinct()
-    return (stored.join(F.broadcast(targets), PARTITIONS, "left_semi")
-            .join(batch.select(*PARTITIONS, "doc_id"), [*PARTITIONS, "doc_id"], "left_semi"))
+def read_index(spark: SparkSession, index_root: str) -> DataFrame:
+    """The latest version of every document (index_name, doc_type, doc_id, data, source)."""
+    return _current(spark.read.parquet(index_root))
 
 
 def upsert_documents(docs: DataFrame, index_root: str, fmt: str | None = None,
                      options: dict | None = None) -> int:
-    """Store documents so that each (index, type, doc_id) exists once; returns rows written.
+    """Store documents by (index, type, doc_id); returns the versions written.
 
-    Documents repeated within the batch keep one copy; ids already stored are
-    skipped, so replaying a batch after a failure adds nothing.
+    Documents repeated within the batch keep one copy; a document stored with the
+    same content is skipped, so replaying a batch after a failure adds nothing.
     """
     spark = docs.sparkSession
     batch = docs.dropDuplicates([*PARTITIONS, "doc_id"])
@@ -52,9 +44,12 @@ def upsert_documents(docs: DataFrame, index_root: str, fmt: str | None = None,
             writer = writer.option(key, value)
         writer.save()
         return -1
-    stored = _stored_ids(spark, index_root, batch)
-    fresh = batch if stored is None else batch.join(stored, [*PARTITIONS, "doc_id"], "left_anti")
-    fresh = fresh.persist()
+    if path_exists(spark, index_root):
+        # Only versions of documents in this batch are compared; their partitions are pruned by the join.
+        touched = _current(spark.read.parquet(index_root).join(batch.select(*ID), ID, "left_semi"))
+        content = F.sha2(F.to_json(F.struct("data", "source")), 256).alias("_content")
+        batch = batch.select("*", content).join(touched.select(*ID, content), [*ID, "_content"], "left_anti").drop("_content")
+    fresh = batch.withColumn("written", F.current_timestamp()).persist()
     try:
         written = fresh.count()
         if written:

@@ -32,15 +32,15 @@ def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
-                        max_file_age: str = "3650d") -> DataFrame:
+                        max_file_age: str = "365000d") -> DataFrame:
     """Stream landed files as tick lines, oldest modification time first.
 
-    ``max_file_age`` is generous so that a backlog spanning more than the
-    source's default week is still read in full.
+    Subfolders are read too.  The source skips files that are more than
+    ``max_file_age`` older than the newest one; by default none is that old.
     """
     files = (spark.readStream
              .option("maxFilesPerTrigger", str(max_files_per_trigger))
              .option("latestFirst", "false")
              .option("maxFileAge", max_file_age)
-             .text(folder, wholetext=True))
+             .text(folder, wholetext=True, recursiveFileLookup=True))
     return _explode_lines(files)

@@ -30,14 +30,15 @@ def topic_stream(spark: SparkSession, topic: str, *, brokers: str | None = None,
     With ``brokers`` this subscribes to the topic through the Kafka source
     (its connector must be on the classpath).  With ``records_folder`` it
     streams stored records of the same schema from Parquet files, one file
-    set per trigger, which replays a topic deterministically.
+    set per trigger, which replays a topic deterministically.  A stream fails
+    where the broker has deleted records it has not read yet; pass the reader
+    option ``failOnDataLoss`` as ``"false"`` in ``options`` to skip them.
     """
     if brokers:
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", brokers)
                   .option("subscribe", topic)
-                  .option("startingOffsets", starting_offsets)
-                  .option("failOnDataLoss", "false"))
+                  .option("startingOffsets", starting_offsets))
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
         for key, value in (options or {}).items():

@@ -31,7 +31,6 @@ def _partition_stream(spark: SparkSession, topic: str, partition: int, brokers:
                 .option("kafka.bootstrap.servers", brokers)
                 .option("assign", json.dumps({topic: [partition]}))
                 .option("startingOffsets", "earliest")
-                .option("failOnDataLoss", "false")
                 .load())
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
