@@ -18,10 +18,10 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.packed import LOWER, WHITE, fold, pieces, runs, span_hashes
+from logtide.llm.packed import LOWER, WHITE, fold, pieces, runs, small_batches, span_hashes
 from logtide.session import materialize
 from logtide.sources.tables import read_table
 
@@ -40,7 +40,7 @@ class _Lookup:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.tables, turn = [], 0
         while len(keys) or not self.tables:
-            bits, factor = max(4, int(len(keys)).bit_length() + 1), np.uint64(0x9E3779B97F4A7C15 + 2 * turn)
+            bits, factor = max(4, int(len(keys)).bit_length()), np.uint64(0x9E3779B97F4A7C15 + 2 * turn)
             slot = ((keys * factor) >> np.uint64(64 - bits)).astype(np.int64)
             owner = np.full(1 << bits, -1, np.int64)
             owner[slot] = np.arange(len(keys))
@@ -192,7 +192,7 @@ def _table(rows: DataFrame) -> _Lookup:
     return _Lookup(keys, values)
 
 
-def score_texts(documents: DataFrame, train, *, table_strings: int = TABLE_STRINGS, table_words: int = TABLE_WORDS) -> DataFrame:
+def score_texts(documents: DataFrame, train: Column, **options) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``documents``.
 
     ``train`` is a condition that picks the texts to learn from.  ``score`` is the decimal
@@ -200,6 +200,11 @@ def score_texts(documents: DataFrame, train, *, table_strings: int = TABLE_STRIN
     ``base_score`` that of its words, and one end, under counts with one added.  Null texts
     count as empty.  Without training texts every bit is a coin toss.
     """
+    with small_batches(documents.sparkSession):
+        return _score_texts(documents, train, **options)
+
+
+def _score_texts(documents: DataFrame, train: Column, *, table_strings: int = TABLE_STRINGS, table_words: int = TABLE_WORDS) -> DataFrame:
     texts = documents.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
     counted = texts.select("text", "train")
     strings = counted.mapInArrow(_counts(_strings), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))

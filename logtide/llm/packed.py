@@ -8,10 +8,11 @@ a Python object for each text or word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: White space that ends a word: space, and the control characters 9 to 13.
@@ -27,6 +28,18 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs that run inside hand texts to Python ``rows`` at a time, which leaves memory for large lookup tables."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document, the same in every run: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
