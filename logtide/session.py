@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from tempfile import mkdtemp
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,7 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
-        folder = mkdtemp(prefix="run-")
+        system = spark._jvm.java.lang.System
+        folder = f"{system.getProperty('java.io.tmpdir')}/logtide-{context.applicationId}"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
