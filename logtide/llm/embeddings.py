@@ -1,9 +1,9 @@
 """Near-duplicate embeddings: exact threshold pairs by dual traversal of cover trees.
 
 Equal vectors are merged first, with their number.  The rest is dealt into blocks, and
-each block becomes a cover tree: nested levels of nodes, each level with half the radius
-of the one above, where every vector lies within a node's covering radius.  Two trees are
-compared from the top.  A pair of nodes is dropped once their distance, less both covering
+each block becomes a cover tree, built once: nested levels of nodes, each level with half
+the radius of the one above, where every vector lies within a node's covering radius.  Two
+trees are compared from the top.  A pair of nodes is dropped once their distance, less both covering
 radii, exceeds the threshold; pairs that remain at the lowest level are compared vector by
 vector in double precision.  Each pair of blocks is one group of a shuffle, so no task
 holds more than two blocks, and pairs are counted where they are found, not passed on.
@@ -11,6 +11,9 @@ holds more than two blocks, and pairs are counted where they are found, not pass
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from io import BytesIO
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,59 +25,78 @@ from logtide.sources.tables import read_table
 
 LEAST_COSINE = 0.95
 #: Vectors of a block: two blocks and their distances take about 100 MB in a task.
-BLOCK = 2048
+BLOCK = 4096
 #: Radii of the levels, on the unit sphere.
 RADII = (1.0, 0.5, 0.25, 0.125)
 _SLACK = 1e-6
+#: Allowance for rounding where nodes are compared in single precision.
+_SINGLE_SLACK = 1e-5
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (a @ b.T)))
 
 
+def _unit(points: np.ndarray) -> np.ndarray:
+    points = points.astype(np.float64)
+    points = points / np.abs(points).max(axis=1, keepdims=True)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+@dataclass
 class _CoverTree:
-    """Nested levels over unit vectors: ``centres[k]`` are row numbers, ``parent[k]`` places in the level above."""
+    """Nested levels over unit vectors.
 
-    def __init__(self, points: np.ndarray):
-        self.points, self.centres, self.parent = points, [], []
+    ``centres[k]`` are the row numbers of level k's nodes, those of the level above first;
+    ``parent[k]`` are their parents' places in that level, and ``reach[k]`` the distances from
+    the nodes to their farthest vectors.  The last level holds the vectors themselves.
+    """
+
+    points: np.ndarray
+    centres: list[np.ndarray]
+    parent: list[np.ndarray]
+    reach: list[np.ndarray]
+
+    @classmethod
+    def build(cls, points: np.ndarray) -> _CoverTree:
+        tree = cls(points, [], [], [])
         for radius in RADII:
-            self._add_level(radius)
-        # The vectors themselves are the leaves.
-        last = self.centres[-1]
-        near = _distance(points, points[last]).argmin(axis=1)
-        near[last] = np.arange(len(last))
-        self.centres.append(np.arange(len(points)))
-        self.parent.append(near)
-        # Covering radius: the distance from a node to its farthest vector.
-        self.reach, owner = [np.zeros(len(points))], np.arange(len(points))
-        for level in range(len(self.centres) - 1, 0, -1):
-            owner = self.parent[level][owner]
-            apart = np.linalg.norm(points - points[self.centres[level - 1][owner]], axis=1)
-            reach = np.zeros(len(self.centres[level - 1]))
+            tree._add_level(radius)
+        tree._append(np.setdiff1d(np.arange(len(points)), tree.centres[-1]))
+        owner = np.empty(len(points), np.int64)
+        owner[tree.centres[-1]] = np.arange(len(points))
+        tree.reach = [np.zeros(len(points))]
+        for level in range(len(RADII), 0, -1):
+            owner = tree.parent[level][owner]
+            apart = np.linalg.norm(points - points[tree.centres[level - 1][owner]], axis=1)
+            reach = np.zeros(len(tree.centres[level - 1]))
             np.maximum.at(reach, owner, apart)
-            self.reach.insert(0, reach)
+            tree.reach.insert(0, reach)
+        return tree
 
     def _add_level(self, radius: float) -> None:
-        """Centres that cover all vectors within ``radius``, those of the level above first."""
-        above = self.centres[-1] if self.centres else np.zeros(0, np.int64)
-        chosen = [int(i) for i in above]
-        for first in range(0, len(self.points), 256):
-            some = np.arange(first, min(first + 256, len(self.points)))
-            covered = (_distance(self.points[some], self.points[chosen]).min(axis=1) <= radius if chosen
+        """Nodes that cover all vectors within ``radius``."""
+        chosen = self.centres[-1] if self.centres else np.zeros(0, np.int64)
+        rest, new = np.setdiff1d(np.arange(len(self.points)), chosen), []
+        for first in range(0, len(rest), 256):
+            some = rest[first:first + 256]
+            old = np.concatenate([chosen, np.array(new, np.int64)])
+            covered = (_distance(self.points[some], self.points[old]).min(axis=1) <= radius if len(old)
                        else np.zeros(len(some), dtype=bool))
             among = _distance(self.points[some], self.points[some]) <= radius
             for k, i in enumerate(some):
                 if not covered[k]:
-                    chosen.append(int(i))
+                    new.append(int(i))
                     covered |= among[k]
-        centres = np.array(chosen, dtype=np.int64)
-        if len(above):
-            parent = _distance(self.points[centres], self.points[above]).argmin(axis=1)
-            parent[:len(above)] = np.arange(len(above))
-        else:
-            parent = np.zeros(len(centres), np.int64)
-        self.centres.append(centres)
-        self.parent.append(parent)
+        self._append(np.array(new, np.int64))
+
+    def _append(self, new: np.ndarray) -> None:
+        """Add a level: the nodes of the one above and ``new`` ones, each below its nearest node there."""
+        above = self.centres[-1] if self.centres else np.zeros(0, np.int64)
+        near = [_distance(self.points[new[i:i + 256]], self.points[above]).argmin(axis=1) if len(above)
+                else np.zeros(len(new[i:i + 256]), np.int64) for i in range(0, len(new), 256)]
+        self.centres.append(np.concatenate([above, new]))
+        self.parent.append(np.concatenate([np.arange(len(above)), *near]))
 
     def children(self, level: int) -> tuple[np.ndarray, np.ndarray]:
         """Places of the next level sorted by parent, and where each parent's children begin."""
@@ -82,6 +104,22 @@ class _CoverTree:
         return order, np.searchsorted(self.parent[level + 1][order], np.arange(len(self.centres[level]) + 1))
 
 
+def _pack(group: pd.DataFrame) -> pd.DataFrame:
+    """A block as one row, with its cover tree."""
+    points = np.stack(group["embedding"])
+    tree, file = _CoverTree.build(_unit(points)), BytesIO()
+    levels = {f"{name}{k}": level for name in ("centres", "parent", "reach") for k, level in enumerate(getattr(tree, name))}
+    np.savez(file, points=points, ids=group["id"].to_numpy(np.int64), copies=group["copies"].to_numpy(np.int64), **levels)
+    return pd.DataFrame({"block": [group["block"].iloc[0]], "tree": [file.getvalue()]})
+
+
+def _unpack(packed: bytes) -> tuple[_CoverTree, np.ndarray, np.ndarray]:
+    """The tree of a block, its vectors' ids and their numbers of copies."""
+    with np.load(BytesIO(packed)) as file:
+        levels = ([file[f"{name}{k}"] for k in range(len(RADII) + 1)] for name in ("centres", "parent", "reach"))
+        return _CoverTree(_unit(file["points"]), *levels), file["ids"], file["copies"]
+
+
 def _product(order_a, at_a, order_b, at_b, a, b):
     """All pairs of a child of ``a[k]`` and a child of ``b[k]``, for every k."""
     na, nb = at_a[a + 1] - at_a[a], at_b[b + 1] - at_b[b]
@@ -94,12 +132,15 @@ def _close_pairs(one: _CoverTree, two: _CoverTree, cosine: float):
     """Pieces of (rows of ``one``, rows of ``two``): all pairs of vectors with at least this cosine."""
     most = np.sqrt(2 - 2 * cosine) + _SLACK
     stack = []
-    # The top levels meet in strips, so that their distances never stand in memory at once.
-    for first in range(0, len(one.centres[0]), 512):
-        rows = np.arange(first, min(first + 512, len(one.centres[0])))
-        apart = _distance(one.points[one.centres[0][rows]], two.points[two.centres[0]])
-        a, b = np.nonzero(apart <= most + one.reach[0][rows][:, None] + two.reach[0][None, :])
-        stack.append((0, rows[a], b))
+    # Nodes x and y may hold a pair if |x - y| <= most + reach x + reach y.  Squared, with |x - y|^2 = 2 - 2xy, this is
+    # one product of x and y with three more places each.  The top levels meet in strips to bound the memory.
+    x, y = one.points[one.centres[0]], two.points[two.centres[0]]
+    far, reach = most + one.reach[0], two.reach[0]
+    x = np.column_stack([x, far ** 2 / 2, far, np.ones(len(x))]).astype(np.float32)
+    y = np.column_stack([y, np.ones(len(y)), reach, reach ** 2 / 2]).astype(np.float32).T
+    for first in range(0, len(x), 512):
+        a, b = np.divmod(np.flatnonzero(x[first:first + 512] @ y >= 1 - _SINGLE_SLACK), y.shape[1])
+        stack.append((0, a + first, b))
     below = [(one.children(k), two.children(k)) for k in range(len(RADII))]
     while stack:
         level, a, b = stack.pop()
@@ -137,14 +178,7 @@ def _compare(cosine: float):
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         if key[0] != key[1] and len(group) == 1:  # the other block is empty
             return pd.DataFrame({"id": [], "links": [], "to": []}, dtype=np.int64)
-        group = group.sort_values("block")
-        trees, ids, copies = [], [], []
-        for _, row in group.iterrows():
-            ids.append(np.frombuffer(row["ids"], np.int64))
-            copies.append(np.frombuffer(row["copies"], np.int64))
-            points = np.frombuffer(row["points"], np.float32).reshape(len(ids[-1]), -1).astype(np.float64)
-            points = points / np.abs(points).max(axis=1, keepdims=True)
-            trees.append(_CoverTree(points / np.linalg.norm(points, axis=1, keepdims=True)))
+        trees, ids, copies = map(list, zip(*map(_unpack, group.sort_values("block")["tree"]), strict=True))
         links, shift = [np.zeros(len(i), np.int64) for i in ids], len(ids[0]) if len(trees) == 2 else 0
         ids, root = np.concatenate(ids), np.arange(sum(map(len, ids)))
         for x, y in _close_pairs(trees[0], trees[-1], cosine):
@@ -167,22 +201,17 @@ def near_duplicates(vectors: DataFrame, *, least_cosine: float = LEAST_COSINE, b
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    rows = vectors.select("vec_id", F.when(usable, F.col("embedding").cast("array<float>")).alias("embedding"))
+    rows = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
     rows = rows.withColumn("key", F.struct(F.xxhash64("embedding"), F.hash("embedding")))
     classes = materialize(rows.where("embedding is not null").groupBy("key").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first"), F.any_value("embedding").alias("embedding"))
         .withColumn("id", F.monotonically_increasing_id()))
     blocks = -(-classes.count() // block) or 1
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"block": [group["block"].iloc[0]], "ids": [group["id"].to_numpy(np.int64).tobytes()],
-                             "copies": [group["copies"].to_numpy(np.int64).tobytes()],
-                             "points": [np.stack(group["embedding"]).astype(np.float32).tobytes()]})
-
     # Vectors of one length only can be compared, so each length has blocks of its own.
     length = F.size("embedding").cast("long")
     packed = materialize(classes.withColumn("block", length * blocks + F.pmod(F.xxhash64("key"), F.lit(blocks)))
-                         .groupBy("block").applyInPandas(pack, "block long, ids binary, copies binary, points binary"))
+                         .groupBy("block").applyInPandas(_pack, "block long, tree binary"))
     base = F.floor(F.col("block") / blocks) * blocks
     pairs = packed.withColumn("other", F.explode(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda i: base + i)))
     found = materialize(pairs.groupBy(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
