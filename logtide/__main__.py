@@ -46,6 +46,9 @@ def _source_args(p: argparse.ArgumentParser) -> None:
     source.add_argument("--records", help="folder of stored topic records (Parquet, topic-source schema)")
     p.add_argument("--available-now", action="store_true", help="drain the input, then stop")
     p.add_argument("--trigger-seconds", type=int, default=5)
+    p.add_argument("--starting-offsets", default="earliest", help="where a new checkpoint starts: earliest, latest or JSON")
+    p.add_argument("--option", action="append", default=[], metavar="NAME=VALUE",
+                   help="reader option, such as kafka.security.protocol=SASL_SSL (repeatable)")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,10 +78,13 @@ def _parser() -> argparse.ArgumentParser:
     _source_args(relay)
     relay.add_argument("--output", required=True)
     relay.add_argument("--needle", help="drop lines containing this text (case-sensitive)")
-    archive = stream.add_parser("archive", help="topic -> staged daily archive")
+    archive = stream.add_parser("archive", help="topic -> daily archive, staged or in one go")
     _source_args(archive)
-    archive.add_argument("--staging", required=True)
+    target = archive.add_mutually_exclusive_group(required=True)
+    target.add_argument("--staging", help="keep staging lines here for compact-archive")
+    target.add_argument("--root", help="archive what has arrived since the last run here, then stop")
     archive.add_argument("--tz", default="Asia/Shanghai")
+    archive.add_argument("--max-bytes", type=int, default=delivery.ROLL_BYTES, help="roll size of files under --root")
     cell = stream.add_parser("cells", help="topic -> wide-column cells")
     _source_args(cell)
     cell.add_argument("--table", required=True)
@@ -115,6 +121,11 @@ def _start_stream(spark, args):
         if args.flush:
             streaming.flush_tick_windows(spark, args.output, args.checkpoint, args.kind)
         return None
+    common |= dict(starting_offsets=args.starting_offsets, options=dict(o.split("=", 1) for o in args.option))
+    if args.job == "archive" and args.root:
+        del common["available_now"]
+        return streaming.archive_topic(spark, args.topic, args.root, args.checkpoint, tz=args.tz,
+                                       max_bytes=args.max_bytes, **common)
     common["trigger_seconds"] = args.trigger_seconds
     if args.job == "ingest":
         return streaming.start_ingest_to_index(spark, args.topic, args.index_root, args.checkpoint,

@@ -20,7 +20,11 @@ def wrap_document(line: Column | str, field: str = "data") -> Column:
 
 
 def _data_variant(source: Column | str) -> Column:
-    return F.try_variant_get(F.try_parse_json(_col(source)), "$.data", "variant")
+    source = _col(source)
+    member = F.try_variant_get(F.try_parse_json(source), "$.data", "variant")
+    # The variant parser rejects objects that repeat a name; reading one member alone does not.
+    alone = F.from_json(source, "data variant")["data"]
+    return F.coalesce(member, F.when(F.json_object_keys(source).isNotNull(), alone))
 
 
 def document_data(source: Column | str) -> Column:
@@ -41,7 +45,7 @@ def document_shape(source: Column | str) -> Column:
     src = _col(source)
     member = _data_variant(src)
     kind = F.schema_of_variant(member)
-    members = F.size(F.json_object_keys(src))
+    members = F.size(F.array_distinct(F.json_object_keys(src)))
     return (
         F.when(member.isNull(), F.lit("missing_data"))
         .when(kind == "VOID", F.lit("null_data"))

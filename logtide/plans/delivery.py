@@ -77,23 +77,28 @@ def relay_without_info_lines(spark: SparkSession, root: str, topic: str = DEFAUL
     return drop_containing(relay_logs_to_text(spark, root, topic), needle)
 
 
-def archive_parts(lines: DataFrame, tz: str = "Asia/Shanghai", max_bytes: int = ROLL_BYTES,
-                  blocks: int | None = None) -> DataFrame:
-    """Assign each distinct line its archive day, hour and part.
+def archive_places(lines: DataFrame, tz: str = "Asia/Shanghai", max_bytes: int = ROLL_BYTES,
+                   blocks: int | None = None) -> DataFrame:
+    """The archive day, hour and part of each distinct record, without its text.
 
     Within a local day and hour, lines are ordered by (timestamp, partition,
     offset) and a line's part is (bytes of earlier lines, each + 1 for its
-    newline) div ``max_bytes``.  Replays are removed first (combined
-    map-side); the running byte count is a prefix sum spread over evenly
-    sized ranges, so a busy hour is not one task.
+    newline) div ``max_bytes``.  The running byte count is a prefix sum spread
+    over evenly sized ranges, so a busy hour is not one task.
     """
-    shaped = distinct_records(lines).select(*POSITION, "timestamp", "line", local_day("timestamp", tz).alias("day"),
-                                            local_hour("timestamp", tz).alias("hour"),
-                                            (F.octet_length("line") + 1).cast("long").alias("nbytes"))
+    sizes = distinct_records(lines.select(*POSITION, "timestamp",
+                                          (F.octet_length("line") + 1).cast("long").alias("nbytes")))
+    shaped = sizes.select("*", local_day("timestamp", tz).alias("day"), local_hour("timestamp", tz).alias("hour"))
     scanned = ordered_prefix(shaped, ["timestamp", "partition", "offset"], "nbytes", "_before",
                              group_by=["day", "hour"], how="sum", blocks=blocks)
-    return scanned.select(*POSITION, "timestamp", "day", "hour",
-                          (F.col("_before") / F.lit(int(max_bytes))).cast("int").alias("part"), "line")
+    return scanned.select(*POSITION, "day", "hour", (F.col("_before") / F.lit(int(max_bytes))).cast("int").alias("part"))
+
+
+def archive_parts(lines: DataFrame, tz: str = "Asia/Shanghai", max_bytes: int = ROLL_BYTES,
+                  blocks: int | None = None) -> DataFrame:
+    """Each distinct line with its archive day, hour and part (see ``archive_places``)."""
+    return distinct_records(lines).join(archive_places(lines, tz, max_bytes, blocks), POSITION).select(
+        *POSITION, "timestamp", "day", "hour", "part", "line")
 
 
 def archive_logs_by_day(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC,

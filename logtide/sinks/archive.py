@@ -2,29 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.operators.records import POSITION, distinct_records
+from logtide.sources.tables import path_exists
+
+PART = ["day", "hour", "part"]
+
+
+def _runs(spark: SparkSession, places: str, file: str = "") -> set[str]:
+    """Folders of archive runs, or only those that hold ``file``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{places}/run=*{file and '/' + file}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return {(s.getPath().getParent() if file else s.getPath()).getName() for s in found}
+
+
+def _write_run(lines: DataFrame, root: str, run: str) -> None:
+    """Write the text of a run's parts that are not there yet, then mark the run as done."""
+    spark, folder = lines.sparkSession, f"{root}/_places/{run}"
+    places = spark.read.parquet(folder)
+    there = [p for p in places.select(*PART).distinct().collect()
+             if path_exists(spark, f"{root}/day={p.day}/hour={p.hour}/part={p.part}")]
+    for p in there:
+        places = places.where(~((F.col("day") == p.day) & (F.col("hour") == p.hour) & (F.col("part") == p.part)))
+    # One task writes each part as one file, in the order of the records.
+    (distinct_records(lines).join(places, POSITION).repartition(*PART)
+     .sortWithinPartitions(*PART, "timestamp", "partition", "offset")
+     .select(*PART, F.col("line").alias("value"))
+     .write.mode("append").partitionBy(*PART).text(root))
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_done")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
+def append_archive(lines: DataFrame, root: str, place: Callable[[DataFrame], DataFrame]) -> None:
+    """Add lines to the text files ``root/day=<day>/hour=<h>/part=<p>/``, each record once.
 
-def write_archive(parts: DataFrame, root: str) -> None:
-    """Write archived lines as text under ``root/day=<day>/hour=<h>/part=<p>/``.
+    ``lines`` are (topic, partition, offset, timestamp, line), and ``place`` gives such
+    lines their day, hour and part (see ``plans.delivery.archive_places``).  Records
+    archived before are left out; new ones of an archived hour become further parts.
 
-    ``parts`` carries day, hour, part and line (see ``plans.delivery.archive_parts``).
-    Rows are shuffled on (day, hour, part) so each part is written by exactly
-    one task as one file, at most the roll size; within the file lines keep
-    their archive order.  Days are archived once: the write adds day folders
-    to ``root`` and fails if one of them is already there.
+    Each run lists its records under ``root/_places`` before it writes their text.  A run
+    that stops in between is completed by the next one, given the same lines.
     """
-    keys = ["day", "hour", "part"]
-    spark = parts.sparkSession
-    days = [r.day for r in parts.select("day").distinct().collect()]
-    jvm = spark._jvm
-    for day in days:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/day={day}")
-        if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-            raise FileExistsError(f"day {day} is already archived under {root}")
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (parts.repartition(n, *keys)
-     .sortWithinPartitions(*keys, "timestamp", "partition", "offset")
-     .select(*keys, F.col("line").alias("value"))
-     .write.mode("append").partitionBy(*keys).text(root))
+    spark, root = lines.sparkSession, root.rstrip("/")
+    places = f"{root}/_places"
+    # A list without _SUCCESS was never complete, and no text was written from it.
+    listed = _runs(spark, places, "_SUCCESS")
+    for run in sorted(listed - _runs(spark, places, "_done")):
+        _write_run(lines, root, run)
+    new, shift = lines, None
+    if listed:
+        known = spark.read.parquet(*[f"{places}/{run}" for run in sorted(listed)])
+        new = lines.join(known, POSITION, "left_anti")
+        shift = known.groupBy("day", "hour").agg((F.max("part") + 1).alias("_parts"))
+    if new.isEmpty():
+        return
+    placed = place(new).select(*POSITION, *PART)
+    if shift is not None:
+        placed = (placed.join(shift, ["day", "hour"], "left")
+                  .withColumn("part", F.col("part") + F.coalesce("_parts", F.lit(0))).drop("_parts"))
+    run = f"run={uuid4()}"
+    placed.write.parquet(f"{places}/{run}")
+    _write_run(lines, root, run)

@@ -3,6 +3,7 @@ stream, applies the same transforms as the batch jobs, and writes through a
 checkpointed sink so a restart neither repeats nor loses output."""
 
 from logtide.streaming.delivery import (
+    archive_topic,
     compact_archive,
     start_archive,
     start_cells,
@@ -14,7 +15,8 @@ from logtide.streaming.tick_windows import committed_paths, flush_tick_windows,
 from logtide.streaming.topic_ticks import start_topic_tick_window_sums
 
 __all__ = [
-    "committed_paths", "compact_archive", "flush_tick_windows", "read_tick_windows", "start_archive", "start_cells",
+    "archive_topic", "committed_paths", "compact_archive", "flush_tick_windows", "read_tick_windows", "start_archive",
+    "start_cells",
     "start_ingest_to_index", "start_relational_rows", "start_relay", "start_tick_windows",
     "start_topic_tick_window_sums",
 ]

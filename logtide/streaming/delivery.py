@@ -1,8 +1,10 @@
 """Streaming delivery of topic lines to a search index, text folders, a daily
 archive, a wide-column store and a relational table.
 
-Every entry point takes the source (``brokers`` for a live topic, or
-``records_folder`` of stored records), the target and a checkpoint location.
+Every entry point takes the topic, the target and a checkpoint location.  Its
+further keywords describe the source and go to ``sources.topics.topic_stream``:
+``brokers`` for a live topic or ``records_folder`` of stored records, consumer
+``options``, ``starting_offsets`` and so on.
 File sinks are exactly-once through their own commit log.  ``foreachBatch``
 sinks are at-least-once, so the index and cell writers are idempotent
 upserts; relational appends may repeat a batch after a crash, like a plain
@@ -17,20 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtide.functions.time import local_day
 from logtide.operators.records import POSITION
-from logtide.plans.delivery import ROLL_BYTES, archive_parts, drop_containing, index_documents, line_cells, topic_lines
-from logtide.sinks.archive import write_archive
+from logtide.plans.delivery import ROLL_BYTES, archive_places, drop_containing, index_documents, line_cells, topic_lines
+from logtide.sinks.archive import append_archive
 from logtide.sinks.cells import upsert_cells
 from logtide.sinks.index import upsert_documents
 from logtide.sinks.jdbc import append_rows
+from logtide.sources.tables import path_exists
 from logtide.sources.topics import topic_stream
 
 
-def _source(spark: SparkSession, topic: str, brokers: str | None, records_folder: str | None,
-            max_files_per_trigger: int | None) -> DataFrame:
-    return topic_stream(spark, topic, brokers=brokers, records_folder=records_folder, starting_offsets="earliest",
-                        max_files_per_trigger=max_files_per_trigger)
-
-
 def _start(writer, checkpoint: str, available_now: bool, trigger_seconds: int) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -50,11 +47,10 @@ def catalogue_target(spark: SparkSession, topics_table: str, topic: str) -> tupl
 
 
 def start_ingest_to_index(spark: SparkSession, topic: str, index_root: str, checkpoint: str, *,
-                          brokers: str | None = None, records_folder: str | None = None,
                           index_name: str | None = None, doc_type: str | None = None,
                           topics_table: str | None = None, index_format: str | None = None,
                           index_options: dict | None = None, trigger_seconds: int = 5,
-                          available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          available_now: bool = False, **source) -> StreamingQuery:
     """Stream a topic from its earliest offset into a search index, one document per record.
 
     Null values are counted (observed metric ``null_values`` in each progress
@@ -67,7 +63,7 @@ def start_ingest_to_index(spark: SparkSession, topic: str, index_root: str, chec
             raise ValueError("give index_name and doc_type, or topics_table to look them up")
         found = catalogue_target(spark, topics_table, topic)
         index_name, doc_type = index_name or found[0], doc_type or found[1]
-    records = _source(spark, topic, brokers, records_folder, max_files_per_trigger)
+    records = topic_stream(spark, topic, **source)
     observed = records.observe("ingest", F.count(F.lit(1)).alias("records"),
                                F.count_if(F.col("value").isNull()).alias("null_values"))
     docs = index_documents(topic_lines(observed), index_name, doc_type)
@@ -79,10 +75,10 @@ def start_ingest_to_index(spark: SparkSession, topic: str, index_root: str, chec
 
 
 def start_relay(spark: SparkSession, topic: str, output: str, checkpoint: str, *, needle: str | None = None,
-                brokers: str | None = None, records_folder: str | None = None, trigger_seconds: int = 5,
-                available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                trigger_seconds: int = 5,
+                available_now: bool = False, **source) -> StreamingQuery:
     """Relay every line of a topic to text files, optionally dropping lines containing ``needle``."""
-    lines = topic_lines(_source(spark, topic, brokers, records_folder, max_files_per_trigger))
+    lines = topic_lines(topic_stream(spark, topic, **source))
     if needle is not None:
         lines = drop_containing(lines, needle)
     writer = lines.select(F.col("line").alias("value")).writeStream.format("text").option("path", output)
@@ -90,14 +86,14 @@ def start_relay(spark: SparkSession, topic: str, output: str, checkpoint: str, *
 
 
 def start_archive(spark: SparkSession, topic: str, staging: str, checkpoint: str, *, tz: str = "Asia/Shanghai",
-                  brokers: str | None = None, records_folder: str | None = None, trigger_seconds: int = 60,
-                  available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  trigger_seconds: int = 60,
+                  available_now: bool = False, **source) -> StreamingQuery:
     """Land a topic's lines in day folders (zone ``tz``) of a staging table, exactly once.
 
     Run ``compact_archive`` over the staging table to roll the archive into
     one text file per day, hour and part.
     """
-    lines = topic_lines(_source(spark, topic, brokers, records_folder, max_files_per_trigger))
+    lines = topic_lines(topic_stream(spark, topic, **source))
     staged = lines.select(*POSITION, "timestamp", "line", local_day("timestamp", tz).alias("day"))
     writer = staged.writeStream.format("parquet").option("path", staging).partitionBy("day")
     return _start(writer, checkpoint, available_now, trigger_seconds)
@@ -105,25 +101,36 @@ def start_archive(spark: SparkSession, topic: str, staging: str, checkpoint: str
 
 def compact_archive(spark: SparkSession, staging: str, root: str, tz: str = "Asia/Shanghai",
                     max_bytes: int = ROLL_BYTES, days: list[str] | None = None) -> None:
-    """Roll staged lines into ``root/day=/hour=/part=`` text files; replays are archived once.
+    """Roll staged lines into ``root/day=/hour=/part=`` text files, each record once.
 
-    With ``days``, only those staged day folders are read (partition pruning),
-    so closed days can be rolled one at a time while the stream keeps landing
-    newer ones.  A day is archived once; archiving it again is an error.
+    Lines that arrive after their hour was archived become further parts of it.  With
+    ``days``, only those staged day folders are read (partition pruning).  Run one
+    compaction of an archive at a time.
     """
     staged = spark.read.parquet(staging)
     if days is not None:
         staged = staged.where(F.col("day").cast("string").isin([str(d) for d in days]))
     lines = staged.select(*POSITION, "timestamp", "line")
-    write_archive(archive_parts(lines, tz, max_bytes), root)
+    append_archive(lines, root, lambda new: archive_places(new, tz, max_bytes))
+
+
+def archive_topic(spark: SparkSession, topic: str, root: str, checkpoint: str, *, tz: str = "Asia/Shanghai",
+                  max_bytes: int = ROLL_BYTES, **source) -> None:
+    """Archive what a topic has received since the last run: day and hour in ``tz``, files of ``max_bytes``.
+
+    Lines are staged in ``root/_staged`` first, so a stopped run neither loses nor repeats any.
+    """
+    staging = f"{root.rstrip('/')}/_staged"
+    start_archive(spark, topic, staging, checkpoint, tz=tz, available_now=True, **source).awaitTermination()
+    if path_exists(spark, staging):
+        compact_archive(spark, staging, root, tz, max_bytes)
 
 
 def start_cells(spark: SparkSession, topic: str, table: str, checkpoint: str, *, family: str = "cf",
-                qualifier: str = "data", brokers: str | None = None, records_folder: str | None = None,
-                cells_format: str | None = None, cells_options: dict | None = None, trigger_seconds: int = 5,
-                available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                qualifier: str = "data", cells_format: str | None = None, cells_options: dict | None = None, trigger_seconds: int = 5,
+                available_now: bool = False, **source) -> StreamingQuery:
     """Put each line as a cell keyed ``<ms>-<partition>-<offset>``; reruns leave cells unchanged."""
-    lines = topic_lines(_source(spark, topic, brokers, records_folder, max_files_per_trigger))
+    lines = topic_lines(topic_stream(spark, topic, **source))
     cells = line_cells(lines, family, qualifier)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -134,11 +141,10 @@ def start_cells(spark: SparkSession, topic: str, table: str, checkpoint: str, *,
 
 def start_relational_rows(spark: SparkSession, topic: str, url: str, table: str, checkpoint: str, *,
                           user: str | None = None, password: str | None = None, column: str = "name",
-                          brokers: str | None = None, records_folder: str | None = None,
                           trigger_seconds: int = 5, available_now: bool = False,
-                          max_files_per_trigger: int | None = None, column_type: str | None = None) -> StreamingQuery:
+                          column_type: str | None = None, **source) -> StreamingQuery:
     """Append each line as one row of a single-column relational table, values bound."""
-    lines = topic_lines(_source(spark, topic, brokers, records_folder, max_files_per_trigger))
+    lines = topic_lines(topic_stream(spark, topic, **source))
     rows = lines.select(F.col("line").alias(column))
 
     def write(batch: DataFrame, batch_id: int) -> None:

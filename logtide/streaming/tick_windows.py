@@ -24,8 +24,8 @@ by creating the marker ``_committed/<batch id>.<attempt id>``.  A batch that
 is replayed after it committed is skipped; a crashed attempt leaves folders
 that no marker names, which readers ignore.  A restart from the checkpoint
 resumes from the state of the last committed batch.  ``flush_tick_windows``
-emits the windows still open when input ends; ``committed_paths`` lists the
-output folders of committed attempts.
+stores a snapshot of the windows still open when input ends, which holds until
+the next batch; ``committed_paths`` lists the output folders that count.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ from logtide.plans.ticks import ARRIVAL, LINE_ID, parse_lines
 from logtide.session import checkpoint_dir
 from logtide.sources.landed import landed_lines_stream
 
+_OPEN = "-open"
 SIZES = {"sums": [60, 20], "concat": [10], "totals": [30]}
 STATE_SCHEMA = ("size_s int, key string, window_start_ms bigint, key_int int, total bigint, n bigint, "
                 "entries array<struct<modified: timestamp, path: string, line_no: bigint, raw: string>>")
@@ -55,7 +56,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _commits(spark: SparkSession, output_root: str) -> dict[str, str]:
-    """Committed batches: label (zero-padded batch id or ``final``) -> attempt id."""
+    """Committed attempts by label: a zero-padded batch id, with ``_OPEN`` for the windows left open after it."""
     fs, root = _fs(spark, f"{output_root.rstrip('/')}/_committed")
     if not fs.exists(root):
         return {}
@@ -67,6 +68,10 @@ def _commits(spark: SparkSession, output_root: str) -> dict[str, str]:
     return found
 
 
+def _last_batch(commits: dict[str, str]) -> str | None:
+    return max(filter(str.isdigit, commits), default=None)
+
+
 def _commit(spark: SparkSession, output_root: str, label: str, attempt: str) -> None:
     fs, marker = _fs(spark, f"{output_root.rstrip('/')}/_committed/{label}.{attempt}")
     fs.create(marker, False).close()
@@ -75,11 +80,13 @@ def _commit(spark: SparkSession, output_root: str, label: str, attempt: str) ->
 def committed_paths(spark: SparkSession, output_root: str, output: str = "windows") -> list[str]:
     """Folders of committed attempts for one output: ``windows``, ``text`` or ``quarantine``.
 
-    The end-of-input flush commits windows and text only, so only folders
-    that exist are listed.
+    A snapshot of open windows counts until the next batch.  It has windows
+    and text only, so only folders that exist are listed.
     """
-    paths = []
-    for _, attempt in sorted(_commits(spark, output_root).items()):
+    paths, commits = [], _commits(spark, output_root)
+    for label, attempt in sorted(commits.items()):
+        if not label.isdigit() and label != f"{_last_batch(commits)}{_OPEN}":
+            continue
         path = f"{output_root.rstrip('/')}/{output}/attempt={attempt}"
         fs, folder = _fs(spark, path)
         if fs.exists(folder):
@@ -229,13 +236,19 @@ def start_tick_windows(spark: SparkSession, input_folder: str, output_root: str,
 
 
 def flush_tick_windows(spark: SparkSession, output_root: str, checkpoint: str, kind: str = "sums") -> None:
-    """Emit the windows still open after the last batch, once, when input has ended."""
-    if "final" in _commits(spark, output_root):
+    """Store the windows still open after the last batch, when input has ended for now.
+
+    They stay open in the stream's state.  Once a later batch commits, readers leave this
+    snapshot out, so a window that goes on growing is never reported twice.
+    """
+    commits = _commits(spark, output_root)
+    last = _last_batch(commits)
+    if last is None or f"{last}{_OPEN}" in commits:
         return
     attempt = uuid.uuid4().hex
     state, _ = _load_state(spark, output_root, checkpoint, None)
     _emit(_results(_merge(state), kind), kind, output_root, attempt)
-    _commit(spark, output_root, "final", attempt)
+    _commit(spark, output_root, f"{last}{_OPEN}", attempt)
 
 
 def read_tick_windows(spark: SparkSession, output_root: str) -> DataFrame:

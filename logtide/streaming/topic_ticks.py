@@ -6,13 +6,11 @@ own event-time watermark.  The inputs are unioned before the windowed
 aggregation, and Spark keeps the minimum of the input watermarks as the
 query's watermark, so a lagging partition holds back window closing and late
 data is judged against the slowest partition, as per-partition watermarks
-merged by minimum do.  Replayed records are dropped per position while their
-event time is within the watermark.
+merged by minimum do.  Replayed records count once in their window.
 """
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,44 +19,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtide.functions.text import decode_utf8
 from logtide.functions.ticks import parse_tick_line
-from logtide.sources.topics import RECORD_SCHEMA
-
-
-def _partition_stream(spark: SparkSession, topic: str, partition: int, brokers: str | None,
-                      records_folder: str | None, max_files_per_trigger: int | None) -> DataFrame:
-    if brokers:
-        return (spark.readStream.format("kafka")
-                .option("kafka.bootstrap.servers", brokers)
-                .option("assign", json.dumps({topic: [partition]}))
-                .option("startingOffsets", "earliest")
-                .load())
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(records_folder).where((F.col("topic") == topic) & (F.col("partition") == partition))
+from logtide.sources.topics import topic_stream
 
 
 def start_topic_tick_window_sums(spark: SparkSession, topic: str, partitions: int, output: str, checkpoint: str, *,
-                                 brokers: str | None = None, records_folder: str | None = None, size_s: int = 60,
-                                 delay_ms: int = 0, trigger_seconds: int = 5, available_now: bool = False,
-                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                 size_s: int = 60, delay_ms: int = 0, trigger_seconds: int = 5,
+                                 available_now: bool = False, **source) -> StreamingQuery:
     """Stream per-key ``size_s`` window sums of valid tick lines to Parquet at ``output``.
 
     Rows are (key, window_start_ms, window_end_ms, total, lines), appended
-    once each window closes under the merged watermark.
+    once each window closes under the merged watermark.  A line behind the watermark
+    counts until its window is emitted, at the end of the micro-batch after the one that
+    moved the watermark past it.  ``source`` goes to ``sources.topics.topic_stream``.
     """
     inputs = []
     for p in range(int(partitions)):
-        records = _partition_stream(spark, topic, p, brokers, records_folder, max_files_per_trigger)
+        records = topic_stream(spark, topic, partition=p, **source)
         parsed = parse_tick_line(decode_utf8("value"))
         ticks = (records.select("partition", "offset", parsed["key"].alias("key"), parsed["ms"].alias("ms"))
                  .where(F.col("ms").isNotNull())
                  .withColumn("event_time", F.timestamp_millis("ms"))
-                 .withWatermark("event_time", f"{int(delay_ms)} milliseconds")
-                 .dropDuplicatesWithinWatermark(["partition", "offset"]))
+                 .withWatermark("event_time", f"{int(delay_ms)} milliseconds"))
         inputs.append(ticks)
     merged = reduce(lambda a, b: a.unionByName(b), inputs)
-    sums = (merged.groupBy("key", F.window("event_time", f"{int(size_s)} seconds").alias("w"))
+    size = f"{int(size_s)} seconds"
+    # Replays go first, within their window: a record is late only once its window has closed.
+    records = (merged.groupBy("key", "partition", "offset", F.window("event_time", size).alias("once"))
+               .agg(F.any_value("ms").alias("ms")))
+    sums = (records.groupBy("key", F.window(F.window_time("once"), size).alias("w"))
             .agg(F.sum("ms").alias("total"), F.count(F.lit(1)).alias("lines"))
             .select("key", F.unix_millis("w.start").alias("window_start_ms"),
                     F.unix_millis("w.end").alias("window_end_ms"), "total", "lines"))

@@ -118,6 +118,7 @@ def test_text_functions(spark):
 def test_document_shapes(spark):
     # Made-up document bodies covering each stored shape.
     bodies = {'{"data":"x\\u00e9"}': ("xé", "wrapped"), '{"data":"a","host":"h"}': ("a", "extra_members"),
+              '{"data":"x","k":1,"k":2}': ("x", "extra_members"), '{"data":5,"k":1,"k":2}': (None, "not_string"),
               '{"data":null}': (None, "null_data"), "{}": (None, "missing_data"),
               '{"data":{"raw":"x"}}': (None, "not_string"), '{"data":5}': (None, "not_string")}
     df = spark.createDataFrame([(b,) for b in bodies], "source string")

@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide import sinks, streaming
-from logtide.plans import delivery, ticks
+from logtide.plans import consumers, delivery, ticks
 from logtide.sources.landed import landed_lines
+from logtide.sources.topics import RECORD_SCHEMA, resume_positions
 from tests import brute
 
 
@@ -54,6 +55,8 @@ def test_tick_window_stream_equals_batch_after_restart(spark, kind, job):
     out, chk = str(work / "out"), str(work / "chk")
     streaming.start_tick_windows(spark, str(incoming), out, chk, kind, available_now=True,
                                  max_files_per_trigger=1).awaitTermination()
+    # Windows open at this end of input are reported, and still grow with the files that follow.
+    streaming.flush_tick_windows(spark, out, chk, kind)
     for f in all_files[half:]:
         os.link(f, incoming / f.name)
     # Restart from the same checkpoint: only the new files are processed.
@@ -210,19 +213,72 @@ def test_topic_tick_stream_waits_for_the_slowest_partition(spark):
     # Made-up tick records. Partition 0 runs ahead to 130 s while partition 1 stays at 5 s, so no window closes yet.
     batch("0.parquet", [(0, 0, "a,1000"), (0, 1, "a,61000"), (0, 2, "a,130000"), (1, 0, "a,2000"),
                         (1, 1, "b,5000"), (1, 2, "b,5000")])
-    # Partition 1 catches up; a replayed record and a line behind the merged watermark follow.
+    # Partition 1 catches up, and a replayed record follows. The next batch emits the first windows; then comes a late line.
     batch("1.parquet", [(1, 3, "b,70000"), (1, 4, "a,125000"), (1, 2, "b,5000")])
-    batch("2.parquet", [(1, 5, "a,3000"), (0, 3, "z,999000"), (1, 6, "z,999000")])
+    batch("2.parquet", [(0, 3, "z,999000"), (1, 5, "z,999000")])
+    batch("3.parquet", [(1, 6, "a,3000")])
     out, chk = str(work / "out"), str(work / "chk")
     streaming.start_topic_tick_window_sums(spark, "prod-ticks", 2, out, chk, records_folder=str(src), available_now=True,
                                  max_files_per_trigger=1).awaitTermination()
     got = {(r.key, r.window_start_ms): (r.total, r.lines) for r in spark.read.parquet(out).collect()}
-    assert got[("a", 0)] == (3000, 2)        # 1000 + 2000; the line at 3000 came after both partitions passed 60 s
+    assert got[("a", 0)] == (3000, 2)        # 1000 + 2000; the line at 3000 came after the window was emitted
     assert got[("b", 0)] == (10000, 2)       # the replay of (1, 2) is not counted twice
     assert got[("a", 60000)] == (61000, 1)
     assert ("z", 960000) not in got          # still open at end of input
 
 
+def test_topic_tick_stream_counts_lines_of_open_windows(spark):
+    work = _scratch()
+    (work / "src").mkdir()
+    # Made-up tick records: the line at 10 s comes when the watermark is at 32 s, and its window is open. One is a replay.
+    for i, rows in enumerate([[(0, "a,32000")], [(1, "a,10000"), (0, "a,32000")], [(1, "a,10000"), (2, "a,200000")]]):
+        frame = spark.createDataFrame([(None, v.encode(), "ticks", 0, o, dt.datetime(2026, 3, 2), 0) for o, v in rows],
+                                      RECORD_SCHEMA)
+        pq.write_table(frame.toArrow(), work / "src" / f"{i}.parquet")
+        os.utime(work / "src" / f"{i}.parquet", (1_800_000_000 + i * 60,) * 2)
+    streaming.start_topic_tick_window_sums(spark, "ticks", 1, str(work / "out"), str(work / "chk"), available_now=True,
+                                           records_folder=str(work / "src"), max_files_per_trigger=1).awaitTermination()
+    assert [(r.key, r.total, r.lines) for r in spark.read.parquet(str(work / "out")).collect()] == [("a", 42000, 2)]
+
+
+def test_archive_takes_late_lines_once(spark):
+    work = _scratch()
+    src, root = work / "src", work / "archive"
+    src.mkdir()
+
+    def archive(name, rows):
+        # Made-up lines of one hour.
+        frame = spark.createDataFrame([(None, v.encode(), "t", 0, o, dt.datetime(2026, 3, 2, 5, o), 0) for o, v in rows],
+                                      RECORD_SCHEMA)
+        pq.write_table(frame.toArrow(), src / name)
+        streaming.archive_topic(spark, "t", str(root), str(work / "chk"), max_bytes=8, records_folder=str(src))
+        return {f.parent.name: f.read_text() for f in root.glob("day=*/hour=*/part=*/part-*")}
+
+    first = archive("0.parquet", [(1, "one"), (2, "two"), (4, "four")])
+    assert first == {"part=0": "one\ntwo\n", "part=1": "four\n"}
+    late = archive("1.parquet", [(3, "three"), (2, "two")])
+    assert late == first | {"part=2": "three\n"}
+    # A run that stopped after it had listed its records is completed by the next one.
+    for done in root.glob("_places/run=*/_done"):
+        done.unlink()
+    assert archive("2.parquet", [(4, "four")]) == late
+
+
+def test_stream_starts_where_a_group_stopped(spark, small_root):
+    resume = consumers.resume_offsets(spark, small_root)
+    group, topic = next((r.group_id, r.topic) for r in resume.where("source = 'commit' and topic = 'prod-app-json'").collect())
+    starts = resume_positions(resume, group, topic)
+    work = _scratch()
+    _records_folder(small_root, work / "src")
+    streaming.start_relay(spark, topic, str(work / "out"), str(work / "chk"), records_folder=str(work / "src"),
+                          starting_offsets=starts, available_now=True).awaitTermination()
+    want = Counter()
+    for r in delivery.relay_logs_to_text(spark, small_root).collect():
+        if r.offset >= starts[r.partition]:
+            want.update(r.line.split("\n"))
+    assert Counter(r.value for r in spark.read.text(str(work / "out")).collect()) == want
+
+
 def test_cells_stream_rerun_changes_nothing(spark, small_root):
     work = _scratch()
     _records_folder(small_root, work / "src")
@@ -257,8 +313,7 @@ def test_archive_compaction_by_day_keeps_other_days(spark, small_root):
     days = sorted(str(r.day) for r in spark.read.parquet(staging).select("day").distinct().collect())
     streaming.compact_archive(spark, staging, root, days=days[:1])
     streaming.compact_archive(spark, staging, root, days=days[1:])
-    with pytest.raises(FileExistsError):
-        streaming.compact_archive(spark, staging, root, days=days[:1])
+    streaming.compact_archive(spark, staging, root, days=days[:1])  # nothing new, nothing added
     written = sorted({p.parent.parent.parent.name.split("=", 1)[1] for p in Path(root).glob("day=*/hour=*/part=*/part-*")})
     assert written == days
     lines = sum(len(p.read_text(encoding="utf-8").split("\n")) - 1 for p in Path(root).glob("day=*/hour=*/part=*/part-*"))
