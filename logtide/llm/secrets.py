@@ -94,6 +94,11 @@ def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> floa
     return best[-1]
 
 
+def _hard_to_guess(value: str, least_guesses: float, piece: int = 256) -> bool:
+    """Whether a value, or any ``piece`` characters of a very long one, costs that many guesses."""
+    return any(guess_cost(value[i:i + piece]) >= least_guesses for i in range(0, len(value), piece))
+
+
 def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in the text, in code points, by start and then kind.
 
@@ -112,7 +117,7 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
         for m in CONTEXT.finditer(text):
             start, value = m.start(1), m[1].rstrip(".!?:)")
             end = start + len(value)
-            if len(value) >= 6 and not any(a < end and start < b for a, b in taken) and guess_cost(value[:256]) >= least_guesses:
+            if len(value) >= 6 and not any(a < end and start < b for a, b in taken) and _hard_to_guess(value, least_guesses):
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
