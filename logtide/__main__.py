@@ -20,9 +20,9 @@ import argparse
 import inspect
 import sys
 
-from logtide.plans import cells, consumers, delivery, documents, records, ticks, topic_ticks
+from logtide.plans import applications, cells, consumers, delivery, documents, records, ticks, topic_ticks
 
-MODULES = (documents, cells, records, topic_ticks, ticks, consumers, delivery)
+MODULES = (documents, cells, records, topic_ticks, ticks, consumers, delivery, applications)
 
 
 def jobs() -> dict:

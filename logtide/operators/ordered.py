@@ -12,8 +12,8 @@ three steps that keep every task bounded:
    sort within each range, and pin the result (``materialize``) so both later
    passes see identical blocks.
 2. Aggregate each (block, group) to one value and take the exclusive prefix
-   over blocks: a table of at most ``blocks + groups`` rows, checked before it
-   is broadcast.
+   over blocks.  Blocks are contiguous, so only the group that a block begins
+   with can have earlier rows elsewhere: at most one seed per block is broadcast.
 3. Scan each block in order with a vectorized numpy function over Arrow
    batches (``mapInArrow``), seeded by that prefix.  Batches stream through,
    no block is held whole in Python, and columns the scan does not read pass
@@ -37,9 +37,6 @@ from logtide.session import materialize
 BLOCK = "_scan_block"
 INT64_MIN = np.iinfo(np.int64).min
 
-# Seed tables up to this many rows are broadcast; larger ones are joined by shuffle.
-MAX_BROADCAST_SEEDS = 2_000_000
-
 # Target input bytes per block when the block count is sized from the plan's estimate.
 BLOCK_BYTES = 128 * 1024 * 1024
 MAX_BLOCKS = 500_000
@@ -51,7 +48,7 @@ def block_count(df: DataFrame, target_bytes: int = BLOCK_BYTES) -> int:
     The estimate comes from file sizes and is an upper bound after filters
     and aggregates, so blocks err on the small side.  At least the cluster's
     default parallelism, so every core gets a block, and never more than
-    ``MAX_BLOCKS``, which keeps the seed table well under the broadcast limit.
+    ``MAX_BLOCKS``, which bounds the broadcast seeds: one per block.
     """
     floor = max(1, int(df.sparkSession.sparkContext.defaultParallelism))
     try:
@@ -198,14 +195,9 @@ def ordered_prefix(
     seeds = per_block.select(BLOCK, *group_by, *[agg(f"_v{i}").over(earlier).alias(_seed(i))
                                                  for i in range(len(values))])
 
-    # The seed table has at most one row per block plus one per group boundary;
-    # it is pinned and counted, and broadcast only when that count is small.
-    seeds = materialize(seeds)
-    if seeds.count() <= MAX_BROADCAST_SEEDS:
-        joined = ranged.join(F.broadcast(seeds), [BLOCK, *group_by], "left")
-    else:
-        joined = ranged.join(seeds, [BLOCK, *group_by], "left")
-    joined = joined.sortWithinPartitions(*keys)
+    # Groups that start in a block have no earlier value, so at most one seed per block remains.
+    seeds = materialize(seeds.where(F.coalesce(*[_seed(i) for i in range(len(values))]).isNotNull()))
+    joined = ranged.join(F.broadcast(seeds), [BLOCK, *group_by], "left").sortWithinPartitions(*keys)
 
     drop = [name for i in range(len(values)) for name in (_seed(i), _filled(i), _present(i))]
     fields = [f for f in joined.schema.fields if f.name not in drop]

@@ -11,11 +11,12 @@ POSITION = ["topic", "partition", "offset"]
 def distinct_records(records: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    Replayed runs repeat positions with identical rows, so any copy may stay.
-    Planned as a hash aggregate with a map-side partial step, so replays are
-    dropped before the shuffle.
+    Replayed runs repeat positions with identical rows, so equal rows are one
+    record.  Planned as a hash aggregate with a map-side partial step, so replays
+    are dropped before the shuffle; grouping by position alone would carry keys and
+    values as aggregates, which needs a sort on both sides of it.
     """
-    return records.dropDuplicates(POSITION)
+    return records.distinct()
 
 
 def records_with_replays(records: DataFrame) -> DataFrame:

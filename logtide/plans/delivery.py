@@ -149,15 +149,39 @@ def ingest_logs_to_index(spark: SparkSession, root: str, topic: str = DEFAULT_TO
                          index_name: str | None = None, doc_type: str | None = None) -> DataFrame:
     """The documents a topic ingests into its index, one per distinct record.
 
-    Index and type default to the topic's catalogue entry (a fixed-size
-    table, broadcast).
+    Index and type default to the topic's catalogue entry.
     """
     records = read_table(spark, root, "topic_records").where(F.col("topic") == topic)
-    lines = topic_lines(distinct_records(records))
+    return _documents(spark, root, records, topic, index_name, doc_type)
+
+
+def offsets_from_time(records: DataFrame, start: str) -> DataFrame:
+    """Per topic and partition, the smallest offset whose record time is at or after ``start`` (``start_offset``)."""
+    return (records.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+            .groupBy("topic", "partition").agg(F.min("offset").alias("start_offset")))
+
+
+def reingest_from_time(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, start: str = "2026-03-05T13:20:00Z",
+                       index_name: str | None = None, doc_type: str | None = None) -> DataFrame:
+    """The documents that a replay of a topic from ``start`` on stores again, with the ids they have already.
+
+    Each partition restarts at its first record from that time; later offsets are
+    replayed whatever their own time.  Storing them with ``sinks.index`` replaces the
+    documents of an incident without duplicates.
+    """
+    records = read_table(spark, root, "topic_records").where(F.col("topic") == topic)
+    replayed = (records.join(offsets_from_time(records, start), ["topic", "partition"])
+                .where(F.col("offset") >= F.col("start_offset")).select(*records.columns))
+    return _documents(spark, root, replayed, topic, index_name, doc_type)
+
+
+def _documents(spark: SparkSession, root: str, records: DataFrame, topic: str, index_name: str | None,
+               doc_type: str | None) -> DataFrame:
+    lines = topic_lines(distinct_records(records.select(*POSITION, "timestamp", "value")))
     if index_name is None or doc_type is None:
         catalogue = (read_table(spark, root, "topics").where(F.col("topic") == topic)
                      .select("topic", F.col("index_name").alias("_index"), F.col("doc_type").alias("_type")))
-        lines = lines.join(F.broadcast(catalogue), "topic", "left")
+        lines = lines.join(catalogue, "topic", "left")
     idx = F.lit(index_name) if index_name is not None else F.col("_index")
     typ = F.lit(doc_type) if doc_type is not None else F.col("_type")
     return index_documents(lines, idx, typ)

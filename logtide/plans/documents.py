@@ -6,6 +6,8 @@ other shapes, which ``unwrap_documents`` classifies.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from logtide.sources.tables import read_table
 
 DEFAULT_INDEX = "app-json-2026.03.04"
 DEFAULT_TYPE = "log"
+#: How soon repeats of a word saturate, and how much long documents are discounted.
+BM25_K1, BM25_B = 1.2, 0.75
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +85,33 @@ def document_counts_per_index(spark: SparkSession, root: str) -> DataFrame:
                  F.min("indexed_at").alias("first_at"), F.max("indexed_at").alias("last_at")))
 
 
-# Expected results as DuckDB SQL (, over a view named index_docs) stating the results above.
+def search_documents(spark: SparkSession, root: str, query: str = "payment timeout") -> DataFrame:
+    """Full-text search over the stored log lines: documents holding a word of ``query``, with their BM25 score.
+
+    Words are runs of letters and digits, compared in lower case.  Document counts and
+    the mean length come from one aggregate over the whole index; scoring is then a
+    plain filter over it, with no shuffle and no cap on the number of documents.
+    """
+    def words_of(text: F.Column) -> F.Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), F.lower)
+
+    terms = spark.range(1).select(F.array_sort(F.array_distinct(words_of(F.lit(query))))).first()[0]
+    docs = _docs(spark, root).select("doc_id", "index_name", "doc_type", document_data("source").alias("data")).where(
+        F.col("data").isNotNull())
+    counted = docs.withColumn("_words", words_of(F.col("data"))).select(
+        *docs.columns, F.size("_words").alias("_length"),
+        F.transform(F.lit(terms).cast("array<string>"), lambda t: F.size(F.filter("_words", lambda w: w == t))).alias("_tf"))
+    stats = counted.agg(F.count(F.lit(1)), F.avg("_length"), *(F.count_if(F.col("_tf")[i] > 0) for i in range(len(terms)))).first()
+    total, mean, holding = stats[0], stats[1] or 1.0, stats[2:]
+    score = F.lit(0.0)
+    for i, df in enumerate(holding):
+        tf = F.col("_tf")[i]
+        rarity = math.log(1 + (total - df + 0.5) / (df + 0.5))
+        score += rarity * (BM25_K1 + 1) * tf / (tf + BM25_K1 * (1 - BM25_B + BM25_B * F.col("_length") / mean))
+    return counted.where(F.exists("_tf", lambda n: n > 0)).select(*docs.columns, score.alias("score"))
+
+
+# Expected results as DuckDB SQL (over a view named index_docs) stating the results above.
 
 # data: the member "data" when it is a JSON string, else null.
 _DATA_SQL = "CASE WHEN json_type(source, '$.data') = 'VARCHAR' THEN json_extract_string(source, '$.data') END"
@@ -111,6 +141,22 @@ SELECT index_name, doc_type, data, count(*) AS copies, arg_min(doc_id, (indexed_
        min(indexed_at) AS first_at, max(indexed_at) AS last_at
 FROM d WHERE data IS NOT NULL GROUP BY index_name, doc_type, data HAVING count(*) >= 2"""
 
+SEARCH_DOCUMENTS_SQL = rf"""
+WITH d AS (
+    SELECT doc_id, index_name, doc_type, data,
+           list_transform(regexp_extract_all(data, '[\p{{L}}\p{{N}}]+'), lambda w: lower(w)) AS words
+    FROM (SELECT *, {_DATA_SQL} AS data FROM index_docs) WHERE data IS NOT NULL
+),
+tf AS (
+    SELECT d.*, q.word, len(list_filter(words, lambda w: w = q.word)) AS n
+    FROM d CROSS JOIN (VALUES ('payment'), ('timeout')) q(word)
+),
+df AS (SELECT word, count(*) FILTER (WHERE n > 0) AS df FROM tf GROUP BY word),
+index_size AS (SELECT count(*) AS n_docs, avg(len(words)) AS mean FROM d)
+SELECT doc_id, index_name, doc_type, data,
+       sum(ln(1 + (n_docs - df + 0.5) / (df + 0.5)) * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * len(words) / mean))) AS score
+FROM tf JOIN df USING (word) CROSS JOIN index_size WHERE n > 0 GROUP BY ALL"""
+
 DOCUMENT_COUNTS_PER_INDEX_SQL = """
 SELECT index_name, doc_type, count(*) AS docs, CAST(sum(strlen(source)) AS BIGINT) AS source_bytes,
        min(indexed_at) AS first_at, max(indexed_at) AS last_at

@@ -41,8 +41,7 @@ def validate_topic_records(spark: SparkSession, root: str) -> DataFrame:
     shuffle, and copies are compared through 128 bits of row digest (a 64-bit
     and a 32-bit hash of the whole row and a CRC of the value), so a position
     moves about 40 bytes instead of its value; the checks of the copy with
-    the smallest digest are reported.  The
-    topic catalogue is a fixed-size table, so it is broadcast.
+    the smallest digest are reported.
     """
     row = [F.col(c) for c in ("key", "value", "timestamp", "timestampType")]
     checks = (_records(spark, root)
@@ -56,7 +55,7 @@ def validate_topic_records(spark: SparkSession, root: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("copies"),
                       F.min(F.struct("digest", "null_value", "empty_value", "invalid_utf8")).alias("lo"),
                       F.max("digest").alias("hi")))
-    catalogue = F.broadcast(read_table(spark, root, "topics").select("topic", "partitions"))
+    catalogue = read_table(spark, root, "topics").select("topic", "partitions")
     reason = (F.when(F.col("partitions").isNull(), F.lit("unknown_topic"))
               .when((F.col("partition") < 0) | (F.col("partition") >= F.col("partitions")), F.lit("bad_partition"))
               .when(F.col("lo.null_value"), F.lit("null_value"))

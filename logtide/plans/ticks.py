@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logtide.functions.ticks import parse_tick_line, tick_key_int
 from logtide.functions.time import MICROS_PER_HOUR, epoch_ms, local_day, utc_floor, window_start
 from logtide.operators.lateness import is_late, window_end, with_watermark_before
+from logtide.operators.ordered import ordered_prefix
 from logtide.operators.windows import (
     tag_sizes,
     window_concat,
@@ -34,7 +35,7 @@ def parse_lines(df: DataFrame) -> DataFrame:
 
 def distinct_tick_lines(lines: DataFrame) -> DataFrame:
     """One parsed row per (path, line_no): key, raw, ms and reason (null when valid)."""
-    return parse_lines(lines.select(*ARRIVAL, "line").dropDuplicates(LINE_ID))
+    return parse_lines(lines.select(*ARRIVAL, "line").distinct())
 
 
 def valid_tick_lines(lines: DataFrame, on_error: str = "skip") -> DataFrame:
@@ -53,19 +54,23 @@ def valid_tick_lines(lines: DataFrame, on_error: str = "skip") -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
-def tick_line_audit(lines: DataFrame, delay_ms: int = 0, blocks: int | None = None) -> DataFrame:
-    """Every distinct line with its parse and the watermark it met on arrival.
+def tick_line_audit(lines: DataFrame, columns: list[str], delay_ms: int = 0, blocks: int | None = None) -> DataFrame:
+    """Every distinct line with the watermark it met on arrival.
 
-    Columns: modified, path, line_no, line, copies, key, raw, ms, reason,
-    watermark_ms.  Malformed lines keep their row but do not move the
-    watermark.  Copies are removed first by a hash aggregate that combines
-    them map-side, so even a line delivered a huge number of times costs one
-    row per task before the range partitioning of the scan.
+    Columns: modified, path, line_no, ms (null when malformed), watermark_ms and
+    those of ``line, copies, key, raw, reason`` that ``columns`` names; the scan
+    stores its rows, so name no more than the job needs.  Malformed lines keep
+    their row but do not move the watermark.  Copies are removed first by a hash
+    aggregate that combines them map-side, so even a line delivered a huge number
+    of times costs one row per task before the range partitioning of the scan.
     """
-    once = (lines.groupBy(*LINE_ID)
-            .agg(F.any_value("modified").alias("modified"), F.any_value("line").alias("line"),
-                 F.count(F.lit(1)).alias("copies")))
-    return with_watermark_before(parse_lines(once.select(*ARRIVAL, "line", "copies")), ARRIVAL, "ms",
+    once = parse_lines(lines.groupBy(*ARRIVAL, "line").agg(F.count(F.lit(1)).alias("copies")))
+    return with_watermark_before(once.select(*ARRIVAL, "ms", *columns), ARRIVAL, "ms", delay_ms=delay_ms, blocks=blocks)
+
+
+def valid_line_audit(lines: DataFrame, columns: list[str], delay_ms: int = 0, blocks: int | None = None) -> DataFrame:
+    """``tick_line_audit`` of the valid lines alone; malformed ones never enter the scan."""
+    return with_watermark_before(valid_tick_lines(lines).select(*ARRIVAL, "ms", *columns), ARRIVAL, "ms",
                                  delay_ms=delay_ms, blocks=blocks)
 
 
@@ -83,8 +88,8 @@ def quarantine_bad_tick_lines(spark: SparkSession, root: str) -> DataFrame:
 def lateness_audit(spark: SparkSession, root: str, size_s: int = 10, delay_ms: int = 0) -> DataFrame:
     """Each valid line beside the watermark it met and whether a watermark drops it."""
     size_ms = int(size_s) * 1000
-    audit = tick_line_audit(read_table(spark, root, "tick_lines"), delay_ms)
-    return (audit.where(F.col("reason").isNull())
+    audit = valid_line_audit(read_table(spark, root, "tick_lines"), ["key"], delay_ms)
+    return (audit
             .select("path", "line_no", "key", F.col("ms").alias("event_ms"),
                     window_end("ms", size_ms).alias("window_end_ms"), "watermark_ms",
                     is_late("ms", size_ms).alias("is_late")))
@@ -93,9 +98,9 @@ def lateness_audit(spark: SparkSession, root: str, size_s: int = 10, delay_ms: i
 def late_lines_per_window(spark: SparkSession, root: str, size_s: int = 10, delay_ms: int = 0) -> DataFrame:
     """Per key and window, lines kept and lines dropped as late (a late-data side output)."""
     size_ms = int(size_s) * 1000
-    audit = tick_line_audit(read_table(spark, root, "tick_lines"), delay_ms)
+    audit = valid_line_audit(read_table(spark, root, "tick_lines"), ["key"], delay_ms)
     late = is_late("ms", size_ms)
-    return (audit.where(F.col("reason").isNull())
+    return (audit
             .groupBy("key", window_start("ms", size_ms).alias("window_start_ms"))
             .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"),
                  F.coalesce(F.sum(F.when(late, F.col("ms"))), F.lit(0)).cast("long").alias("late_total"))
@@ -105,19 +110,19 @@ def late_lines_per_window(spark: SparkSession, root: str, size_s: int = 10, dela
 
 def collector_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per collector folder and UTC day: files, lines, malformed, late and repeated rows."""
-    audit = tick_line_audit(read_table(spark, root, "tick_lines"))
-    late = F.col("reason").isNull() & is_late("ms", 10_000)
+    audit = tick_line_audit(read_table(spark, root, "tick_lines"), ["copies"])
+    late = F.col("ms").isNotNull() & is_late("ms", 10_000)
     return (audit
             .groupBy(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("collector"),
                      local_day("modified").alias("day"))
             .agg(F.count_distinct("path").alias("files"), F.count(F.lit(1)).alias("lines"),
-                 F.count_if(F.col("reason").isNotNull()).alias("malformed"),
+                 F.count_if(F.col("ms").isNull()).alias("malformed"),
                  F.count_if(late).alias("late"),
                  F.sum(F.col("copies") - 1).cast("long").alias("repeated_rows")))
 
 
 def _on_time(audit: DataFrame, sizes_s: list[int]) -> DataFrame:
-    tagged = tag_sizes(audit.where(F.col("reason").isNull()), sizes_s)
+    tagged = tag_sizes(audit, sizes_s)
     return tagged.where(~is_late("ms", F.col("size_s").cast("long") * 1000))
 
 
@@ -127,13 +132,13 @@ def tick_window_sums(spark: SparkSession, root: str) -> DataFrame:
     This is the final state of the streaming job (``streaming.tick_windows``):
     a line is dropped when its window had closed under a zero-delay watermark.
     """
-    audit = tick_line_audit(read_table(spark, root, "tick_lines"))
+    audit = valid_line_audit(read_table(spark, root, "tick_lines"), ["key"])
     return window_sums(_on_time(audit, [60, 20]), None)
 
 
 def tick_window_concat(spark: SparkSession, root: str) -> DataFrame:
     """Per-key 10 s windows folding on-time raw values in arrival order: 'Start: - v1 - v2'."""
-    audit = tick_line_audit(read_table(spark, root, "tick_lines"))
+    audit = valid_line_audit(read_table(spark, root, "tick_lines"), ["key", "raw"])
     return window_concat(_on_time(audit, [10]), 10, ARRIVAL)
 
 
@@ -143,11 +148,37 @@ def tick_window_totals_with_side_output(spark: SparkSession, root: str) -> DataF
     The watermark advances on every valid line; lines whose key is not a
     32-bit integer are then set aside and not aggregated.
     """
-    audit = tick_line_audit(read_table(spark, root, "tick_lines"))
+    audit = valid_line_audit(read_table(spark, root, "tick_lines"), ["key"])
     rows = _on_time(audit, [30]).withColumn("key_int", tick_key_int("key")).where(F.col("key_int").isNotNull())
     return window_totals_with_side_output(rows, 30)
 
 
+def tick_window_sums_per_trigger(spark: SparkSession, root: str, interval_s: int = 20) -> DataFrame:
+    """The windows of ``tick_window_sums``, each with the trigger at which a stream emits it.
+
+    A trigger takes the files modified within one ``interval_s``.  A window closes at
+    the first arriving line, of any key, whose time is at or past its last millisecond;
+    ``trigger_end_ms`` is the end of the trigger holding that line, or null for windows
+    that only the flush at the end of input emits.
+
+    Arrival goes by modification time, so that trigger is the earliest among all lines
+    with such times.  Lines are first reduced to one row per 20 s of event time; a
+    prefix scan from the latest times down then finds the minimum for each window end.
+    """
+    lines, step = read_table(spark, root, "tick_lines"), int(interval_s) * 1000
+    ms, ends = F.col("ms"), [window_end("ms", size * 1000) for size in (60, 20)]
+    # A line closes every window that ends at or before `reach`; windows' own ends only ask.
+    reach = window_start(ms + 1, 20_000)
+    asked = F.array(F.struct(reach.alias("end"), (window_start(epoch_ms("modified"), step) + step).alias("trigger")),
+                    *(F.struct(e.alias("end"), F.lit(None).cast("long").alias("trigger")) for e in ends))
+    closings = (valid_tick_lines(lines).select(F.inline(asked)).groupBy("end").agg(F.min("trigger").alias("trigger"))
+                .select((-F.col("end")).alias("down"), (-F.col("trigger")).alias("sooner")))
+    later = ordered_prefix(closings, ["down"], "sooner", "from_later")
+    emitted = later.select((-F.col("down")).alias("window_end_ms"), (-F.greatest("sooner", "from_later")).alias("trigger_end_ms"))
+    return (tick_window_sums(spark, root).join(emitted, "window_end_ms", "left")
+            .select("size_s", "key", "window_start_ms", "window_end_ms", "total", "trigger_end_ms"))
+
+
 def backfill_window_sums(spark: SparkSession, root: str) -> DataFrame:
     """Per-key 60 s and 20 s window sums over every valid line, late ones included."""
     return window_sums(valid_tick_lines(read_table(spark, root, "tick_lines")), [60, 20])
@@ -266,6 +297,15 @@ SELECT CAST(size_s AS INTEGER) AS size_s, key, ws AS window_start_ms, ws + size_
        CAST(sum(ms) AS BIGINT) AS total
 FROM tagged WHERE ws + size_s * 1000 - 1 > watermark_ms GROUP BY size_s, key, ws"""
 
+TICK_WINDOW_SUMS_PER_TRIGGER_SQL = f"""WITH sums AS ({TICK_WINDOW_SUMS_SQL}),
+{TICK_LINES_PARSED_SQL},
+ends AS (
+    SELECT e.window_end_ms, min(epoch_us(v.modified) // 20000000 * 20000 + 20000) AS trigger_end_ms
+    FROM (SELECT DISTINCT window_end_ms FROM sums) e JOIN valid v ON v.ms >= e.window_end_ms - 1
+    GROUP BY e.window_end_ms
+)
+SELECT s.*, e.trigger_end_ms FROM sums s LEFT JOIN ends e USING (window_end_ms)"""
+
 BACKFILL_WINDOW_CONCAT_SQL = f"""WITH {TICK_LINES_PARSED_SQL}
 SELECT key, ms - (((ms % 10000) + 10000) % 10000) AS window_start_ms,
        ms - (((ms % 10000) + 10000) % 10000) + 10000 AS window_end_ms,

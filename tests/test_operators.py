@@ -136,13 +136,13 @@ def test_archive_parts_roll_at_max_bytes(spark):
                    3: ("2024-01-02", 0, 1), 4: ("2024-01-02", 0, 2), 9: ("2024-01-01", 23, 0)}
 
 
-@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast-seeds", "shuffled-seeds"])
 @pytest.mark.parametrize("how", ["max", "sum"])
-def test_ordered_prefix_matches_brute_force_with_a_hot_group(spark, how, broadcast, monkeypatch):
+def test_ordered_prefix_matches_brute_force_with_a_hot_group(spark, how, monkeypatch):
     from logtide.operators import ordered
+    from logtide.session import materialize
 
-    if not broadcast:
-        monkeypatch.setattr(ordered, "MAX_BROADCAST_SEEDS", 0)
+    pinned = []
+    monkeypatch.setattr(ordered, "materialize", lambda df: pinned.append(materialize(df)) or pinned[-1])
     rng = random.Random(7)
     rows = []
     for i in range(3000):
@@ -160,6 +160,7 @@ def test_ordered_prefix_matches_brute_force_with_a_hot_group(spark, how, broadca
         if v is not None:
             state[g] = v if prev is None else (max(prev, v) if how == "max" else prev + v)
     assert got == want
+    assert 1 <= pinned[1].count() <= 7, "at most one seed per block is broadcast"
     ungrouped = {r.o: r.p for r in ordered_prefix(df, ["o"], "v", "p", how=how, blocks=5).collect()}
     running, want_all = None, {}
     for g, o, v in sorted(rows, key=lambda r: r[1]):

@@ -12,6 +12,7 @@ CASES = [
     (ticks.collector_quality_report, ticks.COLLECTOR_QUALITY_REPORT_SQL),
     (ticks.backfill_window_sums, ticks.BACKFILL_WINDOW_SUMS_SQL),
     (ticks.tick_window_sums, ticks.TICK_WINDOW_SUMS_SQL),
+    (ticks.tick_window_sums_per_trigger, ticks.TICK_WINDOW_SUMS_PER_TRIGGER_SQL),
     (ticks.backfill_window_concat, ticks.BACKFILL_WINDOW_CONCAT_SQL),
     (ticks.tick_window_concat, ticks.TICK_WINDOW_CONCAT_SQL),
     (ticks.backfill_window_totals, ticks.BACKFILL_WINDOW_TOTALS_SQL),
