@@ -1,10 +1,10 @@
 """Probability of texts under a context-tree weighting model of their bytes, beside a word-count baseline.
 
-The model predicts each byte from the four before it.  A byte is decomposed into eight
-binary decisions, and for each decision a tree of contexts, one to four bytes deep, mixes
+The model predicts each byte from the five before it.  A byte is decomposed into eight
+binary decisions, and for each decision a tree of contexts, one to five bytes deep, mixes
 the Krichevsky-Trofimov estimates of all depths with the weights that the training texts
-give them.  Such a prediction depends on the last four bytes and the next one alone, so
-the corpus is reduced to counts of five-byte strings: one small table, from which one pass
+give them.  Such a prediction depends on the last five bytes and the next one alone, so
+the corpus is reduced to counts of six-byte strings: one small table, from which one pass
 over the texts reads the score of each.
 
 The baseline needs the count of every word.  Frequent words are looked up in a table of
@@ -25,8 +25,9 @@ from logtide.llm.packed import LOWER, WHITE, fold, pieces, runs, small_batches,
 from logtide.session import materialize
 from logtide.sources.tables import read_table
 
-DEPTH = 4
-#: Five-byte strings in one lookup table; a corpus with more is scored in several passes.
+#: Bytes of context.  Each more lowers the code length and about triples the strings.
+DEPTH = 5
+#: Six-byte strings in one lookup table; a corpus with more is scored in several passes.
 TABLE_STRINGS = 8_000_000
 #: Words in the lookup table for the baseline.
 TABLE_WORDS = 200_000
@@ -66,7 +67,7 @@ class _Lookup:
 
 
 def _strings(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the four before it as one number, and its row.  A text begins after and ends with zero bytes."""
+    """Each byte with the ``DEPTH`` before it as one number, and its row.  A text begins after and ends with zero bytes."""
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
     padded = np.zeros(len(data) + (DEPTH + 1) * (len(at) - 1), dtype=np.uint64)
     padded[np.arange(len(data)) + (DEPTH + 1) * row + DEPTH] = data
