@@ -52,3 +52,8 @@ def test_scans_read_only_needed_columns(spark, small):
     plan = _plan(jobs()["ingest_rate_per_minute"](spark, small))
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert "key" not in schema.replace("timestamp", "")
+
+
+@pytest.mark.parametrize("name", ["parse_topic_ticks", "ingest_logs_to_index", "logs_to_cells", "log_word_count"])
+def test_replays_are_removed_without_sorting(spark, small, name):
+    assert "SortAggregate" not in _plan(jobs()[name](spark, small))
