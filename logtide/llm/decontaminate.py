@@ -1,9 +1,10 @@
 """Training texts that hold a benchmark's test items, verbatim, edited or paraphrased.
 
-1. Every item's word n-grams are counted over all documents.  The rarer half of each
-   item's n-grams become its seeds: words that turn up everywhere start no comparison,
-   while an item copied into very many documents keeps its own rarest n-grams.
-2. A seed found in a document marks a window around it, as wide as the item allows.
+1. Every word n-gram of an item is a seed.  One found in a document marks a window around
+   it, as wide as the item allows.  No seed is left out for being common: an edited copy
+   may keep only common ones.
+2. Windows that share too few words with the item to reach the threshold are passed over;
+   this changes no result, since a copy scores at most one for each shared word.
 3. Smith-Waterman alignment of the item's words with the window's words scores the copy:
    +1 for an equal word, -0.5 for a changed, added or left-out one, divided by the item's
    length.  An unchanged item scores 1, an item with one word in five replaced about 0.7.
@@ -14,6 +15,7 @@ parts of bounded size, one scan of the documents for each part.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +30,8 @@ SEED_WORDS = 3
 THRESHOLD = 0.5
 #: Benchmark text that one scan of the documents looks for.
 PART_BYTES = 32 << 20
+#: Seeds found, or words looked at, in one go.
+BLOCK = 1 << 20
 _STEP = 0.5
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -55,14 +59,40 @@ class _Items:
         # One bit for each value of a seed's first 24 bits: most n-grams of a text fail this test.
         self.maybe = np.zeros(1 << 24, dtype=bool)
         self.maybe[(self.seed >> np.uint64(40)).astype(np.int64)] = True
-
-    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (n-gram number, seed number) with equal hashes."""
+        # For each item a small table of its words' last bits, eight to sixteen places a word.
+        length = np.diff(self.at)
+        size = 8 << np.ceil(np.log2(np.maximum(1, length))).astype(np.int64)
+        self.mask, self.table_at = (size - 1).astype(np.uint64), np.cumsum(size) - size
+        self.table = np.zeros(int(size.sum()), dtype=bool)
+        item = np.repeat(np.arange(len(length)), length)
+        self.table[self.table_at[item] + (self.words & self.mask[item]).astype(np.int64)] = True
+
+    def find(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All (n-gram number, seed number) with equal hashes, about ``BLOCK`` at a time."""
         near = np.flatnonzero(self.maybe[(grams >> np.uint64(40)).astype(np.int64)])
         low = np.searchsorted(self.seed, grams[near], side="left")
         count = np.searchsorted(self.seed, grams[near], side="right") - low
-        gram = np.repeat(near, count)
-        return gram, np.arange(len(gram)) + np.repeat(low - (np.cumsum(count) - count), count)
+        near, low, count = near[count > 0], low[count > 0], count[count > 0]
+        for some in _blocks(count):
+            n = count[some]
+            yield np.repeat(near[some], n), np.arange(n.sum()) + np.repeat(low[some] - (np.cumsum(n) - n), n)
+
+    def shared(self, item: np.ndarray, begin: np.ndarray, end: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """At least as many as the words from ``begin`` to ``end`` that the item has too."""
+        out = np.zeros(len(item), dtype=np.int64)
+        for some in _blocks(end - begin):
+            n = (end - begin)[some]
+            first = np.cumsum(n) - n
+            of = np.repeat(item[some], n)
+            word = words[np.arange(n.sum()) + np.repeat(begin[some] - first, n)]
+            out[some] = np.add.reduceat(self.table[self.table_at[of] + (word & self.mask[of]).astype(np.int64)], first, dtype=np.int64)
+        return out
+
+
+def _blocks(size: np.ndarray) -> Iterator[slice]:
+    """Consecutive entries whose sizes add up to about ``BLOCK``, or one larger entry."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(size) - size) // BLOCK)) + 1
+    return (slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(size)], strict=True) if a < b)
 
 
 def _item_words(items: list[tuple], n: int) -> _Items:
@@ -75,31 +105,13 @@ def _item_words(items: list[tuple], n: int) -> _Items:
     return _Items([i for i, _ in items], words, at, grams[order], item, first[order] - at[item])
 
 
-def _rare(documents: DataFrame, items: _Items, n: int) -> _Items:
-    """Keep the rarer half of each item's n-grams, by the number of documents that have them (ties stay)."""
-    grams = np.unique(items.seed)
-
-    def count(batches):
-        total = np.zeros(len(grams), dtype=np.int64)
-        for batch in batches:
-            for data, at in pieces(batch.column(0)):
-                words, row, _, _ = _words(data, at)
-                found, first = n_gram_hashes(words, row, n)
-                gram, seed = items.find(found)
-                pair = np.unique(row[first[gram]] * len(grams) + np.searchsorted(grams, items.seed[seed]))
-                total += np.bincount(pair % max(1, len(grams)), minlength=len(grams))
-        hit = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(hit, pa.int64()), pa.array(total[hit], pa.int64())], ["gram", "n"])
-
-    often = np.zeros(len(grams), dtype=np.int64)
-    for gram, total in documents.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").sum("n").collect():
-        often[gram] = total
-    often = often[np.searchsorted(grams, items.seed)]
-    keep = np.zeros(len(items.seed), dtype=bool)
-    for i in np.split(np.argsort(items.seed_item, kind="stable"), np.flatnonzero(np.diff(np.sort(items.seed_item))) + 1):
-        if len(i):
-            keep[i] = often[i] <= np.sort(often[i])[(len(i) - 1) // 2]
-    return _Items(items.ids, items.words, items.at, items.seed[keep], items.seed_item[keep], items.seed_word[keep])
+def _common(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """How many of the item's words can be paired with an equal word of each row of ``windows``."""
+    known, often = np.unique(item, return_counts=True)
+    place = np.minimum(np.searchsorted(known, windows), len(known) - 1)
+    row, at = np.nonzero(known[place] == windows)
+    count = np.bincount(row * len(known) + place[row, at], minlength=len(windows) * len(known))
+    return np.minimum(count.reshape(len(windows), -1), often).sum(axis=1)
 
 
 def _align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,30 +144,36 @@ def _matches(items: _Items, n: int, threshold: float, data: np.ndarray, at: np.n
     """(row, item number, score, start byte, end byte) of the items found in a piece of texts."""
     words, row, start, end = _words(data, at)
     grams, first = n_gram_hashes(words, row, n)
-    gram, seed = items.find(grams)
-    if not len(gram):
-        return []
-    item = items.seed_item[seed]
-    length = items.at[item + 1] - items.at[item]
-    begin = first[gram] - items.seed_word[seed]
-    pad = np.maximum(2, length // 4)
-    # Seeds on nearly the same diagonal belong to one copy; each gets the window around its first one.
-    near = np.unique(np.stack([item, row[first[gram]], begin // pad], axis=1), axis=0, return_index=True)[1]
     first_word = np.searchsorted(row, np.arange(len(at)))
     out = []
-    for i in np.unique(item[near]):
-        some = near[item[near] == i]
-        wide = int(length[some[0]] + 4 * pad[some[0]])
-        for some in np.array_split(some, -(-len(some) // 512)):
-            where = (begin[some] - 2 * pad[some])[:, None] + np.arange(wide)
-            of = row[first[gram[some]]]
-            inside = (where >= first_word[of][:, None]) & (where < first_word[of + 1][:, None])
-            windows = np.where(inside, words[np.clip(where, 0, len(words) - 1)], np.uint64(0))
-            best, a, b = _align(items.words[items.at[i]:items.at[i + 1]], windows)
-            best = best / (items.at[i + 1] - items.at[i])
-            for k in np.flatnonzero(best >= threshold):
-                out.append((int(of[k]), int(i), float(best[k]), int(start[where[k, a[k]]] - at[of[k]]),
-                            int(end[where[k, b[k]]] - at[of[k]])))
+    for gram, seed in items.find(grams):
+        item, of = items.seed_item[seed], row[first[gram]]
+        length = items.at[item + 1] - items.at[item]
+        begin = first[gram] - items.seed_word[seed]
+        pad = np.maximum(2, length // 4)
+        # Seeds on nearly the same diagonal belong to one copy; each gets the window around its first one.
+        near = np.unique(np.stack([item, of, begin // pad], axis=1), axis=0, return_index=True)[1]
+        item, of, length, begin, pad = item[near], of[near], length[near], begin[near] - 2 * pad[near], pad[near]
+        shared = items.shared(item, np.maximum(begin, first_word[of]), np.minimum(begin + length + 4 * pad, first_word[of + 1]), words)
+        near = np.flatnonzero(shared / length >= threshold)
+        for some in np.split(near, np.flatnonzero(np.diff(item[near])) + 1) if len(near) else []:
+            i = item[some[0]]
+            wide = int(length[some[0]] + 4 * pad[some[0]])
+            for some in np.array_split(some, -(-len(some) // 512)):
+                where = begin[some][:, None] + np.arange(wide)
+                inside = (where >= first_word[of[some]][:, None]) & (where < first_word[of[some] + 1][:, None])
+                windows = np.where(inside, words[np.clip(where, 0, len(words) - 1)], np.uint64(0))
+                item_words = items.words[items.at[i]:items.at[i + 1]]
+                enough = _common(item_words, windows) / len(item_words) >= threshold
+                if not enough.any():
+                    continue
+                some, where = some[enough], where[enough]
+                best, a, b = _align(item_words, windows[enough])
+                best = best / len(item_words)
+                for k in np.flatnonzero(best >= threshold):
+                    text = of[some[k]]
+                    out.append((int(text), int(i), float(best[k]), int(start[where[k, a[k]]] - at[text]),
+                                int(end[where[k, b[k]]] - at[text])))
     return out
 
 
@@ -173,7 +191,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, *, seed_words: int
     for part in range(parts):
         chosen = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
         rows = chosen.select(F.col("item_id").cast("string"), "text").where("text is not null").distinct().collect()
-        items = _rare(documents, _item_words([tuple(r) for r in sorted(rows, key=str)], seed_words), seed_words)
+        items = _item_words([tuple(r) for r in sorted(rows, key=str)], seed_words)
         found.append(_column(items, seed_words, threshold)(F.col("text")))
     return F.concat(*found)
 
