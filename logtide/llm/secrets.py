@@ -103,7 +103,7 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
     """``(kind, start, end)`` of every secret in the text, in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are the formats; ``guess`` marks a credential
-    value outside them whose guess cost is at least ``least_guesses``.
+    value that none of them covers whole and whose guess cost is at least ``least_guesses``.
     """
     text, found = text or "", []
     if ":" in text or "=" in text:
@@ -117,7 +117,7 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
         for m in CONTEXT.finditer(text):
             start, value = m.start(1), m[1].rstrip(".!?:)")
             end = start + len(value)
-            if len(value) >= 6 and not any(a < end and start < b for a, b in taken) and _hard_to_guess(value, least_guesses):
+            if len(value) >= 6 and not any(a <= start and end <= b for a, b in taken) and _hard_to_guess(value, least_guesses):
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
