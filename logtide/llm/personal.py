@@ -13,6 +13,7 @@ shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,11 @@ FORMATS = {
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
     "day": r"(?<![\d.-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!-?\d)",
 }
+#: A run of digits that may hold card numbers beside others; it ends where another format begins.
+FORMATS["card"] = rf"(?<!\d)\d(?:(?![ -](?:{'|'.join(FORMATS.values())}))[ -]?\d){{12,}}+"
+#: Lengths of card numbers, the most common first, each with the letter that marks it in a run.
+CARD_DIGITS = {16: "a", 15: "b", 19: "c", 18: "d", 17: "e", 14: "f", 13: "g"}
 ROUNDS = 10
 #: Dates are permuted within the 400 years from here: 146,097 days, which is 189 times 773.
 FIRST_DAY = "1800-01-01"
@@ -99,12 +103,42 @@ def _ten(digits: Column) -> Column:
 def _card(m: Column, key: str) -> Column:
     def number(digits: Column) -> Column:
         body = F.slice(digits, 1, F.size(digits) - 1)
-        new = _with(permuted(body, _ten(body), key, "card"), lambda x: F.concat(x, F.array(check_digit(x))))
-        return F.when(F.element_at(digits, -1) == check_digit(body), _refilled(m, new)).otherwise(m)
+        return _refilled(m, _with(permuted(body, _ten(body), key, "card"), lambda x: F.concat(x, F.array(check_digit(x)))))
 
     return _with(_digits(m), number)
 
 
+def _valid(digits: Column) -> Column:
+    return F.element_at(digits, -1) == check_digit(F.slice(digits, 1, F.size(digits) - 1))
+
+
+def _cards(run: Column, key: str) -> Column:
+    """A run of digits with its card numbers replaced, as ``new``, and how many there are, as ``n``.
+
+    A card number begins and ends with a group of digits and has a valid check digit.
+    Each group that begins one is marked with a letter for its length.  One pattern then
+    takes the marked numbers from left to right, but none in which one of a more common
+    length begins: digits beside a card number pass the check with it one time in ten.
+    """
+    def marks(n: int, letter: str) -> Column:
+        starts = F.regexp_extract_all(run, F.lit(rf"(?=(\d(?:[ -]?\d){{{n - 1}}}(?!\d))?)\d+"), F.lit(1))
+        return F.transform(starts, lambda c: F.when((c != "") & _with(_digits(c), _valid), letter).otherwise(""))
+
+    groups = F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0))
+    marked = F.array_join(reduce(lambda a, b: F.zip_with(a, b, lambda x, y: F.concat(x, y)),
+                                 [*(marks(n, letter) for n, letter in CARD_DIGITS.items()), groups]), "")
+    card = "|".join(rf"{letter}[{letter}-g]*\d(?:[ -]?[{letter}-g]*\d){{{n - 1}}}" for n, letter in CARD_DIGITS.items())
+
+    def replaced(text: Column) -> Column:
+        new = F.transform(F.regexp_extract_all(text, F.lit(card), F.lit(0)), lambda c: _card(F.regexp_replace(c, "[a-g]", ""), key))
+        between = F.transform(F.split(text, card, -1), lambda t: F.regexp_replace(t, "[a-g]", ""))
+        return _with(new, lambda x: F.struct(
+            F.array_join(F.zip_with(between, x, lambda t, c: F.concat(t, F.coalesce(c, F.lit("")))), "").alias("new"),
+            F.size(x).alias("n")))
+
+    return _with(marked, replaced)
+
+
 def _phone(m: Column, key: str) -> Column:
     country = F.regexp_extract(m, r"^\+(?:\d{1,3}(?=[ .(-])|\d)", 0)
     rest = F.substring(m, F.length(country) + 1, F.length(m))
@@ -145,7 +179,7 @@ def _mail(m: Column, key: str) -> Column:
     return F.concat(_with(codes, letters), F.lit("@"), F.substring_index(m, "@", -1))
 
 
-_MAPS = {"mail": _mail, "address": _address, "phone": _phone, "day": _day, "social": _social, "card": _card}
+_MAPS = {"mail": _mail, "address": _address, "phone": _phone, "day": _day, "social": _social}
 
 
 def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -160,16 +194,17 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
 
     def mapped(m: Column) -> Column:
         new = F.when(m.contains("@"), _mail(m, key))
-        for kind in list(FORMATS)[1:]:
+        for kind in list(_MAPS)[1:]:
             new = new.when(m.rlike(f"^(?:{FORMATS[kind]})$"), _MAPS[kind](m, key))
-        return F.struct(m.alias("old"), F.coalesce(new.otherwise(m), m).alias("new"))
+        one = _with(F.coalesce(new.otherwise(m), m), lambda x: F.struct(x.alias("new"), (x != m).cast("int").alias("n")))
+        return F.when(m.rlike(r"^\d[\d -]{12,}$") & m.rlike(f"^(?:{FORMATS['card']})$"), _cards(m, key)).otherwise(one)
 
     # Only texts with a digit or an at sign can hold a value.
     matches = F.when(F.col(text).rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(any_format), F.lit(0)))
     rows = documents.withColumn(found, F.transform(matches, mapped))
     between = F.split(text, any_format, -1)
     joined = F.array_join(F.zip_with(between, found, lambda a, m: F.concat(a, F.coalesce(m["new"], F.lit("")))), "")
-    return (rows.withColumn(count, F.coalesce(F.size(F.filter(found, lambda m: m["old"] != m["new"])), F.lit(0)).cast("long"))
+    return (rows.withColumn(count, F.coalesce(F.aggregate(found, F.lit(0), lambda n, m: n + m["n"]), F.lit(0)).cast("long"))
             .withColumn(text, F.when(F.size(found) > 0, joined).otherwise(F.col(text))).drop(found))
 
 
