@@ -5,20 +5,24 @@ long hexadecimal runs.  Beyond these, any value in a credential context, such as
 ``passphrase is ...`` or ``login: ...``, is put to a guess-cost test: the cheapest way to
 write it as dictionary words, dates, repeats, keyboard walks and brute-force stretches,
 found by dynamic programming over all its segmentations.  Values that cost many guesses
-are secrets; ordinary words in the same place are not.
+are secrets; ordinary words in the same place are not.  Which words are ordinary is
+learned from the documents themselves.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.packed import free_name
+from logtide.session import materialize
 from logtide.sources.tables import read_table
 
 ASSIGN = re.compile(r"""((?a:(?i:password|passwd|secret|token|api_?key)))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -42,6 +46,12 @@ COMMON_WORDS = ("password pass word love admin login welcome monkey dragon maste
                 "computer internet server system root guest default example changeme the and you for with this that "
                 "have from your not are was our his her one all new old big red blue green black white house home "
                 "dog cat star sun moon fire water money happy lucky magic power super king queen angel baby girl boy").split()
+#: Words taken from the documents, those in most documents first, and the longest one taken: a few MB in each task.
+DICTIONARY_WORDS = 100_000
+LONGEST_WORD = 24
+#: Different words that a task counts before it hands its counts on.
+COUNTED_WORDS = 200_000
+_WORD = re.compile(r"[^\W\d_]+")
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _PLAIN = str.maketrans("@4310$57", "aaelosst")
 _DATE = re.compile(r"(?a:(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|"
@@ -53,8 +63,15 @@ def _brute(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
-@lru_cache(maxsize=4096)
-def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> float:
+def ranks(words: Iterable[str] = ()) -> dict[str, int]:
+    """The rank of each dictionary word: those common in passwords, then ``words`` in their order."""
+    return {w: i + 1 for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *words]))}
+
+
+_COMMON_RANKS = ranks()
+
+
+def guess_cost(value: str, rank: dict[str, int] = _COMMON_RANKS) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs.
 
     ``best[j]`` is the least cost of the first ``j`` characters; each segment that can
@@ -63,8 +80,7 @@ def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> floa
     brute-force character.  Each segment but single characters adds the choice of its kind.
     """
     low, plain = value.lower(), value.lower().translate(_PLAIN)
-    rank = {w: i + 1 for i, w in enumerate(words)}
-    longest, choice = max(map(len, words), default=0), math.log10(5)
+    choice = math.log10(5)
     walks = (*KEYBOARD_ROWS, "abcdefghijklmnopqrstuvwxyz", "0123456789")
     steps = {pair for row in walks for pair in zip(row, row[1:])} | {pair[::-1] for row in walks for pair in zip(row, row[1:])}
     best = [0.0] + [math.inf] * len(value)
@@ -75,7 +91,7 @@ def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> floa
             dates.setdefault(m.end(), []).append(i)
     for j in range(1, len(value) + 1):
         best[j] = best[j - 1] + _brute(value[j - 1])
-        for i in range(max(0, j - longest), j - 2):
+        for i in range(max(0, j - LONGEST_WORD), j - 2):
             for form, extra in ((low, 0.0), (plain, math.log10(2))):
                 if form[i:j] in rank:
                     case = 0.0 if value[i:j] == low[i:j] else math.log10(2)
@@ -94,12 +110,51 @@ def guess_cost(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> floa
     return best[-1]
 
 
-def _hard_to_guess(value: str, least_guesses: float, piece: int = 256) -> bool:
+def _hard_to_guess(value: str, least_guesses: float, cost: Callable[[str], float], piece: int = 256) -> bool:
     """Whether a value, or any ``piece`` characters of a very long one, costs that many guesses."""
-    return any(guess_cost(value[i:i + piece]) >= least_guesses for i in range(0, len(value), piece))
-
-
-def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list[tuple[str, int, int]]:
+    return any(cost(value[i:i + piece]) >= least_guesses for i in range(0, len(value), piece))
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs; words of a text's own credential values don't count in it."""
+    def rows(count: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(count.keys(), pa.string()), pa.array(count.values(), pa.int64())], ["word", "n"])
+
+    count: Counter = Counter()
+    for batch in batches:
+        for text in batch.column(0):
+            low = (text.as_py() or "").lower()
+            words = set(_WORD.findall(low))
+            if any(hint in low for hint in CONTEXT_HINTS):
+                words.difference_update(*(_WORD.findall(m[1]) for m in CONTEXT.finditer(low)),
+                                        *(_WORD.findall(m[2]) for m in ASSIGN.finditer(low)))
+            count.update(w for w in words if 3 <= len(w) <= LONGEST_WORD)
+            if len(count) > COUNTED_WORDS:
+                yield rows(count)
+                count.clear()
+    yield rows(count)
+
+
+def ordinary_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
+    """The words found in most documents, at most ``most``, the most frequent first.
+
+    A word of one document alone is not ordinary.  Words of equal frequency are taken
+    all or none, so that no task has to sort more words than the list can hold.
+    """
+    count = documents.select("text").mapInArrow(_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    count = materialize(count.where("n > 1"))
+    least, taken = math.inf, 0
+    for n, words in sorted(map(tuple, count.groupBy("n").count().collect()), reverse=True):
+        taken += words
+        if taken > most:
+            break
+        least = n
+    found = [] if least == math.inf else count.where(F.col("n") >= least).collect()
+    return [r.word for r in sorted(found, key=lambda r: (-r.n, r.word))]
+
+
+def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES,
+                 cost: Callable[[str], float] = guess_cost) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in the text, in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are the formats; ``guess`` marks a credential
@@ -117,18 +172,23 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
         for m in CONTEXT.finditer(text):
             start, value = m.start(1), m[1].rstrip(".!?:)")
             end = start + len(value)
-            if len(value) >= 6 and not any(a <= start and end <= b for a, b in taken) and _hard_to_guess(value, least_guesses):
+            if len(value) >= 6 and not any(a <= start and end <= b for a, b in taken) and _hard_to_guess(value, least_guesses, cost):
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def secret_spans(text: Column, least_guesses: float = LEAST_GUESSES) -> Column:
-    """The secrets of a text as an array of ``kind, start, end``; empty for null and clean texts."""
+def secret_spans(text: Column, words: Iterable[str], least_guesses: float = LEAST_GUESSES) -> Column:
+    """The secrets of a text as an array of ``kind, start, end``; empty for null and clean texts.
+
+    ``words`` are ordinary words, the most frequent first.
+    """
+    rank = ranks(words)
 
     @F.arrow_udf("array<struct<kind string, start long, end long>>")
     def spans(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        return pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_secrets(t.as_py(), least_guesses)]
+        cost = lru_cache(maxsize=4096)(partial(guess_cost, rank=rank))
+        return pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_secrets(t.as_py(), least_guesses, cost)]
                          for t in texts], kind)
 
     return spans(text)
@@ -141,7 +201,7 @@ def redact(documents: DataFrame, mark: str = "[SECRET]", least_guesses: float =
     it follows the new text.
     """
     spans = free_name(documents.columns, "spans")
-    found = documents.withColumn(spans, secret_spans(F.col("text"), least_guesses))
+    found = documents.withColumn(spans, secret_spans(F.col("text"), ordinary_words(documents), least_guesses))
     # Walk the spans from left to right with the text kept so far and the place reached.
     clean = F.aggregate(
         spans, F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")),
@@ -171,7 +231,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     ``spans`` lists ``kind:start:end`` by start, comma-joined; ``base_sha256`` is the
     SHA-256 of that list without the guess-cost spans.
     """
-    found = read_table(spark, root, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+    documents = read_table(spark, root, "documents")
+    found = documents.select("doc_id", secret_spans(F.col("text"), ordinary_words(documents)).alias("found"))
     formats = F.filter("found", lambda s: s["kind"] != "guess")
     return found.select("doc_id", _count("assign"), _count("access"), _count("hex"),
                         F.sha2(_listed(formats), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
