@@ -1,54 +1,36 @@
-"""A wide-column store as a table of cell versions (row_key, family, qualifier, value, written).
+"""A wide-column store as a table of cell versions (row_key, family, qualifier, value).
 
 With a wide-column connector on the classpath, pass its format and options
-and the cells are put through it.  Without one, cells are appended to a
-Parquet table; a put that would store a value the cell already holds is
+and the cells are put through it.  Without one, cells are kept in a
+``VersionedTable``; a put that would store a value the cell already holds is
 skipped, so rerunning a job leaves the stored cells unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logtide.sources.tables import path_exists
+from logtide.sinks.versions import VersionedTable
 
-CELL = ["row_key", "family", "qualifier"]
+CELL = ("row_key", "family", "qualifier")
 
 
-def _stored(spark: SparkSession, table: str) -> DataFrame | None:
-    return spark.read.parquet(table) if path_exists(spark, table) else None
+def cell_table(root: str) -> VersionedTable:
+    """The table that holds the cells: merge it, or list the folders that may be removed."""
+    return VersionedTable(root, "row_key string, family string, qualifier string, value binary", CELL, "row_key")
 
 
 def read_current_cells(spark: SparkSession, table: str) -> DataFrame:
     """The value a reader sees per cell: the most recently written version."""
-    stored = spark.read.parquet(table)
-    latest = F.max(F.struct("written", "value"))
-    return stored.groupBy(*CELL).agg(latest.alias("_v")).select(*CELL, F.col("_v.value").alias("value"))
+    return cell_table(table).read(spark)
 
 
 def upsert_cells(cells: DataFrame, table: str, fmt: str | None = None, options: dict | None = None) -> int:
-    """Put cells (row_key, family, qualifier, value); returns the number of versions written."""
-    spark = cells.sparkSession
+    """Put cells (row_key, family, qualifier, value); returns how many were new or changed."""
     if fmt:
-        writer = cells.write.format(fmt).mode("append")
-        for key, value in (options or {}).items():
-            writer = writer.option(key, value)
-        writer.save()
+        cells.write.format(fmt).options(**(options or {})).mode("append").save()
         return -1
-    batch = cells.select(*CELL, "value").dropDuplicates(CELL)
-    stored = _stored(spark, table)
-    if stored is not None:
-        # Only versions of cells this batch touches are aggregated to their current value.
-        touched = stored.join(batch.select(*CELL), CELL, "left_semi")
-        latest = F.max(F.struct("written", "value"))
-        current = touched.groupBy(*CELL).agg(latest.alias("_v")).select(*CELL, F.col("_v.value").alias("value"))
-        batch = batch.join(current, [*CELL, "value"], "left_anti")
-    fresh = batch.withColumn("written", F.current_timestamp()).persist()
-    try:
-        written = fresh.count()
-        if written:
-            fresh.write.mode("append").parquet(table)
-    finally:
-        fresh.unpersist()
+    stored = cell_table(table)
+    written = stored.put(cells.select(*CELL, "value"))
+    stored.merge_recent(cells.sparkSession)
     return written

@@ -3,57 +3,40 @@
 With a search-engine connector on the classpath, pass its format name and
 options (for example an id-mapping option set to ``doc_id``) and the same
 rows are written through it; the engine then upserts by id itself.  Without
-one, the index is a Parquet table under ``index_root`` partitioned by
-index_name and doc_type; a new or changed document is appended as a version,
-and readers take the latest one.
+one, the index is a ``VersionedTable`` under ``index_root``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logtide.sources.tables import path_exists
+from logtide.sinks.versions import VersionedTable
 
-PARTITIONS = ["index_name", "doc_type"]
-ID = [*PARTITIONS, "doc_id"]
+PARTITIONS = ("index_name", "doc_type")
 
 
-def _current(versions: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("written", "data", "source"))
-    return versions.groupBy(*ID).agg(latest.alias("_v")).select(*ID, "_v.data", "_v.source")
+def index_table(index_root: str) -> VersionedTable:
+    """The table that holds an index: merge it, or list the folders that may be removed."""
+    return VersionedTable(index_root, "index_name string, doc_type string, doc_id string, data string, source string",
+                          (*PARTITIONS, "doc_id"), "doc_id", PARTITIONS)
 
 
 def read_index(spark: SparkSession, index_root: str) -> DataFrame:
     """The latest version of every document (index_name, doc_type, doc_id, data, source)."""
-    return _current(spark.read.parquet(index_root))
+    return index_table(index_root).read(spark)
 
 
 def upsert_documents(docs: DataFrame, index_root: str, fmt: str | None = None,
                      options: dict | None = None) -> int:
-    """Store documents by (index, type, doc_id); returns the versions written.
+    """Store documents by (index, type, doc_id); returns how many were new or changed.
 
     Documents repeated within the batch keep one copy; a document stored with the
     same content is skipped, so replaying a batch after a failure adds nothing.
     """
-    spark = docs.sparkSession
-    batch = docs.dropDuplicates([*PARTITIONS, "doc_id"])
     if fmt:
-        writer = batch.write.format(fmt).mode("append")
-        for key, value in (options or {}).items():
-            writer = writer.option(key, value)
-        writer.save()
+        docs.dropDuplicates([*PARTITIONS, "doc_id"]).write.format(fmt).options(**(options or {})).mode("append").save()
         return -1
-    if path_exists(spark, index_root):
-        # Only versions of documents in this batch are compared; their partitions are pruned by the join.
-        touched = _current(spark.read.parquet(index_root).join(batch.select(*ID), ID, "left_semi"))
-        content = F.sha2(F.to_json(F.struct("data", "source")), 256).alias("_content")
-        batch = batch.select("*", content).join(touched.select(*ID, content), [*ID, "_content"], "left_anti").drop("_content")
-    fresh = batch.withColumn("written", F.current_timestamp()).persist()
-    try:
-        written = fresh.count()
-        if written:
-            fresh.write.mode("append").partitionBy(*PARTITIONS).parquet(index_root)
-    finally:
-        fresh.unpersist()
+    table = index_table(index_root)
+    written = table.put(docs.select("index_name", "doc_type", "doc_id", "data", "source"))
+    table.merge_recent(docs.sparkSession)
     return written

@@ -286,9 +286,8 @@ def test_cells_stream_rerun_changes_nothing(spark, small_root):
     for chk in ("chk", "chk-replay"):
         streaming.start_cells(spark, "prod-app-json", table, str(work / chk), records_folder=str(work / "src"),
                               available_now=True).awaitTermination()
-    stored = spark.read.parquet(table)
     want = delivery.logs_to_cells(spark, small_root)
-    assert stored.count() == want.count()
+    assert spark.read.parquet(f"{table}/runs=*").count() == want.count()
     assert Counter(tuple(r) for r in sinks.read_current_cells(spark, table).collect()) == Counter(
         tuple(r) for r in want.collect())
 
