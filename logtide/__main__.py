@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     windows.add_argument("--checkpoint", required=True)
     windows.add_argument("--kind", choices=["sums", "concat", "totals"], default="sums")
     windows.add_argument("--available-now", action="store_true")
-    windows.add_argument("--flush", action="store_true", help="after draining, emit windows still open")
+    windows.add_argument("--open-windows", help="after draining, store windows still open as a table here")
     topic_windows = stream.add_parser("topic-tick-windows", help="ticks topic -> window sums, merged watermark")
     _source_args(topic_windows)
     topic_windows.add_argument("--partitions", type=int, required=True)
@@ -111,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _start_stream(spark, args):
     from logtide import streaming
+    from logtide.sinks import write_table
 
     common = dict(brokers=getattr(args, "brokers", None), records_folder=getattr(args, "records", None),
                   available_now=args.available_now)
@@ -118,8 +119,8 @@ def _start_stream(spark, args):
         q = streaming.start_tick_windows(spark, args.input, args.output, args.checkpoint, args.kind,
                                          available_now=args.available_now)
         q.awaitTermination()
-        if args.flush:
-            streaming.flush_tick_windows(spark, args.output, args.checkpoint, args.kind)
+        if args.open_windows:
+            write_table(streaming.open_tick_windows(spark, args.checkpoint, args.kind), args.open_windows)
         return None
     common |= dict(starting_offsets=args.starting_offsets, options=dict(o.split("=", 1) for o in args.option))
     if args.job == "archive" and args.root:

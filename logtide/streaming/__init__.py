@@ -11,12 +11,12 @@ from logtide.streaming.delivery import (
     start_relational_rows,
     start_relay,
 )
-from logtide.streaming.tick_windows import committed_paths, flush_tick_windows, read_tick_windows, start_tick_windows
+from logtide.streaming.tick_windows import open_tick_windows, start_tick_quarantine, start_tick_windows
 from logtide.streaming.topic_ticks import start_topic_tick_window_sums
 
 __all__ = [
-    "archive_topic", "committed_paths", "compact_archive", "flush_tick_windows", "read_tick_windows", "start_archive",
+    "archive_topic", "compact_archive", "open_tick_windows", "start_archive",
     "start_cells",
-    "start_ingest_to_index", "start_relational_rows", "start_relay", "start_tick_windows",
+    "start_ingest_to_index", "start_relational_rows", "start_relay", "start_tick_quarantine", "start_tick_windows",
     "start_topic_tick_window_sums",
 ]

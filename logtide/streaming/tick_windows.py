@@ -1,153 +1,121 @@
 """Streaming keyed tumbling windows over landed tick files.
 
-Files are read oldest first, ``max_files_per_trigger`` per micro-batch, so
-micro-batches follow the arrival order (modified, path, line_no); a file that
-lands after newer files were processed is judged when it arrives.  Each line
-is judged against the watermark left by every earlier line (the greatest
-event time so far, minus the delay), not only against the watermark at the
-start of its micro-batch, so the stream drops exactly the lines the batch
-jobs in ``plans.ticks`` drop.
-
-The state between micro-batches is two small tables per batch id under the
-checkpoint folder: the greatest event time seen, and the windows still open.
-Each micro-batch
-
-1. removes repeated lines and writes malformed ones to the quarantine table;
-2. computes each valid line's watermark with the ordered prefix scan, raised
-   to the carried maximum, and drops late lines;
-3. merges on-time partial aggregates into the open windows;
-4. emits windows whose end the new watermark has passed and stores the rest.
-
-Nothing is ever overwritten.  Each attempt at a micro-batch writes its
-outputs and state into new folders named by a fresh attempt id, then commits
-by creating the marker ``_committed/<batch id>.<attempt id>``.  A batch that
-is replayed after it committed is skipped; a crashed attempt leaves folders
-that no marker names, which readers ignore.  A restart from the checkpoint
-resumes from the state of the last committed batch.  ``flush_tick_windows``
-stores a snapshot of the windows still open when input ends, which holds until
-the next batch; ``committed_paths`` lists the output folders that count.
+Spark keeps the greatest event time (its watermark), the open windows and the progress of
+every stream in its own checkpoint, and its file sink commits results exactly once.  This
+module only says when a line is late and when a window closes:
+
+* A window closes when the watermark reaches its last millisecond.  ``closes`` carries
+  that moment into the stateful step, in place of the lines' own times.
+* A line is late when its window had closed before it arrived.  Spark's watermark covers the
+  files of earlier triggers; within a file, each line is judged against the lines before it.
+
+With one file per trigger, the default, the stream therefore drops exactly the lines that the batch
+jobs in ``plans.ticks`` drop.  Files that share a trigger do not judge each other's lines.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
-from logtide.operators.lateness import is_late, with_watermark_before
-from logtide.operators.windows import route_outputs, tag_sizes
 from logtide.functions.ticks import tick_key_int
-from logtide.functions.time import window_start
-from logtide.plans.ticks import ARRIVAL, LINE_ID, parse_lines
-from logtide.session import checkpoint_dir
+from logtide.operators.lateness import is_late, window_end
+from logtide.operators.windows import route_outputs, tag_sizes
+from logtide.plans.ticks import parse_lines
 from logtide.sources.landed import landed_lines_stream
 
-_OPEN = "-open"
 SIZES = {"sums": [60, 20], "concat": [10], "totals": [30]}
-STATE_SCHEMA = ("size_s int, key string, window_start_ms bigint, key_int int, total bigint, n bigint, "
-                "entries array<struct<modified: timestamp, path: string, line_no: bigint, raw: string>>")
-
-
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _commits(spark: SparkSession, output_root: str) -> dict[str, str]:
-    """Committed attempts by label: a zero-padded batch id, with ``_OPEN`` for the windows left open after it."""
-    fs, root = _fs(spark, f"{output_root.rstrip('/')}/_committed")
-    if not fs.exists(root):
-        return {}
-    found = {}
-    for status in fs.listStatus(root):
-        label, _, attempt = status.getPath().getName().partition(".")
-        if attempt:
-            found.setdefault(label, attempt)
-    return found
-
-
-def _last_batch(commits: dict[str, str]) -> str | None:
-    return max(filter(str.isdigit, commits), default=None)
+ENTRY = "modified timestamp, path string, line_no long, raw string"
 
 
-def _commit(spark: SparkSession, output_root: str, label: str, attempt: str) -> None:
-    fs, marker = _fs(spark, f"{output_root.rstrip('/')}/_committed/{label}.{attempt}")
-    fs.create(marker, False).close()
-
-
-def committed_paths(spark: SparkSession, output_root: str, output: str = "windows") -> list[str]:
-    """Folders of committed attempts for one output: ``windows``, ``text`` or ``quarantine``.
-
-    A snapshot of open windows counts until the next batch.  It has windows
-    and text only, so only folders that exist are listed.
-    """
-    paths, commits = [], _commits(spark, output_root)
-    for label, attempt in sorted(commits.items()):
-        if not label.isdigit() and label != f"{_last_batch(commits)}{_OPEN}":
+def _earlier_in_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``earlier_ms``: the greatest time among the lines before each one in its file, which arrive in order."""
+    lowest, path, carried = np.iinfo(np.int64).min, None, np.iinfo(np.int64).min
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        path = f"{output_root.rstrip('/')}/{output}/attempt={attempt}"
-        fs, folder = _fs(spark, path)
-        if fs.exists(folder):
-            paths.append(path)
-    return paths
-
-
-def _load_state(spark: SparkSession, output_root: str, checkpoint: str,
-                before: int | None) -> tuple[DataFrame, int | None]:
-    done = sorted((int(label), attempt) for label, attempt in _commits(spark, output_root).items()
-                  if label.isdigit() and (before is None or int(label) < before))
-    if not done:
-        return spark.createDataFrame([], STATE_SCHEMA), None
-    folder = f"{checkpoint.rstrip('/')}/window_state/{done[-1][1]}"
-    high = spark.read.parquet(f"{folder}/high").first()
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/open"), (high.high if high else None)
-
-
-def _save_state(spark: SparkSession, checkpoint: str, attempt: str, open_windows: DataFrame,
-                high: int | None) -> None:
-    folder = f"{checkpoint.rstrip('/')}/window_state/{attempt}"
-    open_windows.write.parquet(f"{folder}/open")
-    spark.createDataFrame([(high,)], "high bigint").write.parquet(f"{folder}/high")
-
-
-def _partials(on_time: DataFrame, kind: str) -> DataFrame:
-    size_ms = F.col("size_s").cast("long") * 1000
-    entry = F.struct("modified", "path", "line_no", "raw")
-    return (on_time
-            .groupBy("size_s", "key", window_start("ms", size_ms).alias("window_start_ms"))
-            .agg(F.any_value(tick_key_int("key")).alias("key_int"), F.try_sum("ms").alias("total"),
-                 F.count(F.lit(1)).alias("n"),
-                 (F.collect_list(entry) if kind == "concat" else F.lit(None)).alias("entries"))
-            .select("size_s", "key", "window_start_ms", "key_int", "total", "n",
-                    F.col("entries").cast("array<struct<modified: timestamp, path: string, line_no: bigint, "
-                                          "raw: string>>").alias("entries")))
-
-
-def _merge(windows: DataFrame) -> DataFrame:
-    return (windows.groupBy("size_s", "key", "window_start_ms")
-            .agg(F.any_value("key_int").alias("key_int"), F.try_sum("total").alias("total"),
-                 F.sum("n").alias("n"), F.flatten(F.collect_list("entries")).alias("entries")))
+        paths = batch["path"].to_pandas()
+        ms = pd.Series(batch["ms"].fill_null(lowest).to_numpy(zero_copy_only=False))
+        run = (paths != paths.shift()).cumsum()
+        earlier = ms.groupby(run).cummax().groupby(run).shift(fill_value=lowest)
+        if paths.iloc[0] == path:
+            earlier[run == 1] = np.maximum(earlier[run == 1], carried)
+        path, carried = paths.iloc[-1], max(earlier.iloc[-1], ms.iloc[-1])
+        yield batch.append_column("earlier_ms", pa.array(earlier, mask=earlier == lowest))
+
+
+def _parsed(spark: SparkSession, input_folder: str, kind: str, max_files_per_trigger: int) -> DataFrame:
+    lines = parse_lines(landed_lines_stream(spark, input_folder, max_files_per_trigger))
+    if kind != "totals":
+        return lines
+    # Totals group integer keys; other valid lines move the watermark, but are set aside with their own reason.
+    bad = F.when(tick_key_int("key").isNull() & F.col("reason").isNull(), F.lit("bad_key"))
+    return lines.withColumn("reason", F.coalesce("reason", bad))
+
+
+def _on_time(lines: DataFrame, kind: str, delay_ms: int) -> DataFrame:
+    """Lines with the windows that hold them, less those that came after their window closed within the same file."""
+    valid = lines.where(F.col("ms").isNotNull())
+    schema = T.StructType([*valid.schema.fields, T.StructField("earlier_ms", T.LongType())])
+    clocked = (valid.mapInArrow(_earlier_in_file, schema).withColumn("clock", F.timestamp_millis("ms"))
+               .withWatermark("clock", f"{int(delay_ms)} milliseconds"))
+    size = F.col("size_s").cast("long") * 1000
+    before = F.greatest(F.coalesce("earlier_ms", F.lit(0)), F.lit(0)) - int(delay_ms)
+    # The closing time is judged by the watermark of the clock that it comes from.
+    closes = F.timestamp_millis(window_end("ms", size) - 1).alias("closes", metadata=clocked.schema["clock"].metadata)
+    return (tag_sizes(clocked, SIZES[kind]).where(~is_late("ms", size, before) & F.col("reason").isNull())
+            .select("size_s", "key", "ms", "raw", "modified", "path", "line_no", closes))
+
+
+class _Fold(StatefulProcessor):
+    """Holds the lines of one key and window, and joins them in order of arrival when the window closes."""
+
+    def init(self, handle) -> None:
+        self.handle, self.lines = handle, handle.getListState("lines", ENTRY)
+
+    def handleInputRows(self, key, rows, timerValues):
+        for part in rows:
+            self.lines.appendList(list(part[["modified", "path", "line_no", "raw"]].itertuples(index=False, name=None)))
+            self.handle.registerTimer(int(part["closes"].iloc[0].timestamp() * 1000))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        lines = sorted(tuple(line) for line in self.lines.get())
+        yield pd.DataFrame({"key": [key[0]], "closes_ms": [key[1]], "result": ["Start:" + "".join(f" - {line[3]}" for line in lines)]})
+        self.lines.clear()
+
+
+def _windows(on_time: DataFrame, kind: str) -> DataFrame:
+    """One row for each window that has closed: ``size_s, key, closes`` and what it holds."""
+    if kind == "concat":
+        keyed = on_time.withColumn("closes_ms", F.unix_millis("closes"))
+        return keyed.groupBy("key", "closes_ms").transformWithStateInPandas(
+            _Fold(), "key string, closes_ms long, result string", "append", "eventTime")
+    return on_time.groupBy("size_s", "key", "closes").agg(F.sum("ms").alias("total"))
 
 
 def _results(windows: DataFrame, kind: str) -> DataFrame:
     """Shape windows as the batch jobs do."""
-    end = F.col("window_start_ms") + F.col("size_s").cast("long") * 1000
-    total = (F.when(F.col("total").isNull() & (F.col("n") > 0),
-                    F.raise_error(F.lit("window total exceeds 64 bits")).cast("long"))
-             .otherwise(F.col("total")))
+    closes = F.col("closes_ms") if kind == "concat" else F.unix_millis("closes")
+    size = F.lit(SIZES[kind][0]) if kind != "sums" else F.col("size_s")
+    span = [(closes + 1 - size.cast("long") * 1000).alias("window_start_ms"), (closes + 1).alias("window_end_ms")]
     if kind == "sums":
-        return windows.select("size_s", "key", "window_start_ms", end.alias("window_end_ms"), total.alias("total"))
+        return windows.select("size_s", "key", *span, "total")
     if kind == "concat":
-        body = F.array_join(F.transform(F.array_sort("entries"), lambda e: F.concat(F.lit(" - "), e["raw"])), "")
-        return windows.select("key", "window_start_ms", end.alias("window_end_ms"),
-                              F.concat(F.lit("Start:"), body).alias("result"))
-    totals = windows.select("key", "key_int", "window_start_ms", end.alias("window_end_ms"), total.alias("total"))
-    return route_outputs(totals)
+        return windows.select("key", *span, "result")
+    return route_outputs(windows.select("key", tick_key_int("key").alias("key_int"), *span, "total"))
 
 
 def _text_lines(results: DataFrame, kind: str) -> DataFrame:
+    """Results as text, one line each, and the folder that takes them."""
     if kind == "sums":
         return results.select(F.concat(F.lit("size_s="), F.col("size_s").cast("string")).alias("target"),
                               F.format_string("(%s,%d)", "key", "total").alias("value"))
@@ -156,104 +124,68 @@ def _text_lines(results: DataFrame, kind: str) -> DataFrame:
     return results.select(F.col("channel").alias("target"), F.col("payload").alias("value"))
 
 
-def _emit(results: DataFrame, kind: str, output_root: str, attempt: str) -> None:
-    results.write.parquet(f"{output_root}/windows/attempt={attempt}")
-    _text_lines(results, kind).write.partitionBy("target").text(f"{output_root}/text/attempt={attempt}")
-
-
-def _process(batch: DataFrame, batch_id: int, kind: str, output_root: str, checkpoint: str,
-             delay_ms: int) -> None:
-    spark = batch.sparkSession
-    label = f"{batch_id:012d}"
-    if label in _commits(spark, output_root):
-        return  # replayed after it committed: its outputs and state are already stored
-    attempt = uuid.uuid4().hex
-    parsed = parse_lines(batch.select(*ARRIVAL, "line").dropDuplicates(LINE_ID)).persist()
+@contextmanager
+def _settings(spark: SparkSession) -> Iterator[None]:
+    """What a stream started inside keeps: judge late lines by the latest watermark, and hold state in RocksDB."""
+    wanted = {"spark.sql.streaming.statefulOperator.allowMultiple": "false",
+              "spark.sql.streaming.stateStore.providerClass":
+                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
-        reason = F.col("reason")
-        if kind == "totals":
-            # Totals group integer keys; other valid lines are set aside with their own reason.
-            reason = F.coalesce(reason, F.when(tick_key_int("key").isNull(), F.lit("bad_key")))
-        (parsed.select("path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
-         .write.parquet(f"{output_root}/quarantine/attempt={attempt}"))
-        state, high = _load_state(spark, output_root, checkpoint, batch_id)
-        valid = parsed.where(F.col("reason").isNull())
-        if kind == "totals":
-            valid = valid.withColumn("_int_key", tick_key_int("key"))
-        batch_high = valid.agg(F.max("ms")).first()[0]
-        if batch_high is not None:
-            audited = with_watermark_before(valid, ARRIVAL, "ms", delay_ms=delay_ms)
-            if high is not None:
-                carried = F.lit(max(int(high), 0) - int(delay_ms))
-                audited = audited.withColumn("watermark_ms", F.greatest("watermark_ms", carried))
-            on_time = tag_sizes(audited, SIZES[kind])
-            on_time = on_time.where(~is_late("ms", F.col("size_s").cast("long") * 1000))
-            if kind == "totals":
-                on_time = on_time.where(F.col("_int_key").isNotNull())
-            state = state.unionByName(_partials(on_time, kind))
-            high = batch_high if high is None else max(int(high), int(batch_high))
-        merged = _merge(state).persist()
-        try:
-            watermark = (max(int(high), 0) - int(delay_ms)) if high is not None else None
-            end = F.col("window_start_ms") + F.col("size_s").cast("long") * 1000
-            closed = (end - 1 <= F.lit(watermark)) if watermark is not None else F.lit(False)
-            _emit(_results(merged.where(closed), kind), kind, output_root, attempt)
-            _save_state(spark, checkpoint, attempt, merged.where(~closed), high)
-            _commit(spark, output_root, label, attempt)
-        finally:
-            merged.unpersist()
+        yield
     finally:
-        parsed.unpersist()
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
+def _start(rows: DataFrame, fmt: str, output: str, checkpoint: str, available_now: bool, trigger_seconds: int) -> StreamingQuery:
+    writer = rows.writeStream.format(fmt).option("path", output).option("checkpointLocation", checkpoint)
+    if fmt == "text":
+        writer = writer.partitionBy("target")
+    pace = {"availableNow": True} if available_now else {"processingTime": f"{int(trigger_seconds)} seconds"}
+    return writer.trigger(**pace).start()
 
-def start_tick_windows(spark: SparkSession, input_folder: str, output_root: str, checkpoint: str,
-                       kind: str = "sums", *, delay_ms: int = 0, max_files_per_trigger: int = 100,
+
+def start_tick_windows(spark: SparkSession, input_folder: str, output: str, checkpoint: str, kind: str = "sums", *,
+                       text: bool = False, delay_ms: int = 0, max_files_per_trigger: int = 1,
                        available_now: bool = False, trigger_seconds: int = 5) -> StreamingQuery:
-    """Stream landed tick files into keyed windows.
-
-    ``kind`` is ``sums`` (60 s and 20 s sums), ``concat`` (10 s ordered
-    folds) or ``totals`` (30 s totals to main and side outputs).  Results go
-    to ``output_root/windows`` (Parquet) and ``output_root/text`` (one text
-    line per result); malformed lines to ``output_root/quarantine``; each in
-    one folder per committed attempt (see ``committed_paths``).  Results
-    are the same for any ``max_files_per_trigger``: lines inside a micro-batch
-    are still judged one by one in arrival order.
+    """Stream landed tick files, oldest first, into keyed windows, each stored once when it closes.
+
+    ``kind`` is ``sums`` (60 s and 20 s sums), ``concat`` (10 s ordered folds) or ``totals`` (30 s
+    totals to main and side outputs).  ``output`` becomes a Parquet table in the batch jobs' schema,
+    or text files with one line for each result.  ``open_tick_windows`` reads the windows that have not
+    closed yet.  More files per trigger are faster, and may keep lines that a later line of another file
+    of the same trigger would have made late.
     """
     if kind not in SIZES:
         raise ValueError(f"kind must be one of {sorted(SIZES)}")
-    if not checkpoint_dir(spark):
-        # The prefix scan pins its blocks with reliable checkpoints; keep them beside the stream's own.
-        spark.sparkContext.setCheckpointDir(f"{checkpoint.rstrip('/')}/scans")
-    lines = landed_lines_stream(spark, input_folder, max_files_per_trigger)
+    lines = _parsed(spark, input_folder, kind, max_files_per_trigger)
+    results = _results(_windows(_on_time(lines, kind, delay_ms), kind), kind)
+    with _settings(spark):
+        return _start(_text_lines(results, kind) if text else results, "text" if text else "parquet", output, checkpoint,
+                      available_now, trigger_seconds)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _process(batch, batch_id, kind, output_root, checkpoint, delay_ms)
 
-    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{int(trigger_seconds)} seconds")
-    return writer.start()
+def start_tick_quarantine(spark: SparkSession, input_folder: str, output: str, checkpoint: str, kind: str = "sums", *,
+                          max_files_per_trigger: int = 100, available_now: bool = False,
+                          trigger_seconds: int = 5) -> StreamingQuery:
+    """Stream the lines that ``start_tick_windows`` cannot use into a Parquet table, each with the first reason."""
+    lines = _parsed(spark, input_folder, kind, max_files_per_trigger)
+    bad = lines.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return _start(bad, "parquet", output, checkpoint, available_now, trigger_seconds)
 
 
-def flush_tick_windows(spark: SparkSession, output_root: str, checkpoint: str, kind: str = "sums") -> None:
-    """Store the windows still open after the last batch, when input has ended for now.
+def open_tick_windows(spark: SparkSession, checkpoint: str, kind: str = "sums") -> DataFrame:
+    """Windows still open after the last finished trigger, in the batch jobs' schema, read from the stream's state.
 
-    They stay open in the stream's state.  Once a later batch commits, readers leave this
-    snapshot out, so a window that goes on growing is never reported twice.
+    They go on growing if more files arrive.
     """
-    commits = _commits(spark, output_root)
-    last = _last_batch(commits)
-    if last is None or f"{last}{_OPEN}" in commits:
-        return
-    attempt = uuid.uuid4().hex
-    state, _ = _load_state(spark, output_root, checkpoint, None)
-    _emit(_results(_merge(state), kind), kind, output_root, attempt)
-    _commit(spark, output_root, f"{last}{_OPEN}", attempt)
-
-
-def read_tick_windows(spark: SparkSession, output_root: str) -> DataFrame:
-    """Every window the stream emitted and committed, in the batch jobs' schema."""
-    paths = committed_paths(spark, output_root, "windows")
-    if not paths:
-        raise ValueError(f"no committed windows under {output_root}")
-    return spark.read.parquet(*paths)
+    state = spark.read.format("statestore")
+    if kind != "concat":
+        return _results(state.load(checkpoint).select("key.*", F.col("value.sum").alias("total")), kind)
+    lines = state.option("stateVarName", "lines").load(checkpoint).select("key.*", "list_element.*")
+    ordered = F.array_sort(F.collect_list(F.struct("modified", "path", "line_no", "raw")))
+    body = F.array_join(F.transform(ordered, lambda line: F.concat(F.lit(" - "), line["raw"])), "")
+    return _results(lines.groupBy("key", "closes_ms").agg(F.concat(F.lit("Start:"), body).alias("result")), kind)

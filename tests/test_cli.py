@@ -34,10 +34,9 @@ def test_stream_relay_drains_stored_records(spark, sf001):
     assert spark.read.text(str(work / "out")).where("value LIKE '%INFO%'").count() == 0
 
 
-def test_stream_tick_windows_with_flush(spark, sf001):
+def test_stream_tick_windows_and_store_open_ones(spark, sf001):
     from logtide.plans import ticks
     from logtide.sources.landed import landed_lines
-    from logtide.streaming import read_tick_windows
 
     work = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     landed = work / "landed"
@@ -48,8 +47,8 @@ def test_stream_tick_windows_with_flush(spark, sf001):
         os.utime(landed / f"f{i}.txt", (1_800_000_000 + i, 1_800_000_000 + i))
     out, chk = str(work / "out"), str(work / "chk")
     assert main(["stream", "tick-windows", "--input", str(landed), "--output", out, "--checkpoint", chk,
-                 "--available-now", "--flush"]) == 0
-    got = sorted(map(tuple, read_tick_windows(spark, out).collect()))
+                 "--available-now", "--open-windows", str(work / "open")]) == 0
+    got = sorted(map(tuple, spark.read.parquet(out, str(work / "open")).collect()))
     tables = work / "tables"
     landed_lines(spark, str(landed)).write.parquet(str(tables / "tick_lines.parquet"))
     assert got == sorted(map(tuple, ticks.tick_window_sums(spark, str(tables)).collect()))

@@ -53,33 +53,35 @@ def test_tick_window_stream_equals_batch_after_restart(spark, kind, job):
     for f in all_files[:half]:
         os.link(f, incoming / f.name)
     out, chk = str(work / "out"), str(work / "chk")
-    streaming.start_tick_windows(spark, str(incoming), out, chk, kind, available_now=True,
-                                 max_files_per_trigger=1).awaitTermination()
-    # Windows open at this end of input are reported, and still grow with the files that follow.
-    streaming.flush_tick_windows(spark, out, chk, kind)
+    streaming.start_tick_windows(spark, str(incoming), out, chk, kind, available_now=True).awaitTermination()
+    still_open = streaming.open_tick_windows(spark, chk, kind)
+    assert still_open.count() > 0
     for f in all_files[half:]:
         os.link(f, incoming / f.name)
-    # Restart from the same checkpoint: only the new files are processed.
-    streaming.start_tick_windows(spark, str(incoming), out, chk, kind, available_now=True,
-                                 max_files_per_trigger=1).awaitTermination()
-    streaming.flush_tick_windows(spark, out, chk, kind)
-    got = Counter(tuple(r) for r in streaming.read_tick_windows(spark, out).collect())
+    # Restart from the same checkpoint: only the new files are processed, and open windows go on growing.
+    streaming.start_tick_windows(spark, str(incoming), out, chk, kind, available_now=True).awaitTermination()
+    windows = spark.read.parquet(out).unionByName(streaming.open_tick_windows(spark, chk, kind))
 
     table_root = work / "tables"
     landed_lines(spark, str(work / "all")).write.parquet(str(table_root / "tick_lines.parquet"))
-    source = brute.distinct_by(brute.rows(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"), "tick_lines"),
-                               ("path", "line_no"))
-    assert spark.read.parquet(str(table_root / "tick_lines.parquet")).count() == len(source)
-    quarantined = spark.read.parquet(*streaming.committed_paths(spark, out, "quarantine"))
-    bad = ticks.bad_tick_lines(spark.read.parquet(str(table_root / "tick_lines.parquet")))
-    if kind == "totals":
-        assert quarantined.where("reason = 'bad_key'").count() > 0
-        quarantined = quarantined.where("reason <> 'bad_key'")
-    assert quarantined.count() == bad.count()
-    want_df = job(spark, str(table_root))
-    want = Counter(tuple(r) for r in want_df.select(*streaming.read_tick_windows(spark, out).columns).collect())
-    assert got == want
-    assert len(got) > 0
+    want = job(spark, str(table_root)).select(*windows.columns)
+    assert Counter(tuple(r) for r in windows.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_tick_quarantine_stream_and_text_windows(spark, small_root):
+    work = _scratch()
+    _land_files(small_root, work / "in")
+    out = str(work / "bad")
+    streaming.start_tick_quarantine(spark, str(work / "in"), out, str(work / "chk"), "totals", available_now=True).awaitTermination()
+    landed = landed_lines(spark, str(work / "in"))
+    bad = spark.read.parquet(out)
+    assert bad.where("reason = 'bad_key'").count() > 0
+    assert bad.where("reason <> 'bad_key'").count() == ticks.bad_tick_lines(landed).count()
+    text = str(work / "text")
+    streaming.start_tick_windows(spark, str(work / "in"), text, str(work / "chk2"), "totals", text=True, max_files_per_trigger=100,
+                                 available_now=True).awaitTermination()
+    lines = spark.read.text(text)
+    assert lines.count() > 0 and lines.where("target = 'side' and value not like 'sideout-%'").count() == 0
 
 
 def _records_folder(root: str, folder: Path, parts: int = 3) -> list[Path]:
@@ -319,22 +321,6 @@ def test_archive_compaction_by_day_keeps_other_days(spark, small_root):
     assert lines == delivery.archive_sequence_files(spark, small_root).count()
 
 
-def test_replayed_window_batch_is_skipped(spark):
-    from logtide.streaming import tick_windows
-
-    work = _scratch()
-    files = _land_files(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"), work / "in")
-    batch = landed_lines(spark, str(files[0].parent)).where(F.col("path").endswith(files[0].name))
-    out, chk = str(work / "out"), str(work / "chk")
-    tick_windows._process(batch, 0, "sums", out, chk, 0)
-    tick_windows._process(batch, 0, "sums", out, chk, 0)  # the same micro-batch delivered again
-    assert len(streaming.committed_paths(spark, out)) == 1
-    tick_windows.flush_tick_windows(spark, out, chk)
-    tick_windows.flush_tick_windows(spark, out, chk)
-    got = streaming.read_tick_windows(spark, out)
-    assert got.count() == got.dropDuplicates(["size_s", "key", "window_start_ms"]).count() > 0
-
-
 def test_table_writers_never_replace_data(spark):
     target = str(_scratch() / "t")
     df = spark.range(3)
