@@ -40,6 +40,7 @@ INT64_MIN = np.iinfo(np.int64).min
 # Target input bytes per block when the block count is sized from the plan's estimate.
 BLOCK_BYTES = 128 * 1024 * 1024
 MAX_BLOCKS = 500_000
+UNKNOWN_BYTES = 1 << 60
 
 
 def block_count(df: DataFrame, target_bytes: int = BLOCK_BYTES) -> int:
@@ -48,12 +49,13 @@ def block_count(df: DataFrame, target_bytes: int = BLOCK_BYTES) -> int:
     The estimate comes from file sizes and is an upper bound after filters
     and aggregates, so blocks err on the small side.  At least the cluster's
     default parallelism, so every core gets a block, and never more than
-    ``MAX_BLOCKS``, which bounds the broadcast seeds: one per block.
+    ``MAX_BLOCKS``, which bounds the broadcast seeds: one per block.  Rows whose size
+    Spark does not know, such as those from local data, get the session's shuffle width.
+    The estimate multiplies over joins, so jobs that scan several times count once, at the start.
     """
     floor = max(1, int(df.sparkSession.sparkContext.defaultParallelism))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # estimate unavailable: fall back to the session's shuffle width
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= UNKNOWN_BYTES:
         return max(floor, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return max(floor, min(MAX_BLOCKS, -(-size // target_bytes)))
 

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from logtide.functions.documents import wrap_document
 from logtide.functions.text import decode_utf8
 from logtide.functions.time import epoch_ms, local_day, local_hour
+from logtide.operators.cuts import greedy_parts
 from logtide.operators.ordered import ordered_prefix
 from logtide.operators.records import POSITION, distinct_records
 from logtide.sources.tables import read_table
 
 DEFAULT_TOPIC = "prod-app-json"
 ROLL_BYTES = 1 << 30
+ROLL_AGE_S = 3600
 
 
 def topic_lines(records: DataFrame, topic: str | None = None) -> DataFrame:
@@ -94,6 +96,28 @@ def archive_places(lines: DataFrame, tz: str = "Asia/Shanghai", max_bytes: int =
     return scanned.select(*POSITION, "day", "hour", (F.col("_before") / F.lit(int(max_bytes))).cast("int").alias("part"))
 
 
+def archive_places_by_age(lines: DataFrame, tz: str = "Asia/Shanghai", max_bytes: int = ROLL_BYTES,
+                          max_age_s: int = ROLL_AGE_S) -> DataFrame:
+    """The archive day and part of each distinct record, without its text, and when its part began.
+
+    A day's lines fill parts in the order of (timestamp, partition, offset).  A part closes once it holds
+    ``max_bytes``, or ``max_age_s`` after its first record; full hours play no role.
+    """
+    sizes = distinct_records(lines.select(*POSITION, "timestamp", (F.octet_length("line") + 1).cast("long").alias("nbytes")))
+    shaped = sizes.select(*POSITION, "nbytes", F.unix_micros("timestamp").alias("at"), local_day("timestamp", tz).alias("day"))
+    parts = greedy_parts(shaped, "day", ["at", "partition", "offset"], size="nbytes", at="at", max_size=int(max_bytes),
+                         max_span=int(max_age_s) * 1_000_000)
+    return parts.select(*POSITION, "day", "part", F.timestamp_micros("part_start").alias("part_start"))
+
+
+def archive_logs_by_size_or_age(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, tz: str = "Asia/Shanghai",
+                                max_bytes: int = ROLL_BYTES, max_age_s: int = ROLL_AGE_S) -> DataFrame:
+    """Daily archive layout of a topic whose files close by size, or by age after their first record."""
+    lines = topic_lines(read_table(spark, root, "topic_records"), topic)
+    places = archive_places_by_age(lines, tz, max_bytes, max_age_s)
+    return distinct_records(lines).join(places, POSITION).select(*POSITION, "day", "part", "part_start", "line")
+
+
 def archive_parts(lines: DataFrame, tz: str = "Asia/Shanghai", max_bytes: int = ROLL_BYTES,
                   blocks: int | None = None) -> DataFrame:
     """Each distinct line with its archive day, hour and part (see ``archive_places``)."""

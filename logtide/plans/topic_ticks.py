@@ -15,9 +15,10 @@ from logtide.functions.ticks import parse_tick_line
 from logtide.functions.time import epoch_ms
 from logtide.functions.time import window_start
 from logtide.operators.lateness import is_late, window_end, with_watermark_before
-from logtide.operators.ordered import ordered_prefix
+from logtide.operators.ordered import block_count, ordered_prefix
 from logtide.operators.records import POSITION, distinct_records
 from logtide.operators.windows import window_sums
+from logtide.session import materialize
 from logtide.sources.tables import read_table
 
 
@@ -82,22 +83,30 @@ def merged_watermark_audit(records: DataFrame, partitions: int, topic: str = "pr
     Partition ``p`` has watermark ``W_p`` = the greatest valid event time among
     its records consumed earlier (0 when none); the job's watermark is the
     minimum over all ``partitions`` partitions minus ``delay_ms``, so an idle
-    or lagging partition holds it back.  All partition maxima are computed in
-    one ordered scan, one column per partition.
+    or lagging partition holds it back.
+
+    ``W_p`` is a step function that only rises.  At any record, ``W_p`` is therefore what
+    the next step of ``p`` rises from, and later steps rise from more.  So the
+    minimum over partitions is the minimum over all later steps, whatever their
+    partition: one scan from the last record to the first, however many partitions there are.
     """
-    size_ms = int(size_s) * 1000
     slim = distinct_records(records.where(F.col("topic") == topic).select(*POSITION, "timestamp", "value"))
-    order = ["timestamp", "partition", "offset"]
     p = parse_tick_line(decode_utf8("value"))
-    parsed = slim.select(*order, p["key"].alias("key"), p["ms"].alias("event_ms"),
-                         *[F.when(F.col("partition") == i, p["ms"]).alias(f"_ms_p{i}") for i in range(partitions)])
-    scanned = ordered_prefix(parsed, order, [f"_ms_p{i}" for i in range(partitions)],
-                             [f"_wm_p{i}" for i in range(partitions)], how="max")
-    floors = [F.greatest(F.coalesce(F.col(f"_wm_p{i}"), F.lit(0)), F.lit(0)) for i in range(partitions)]
-    merged = (F.least(*floors) if partitions > 1 else floors[0]) - F.lit(int(delay_ms))
-    return (scanned.where(F.col("event_ms").isNotNull())
-            .select("partition", "offset", "timestamp", "key", "event_ms", merged.cast("long").alias("watermark_ms"))
-            .withColumn("is_late", is_late("event_ms", size_ms)))
+    blocks = block_count(slim)
+    valid = materialize(slim.select("timestamp", "partition", "offset", p["key"].alias("key"), p["ms"].alias("event_ms"))
+                        .where(F.col("event_ms").isNotNull()))
+    # After its last step a partition stays where it is; one without records stays at 0.
+    last = valid.groupBy("partition").agg(F.max("event_ms").alias("ms")).agg(F.count("*").alias("n"), F.min("ms").alias("ms")).first()
+    end = max(last.ms, 0) if last.n >= partitions and last.ms is not None else 0
+
+    own = ordered_prefix(valid, ["timestamp", "offset"], "event_ms", "_before", group_by=["partition"], blocks=blocks)
+    before = F.greatest(F.coalesce("_before", F.lit(0)), F.lit(0))
+    steps = own.select("*", F.when(F.col("event_ms") > before, -before).alias("_step"), (-F.unix_micros("timestamp")).alias("_back"),
+                       (-F.col("partition")).alias("_back_partition"), (-F.col("offset")).alias("_back_offset"))
+    scanned = ordered_prefix(steps, ["_back", "_back_partition", "_back_offset"], "_step", "_later", blocks=blocks)
+    merged = -F.greatest("_step", "_later", F.lit(-end)) - int(delay_ms)
+    return (scanned.select("partition", "offset", "timestamp", "key", "event_ms", merged.cast("long").alias("watermark_ms"))
+            .withColumn("is_late", is_late("event_ms", int(size_s) * 1000)))
 
 
 def topic_tick_window_sums(spark: SparkSession, root: str, topic: str = "prod-ticks", size_s: int = 60,
