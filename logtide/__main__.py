@@ -20,9 +20,9 @@ import argparse
 import inspect
 import sys
 
-from logtide.plans import applications, cells, consumers, delivery, documents, records, ticks, topic_ticks
+from logtide.plans import applications, cells, consumers, delivery, documents, records, ticks, topic_ticks, word_trends
 
-MODULES = (documents, cells, records, topic_ticks, ticks, consumers, delivery, applications)
+MODULES = (documents, cells, records, topic_ticks, ticks, consumers, delivery, applications, word_trends)
 
 
 def jobs() -> dict:
@@ -85,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--root", help="archive what has arrived since the last run here, then stop")
     archive.add_argument("--tz", default="Asia/Shanghai")
     archive.add_argument("--max-bytes", type=int, default=delivery.ROLL_BYTES, help="roll size of files under --root")
+    archive.add_argument("--max-age-s", type=int, help="keep files by day alone and close them this long after their first record")
     cell = stream.add_parser("cells", help="topic -> wide-column cells")
     _source_args(cell)
     cell.add_argument("--table", required=True)
@@ -126,7 +127,7 @@ def _start_stream(spark, args):
     if args.job == "archive" and args.root:
         del common["available_now"]
         return streaming.archive_topic(spark, args.topic, args.root, args.checkpoint, tz=args.tz,
-                                       max_bytes=args.max_bytes, **common)
+                                       max_bytes=args.max_bytes, max_age_s=args.max_age_s, **common)
     common["trigger_seconds"] = args.trigger_seconds
     if args.job == "ingest":
         return streaming.start_ingest_to_index(spark, args.topic, args.index_root, args.checkpoint,

@@ -8,6 +8,8 @@ stream writes are exactly the rows the batch job returns.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from logtide.functions.time import epoch_ms, local_day, local_hour
 from logtide.operators.cuts import greedy_parts
 from logtide.operators.ordered import ordered_prefix
 from logtide.operators.records import POSITION, distinct_records
+from logtide.sinks.bulk import MAX_BYTES, MAX_DOCUMENTS, RehearsalEngine, send_documents
+from logtide.sinks.cells import RANGES, key_range, spread_key
 from logtide.sources.tables import read_table
 
 DEFAULT_TOPIC = "prod-app-json"
@@ -146,6 +150,13 @@ def logs_to_cells(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) ->
     return line_cells(lines)
 
 
+def logs_to_spread_cells(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, ranges: int = RANGES) -> DataFrame:
+    """The cells of ``logs_to_cells`` under keys that spread the writes of any moment over all key ranges."""
+    cells = logs_to_cells(spark, root, topic).withColumnRenamed("row_key", "time_key")
+    return cells.select("time_key", spread_key("time_key", ranges).alias("row_key"), key_range("time_key", ranges).alias("key_range"),
+                        "family", "qualifier", "value")
+
+
 def logs_to_cells_millis_key(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC,
                              family: str = "cf", qualifier: str = "data") -> DataFrame:
     """Cells keyed by ingest millisecond alone, as a per-millisecond writer leaves them.
@@ -179,6 +190,21 @@ def ingest_logs_to_index(spark: SparkSession, root: str, topic: str = DEFAULT_TO
     return _documents(spark, root, records, topic, index_name, doc_type)
 
 
+def bulk_index_logs(spark: SparkSession, root: str, longest_data: int = 10_000, max_documents: int = MAX_DOCUMENTS,
+                    max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Rehearse a bulk load of all indexed topics: each document, and whether an engine would store or refuse it.
+
+    The engine is one that takes up to ``longest_data`` bytes of data and fails every first attempt.  A real
+    load passes its own connection to ``sinks.bulk.send_documents``.
+    """
+    targets = read_table(spark, root, "topics").where("index_name is not null").select(
+        "topic", F.col("index_name").alias("_index"), F.col("doc_type").alias("_type"))
+    lines = topic_lines(distinct_records(read_table(spark, root, "topic_records").select(*POSITION, "timestamp", "value")))
+    documents = index_documents(lines.join(targets, "topic"), F.col("_index"), F.col("_type"))
+    return send_documents(documents, partial(RehearsalEngine, int(longest_data)), max_documents=max_documents, max_bytes=max_bytes,
+                          wait_s=0)
+
+
 def offsets_from_time(records: DataFrame, start: str) -> DataFrame:
     """Per topic and partition, the smallest offset whose record time is at or after ``start`` (``start_offset``)."""
     return (records.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.documents import document_data, document_shape
@@ -52,6 +52,16 @@ def top_documents(spark: SparkSession, root: str, index_name: str = DEFAULT_INDE
     return docs.orderBy(F.desc_nulls_last("data"), F.asc("doc_id")).limit(int(n))
 
 
+def top_documents_per_index(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """The ``n`` documents with the greatest ``data`` of every index and type, numbered from 1 by ``place``.
+
+    One pass over the index: each task keeps its own top ``n`` of a group before anything is shuffled.
+    """
+    docs = _docs(spark, root).select("index_name", "doc_type", "doc_id", document_data("source").alias("data"))
+    order = Window.partitionBy("index_name", "doc_type").orderBy(F.desc_nulls_last("data"), F.asc("doc_id"))
+    return docs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= int(n))
+
+
 def unwrap_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its recovered line (``data``) and body ``shape``."""
     return _docs(spark, root).select("doc_id", "index_name", "doc_type", document_data("source").alias("data"),
@@ -126,6 +136,11 @@ SELECT doc_id, {_DATA_SQL} AS data, source FROM index_docs
 WHERE index_name = 'app-json-2026.03.04' AND doc_type = 'log'
 ORDER BY data DESC NULLS LAST, doc_id LIMIT 1000"""
 
+TOP_DOCUMENTS_PER_INDEX_SQL = f"""
+SELECT index_name, doc_type, doc_id, data, row_number() OVER (
+    PARTITION BY index_name, doc_type ORDER BY data DESC NULLS LAST, doc_id) AS place
+FROM (SELECT *, {_DATA_SQL} AS data FROM index_docs) QUALIFY place <= 100"""
+
 UNWRAP_DOCUMENTS_SQL = f"""
 SELECT doc_id, index_name, doc_type, {_DATA_SQL} AS data,
        CASE WHEN json_type(source, '$.data') IS NULL THEN 'missing_data'

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators.records import POSITION, distinct_records
@@ -21,50 +21,58 @@ def _runs(spark: SparkSession, places: str, file: str = "") -> set[str]:
     return {(s.getPath().getParent() if file else s.getPath()).getName() for s in found}
 
 
-def _write_run(lines: DataFrame, root: str, run: str) -> None:
+def _write_run(lines: DataFrame, root: str, run: str, by: Sequence[str]) -> None:
     """Write the text of a run's parts that are not there yet, then mark the run as done."""
     spark, folder = lines.sparkSession, f"{root}/_places/{run}"
-    places = spark.read.parquet(folder)
-    there = [p for p in places.select(*PART).distinct().collect()
-             if path_exists(spark, f"{root}/day={p.day}/hour={p.hour}/part={p.part}")]
-    for p in there:
-        places = places.where(~((F.col("day") == p.day) & (F.col("hour") == p.hour) & (F.col("part") == p.part)))
+    places = _places(spark, root, [run])
+    there = [p for p in places.select(*by).distinct().collect()
+             if path_exists(spark, "/".join([root, *(f"{c}={p[c]}" for c in by)]))]
+    if there:
+        places = places.join(F.broadcast(spark.createDataFrame(there, places.select(*by).schema)), list(by), "left_anti")
     # One task writes each part as one file, in the order of the records.
-    (distinct_records(lines).join(places, POSITION).repartition(*PART)
-     .sortWithinPartitions(*PART, "timestamp", "partition", "offset")
-     .select(*PART, F.col("line").alias("value"))
-     .write.mode("append").partitionBy(*PART).text(root))
+    (distinct_records(lines).join(places, POSITION).repartition(*by)
+     .sortWithinPartitions(*by, "timestamp", "partition", "offset")
+     .select(*by, F.col("line").alias("value"))
+     .write.mode("append").partitionBy(*by).text(root))
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_done")
     marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, False).close()
 
 
-def append_archive(lines: DataFrame, root: str, place: Callable[[DataFrame], DataFrame]) -> None:
-    """Add lines to the text files ``root/day=<day>/hour=<h>/part=<p>/``, each record once.
+def _places(spark: SparkSession, root: str, runs: Iterable[str]) -> DataFrame:
+    """The records that runs have listed, with their parts."""
+    listed = spark.read.option("basePath", f"{root}/_places").parquet(*(f"{root}/_places/{run}" for run in sorted(runs)))
+    return listed.withColumn("day", F.col("day").cast("string")).drop("run")
 
-    ``lines`` are (topic, partition, offset, timestamp, line), and ``place`` gives such
-    lines their day, hour and part (see ``plans.delivery.archive_places``).  Records
-    archived before are left out; new ones of an archived hour become further parts.
 
-    Each run lists its records under ``root/_places`` before it writes their text.  A run
-    that stops in between is completed by the next one, given the same lines.
+def append_archive(lines: DataFrame, root: str, place: Callable[[DataFrame], DataFrame], day: Column,
+                   by: Sequence[str] = PART) -> None:
+    """Add lines to the text files ``root/day=<day>/.../part=<p>/``, each record once.
+
+    ``lines`` are (topic, partition, offset, timestamp, line), ``day`` is their archive day, and ``place``
+    gives such lines the columns ``by``, from ``day`` to ``part`` (see ``plans.delivery.archive_places``).
+    Records archived before are left out; new ones of an archived day and hour become further parts.
+
+    Each run lists its records under ``root/_places`` before it writes their text, by day, so that later runs
+    read only the lists of the days that they touch.  A run that stops in between is completed by the
+    next one, given the same lines.
     """
-    spark, root = lines.sparkSession, root.rstrip("/")
-    places = f"{root}/_places"
+    spark, root, above = lines.sparkSession, root.rstrip("/"), list(by[:-1])
     # A list without _SUCCESS was never complete, and no text was written from it.
-    listed = _runs(spark, places, "_SUCCESS")
-    for run in sorted(listed - _runs(spark, places, "_done")):
-        _write_run(lines, root, run)
+    listed = _runs(spark, f"{root}/_places", "_SUCCESS")
+    for run in sorted(listed - _runs(spark, f"{root}/_places", "_done")):
+        _write_run(lines, root, run, by)
     new, shift = lines, None
     if listed:
-        known = spark.read.parquet(*[f"{places}/{run}" for run in sorted(listed)])
+        days = [r[0] for r in lines.select(day.cast("string")).distinct().collect()]
+        known = _places(spark, root, listed).where(F.col("day").isin(days))
         new = lines.join(known, POSITION, "left_anti")
-        shift = known.groupBy("day", "hour").agg((F.max("part") + 1).alias("_parts"))
+        shift = known.groupBy(*above).agg((F.max("part") + 1).alias("_parts"))
     if new.isEmpty():
         return
-    placed = place(new).select(*POSITION, *PART)
+    placed = place(new).select(*POSITION, *by)
     if shift is not None:
-        placed = (placed.join(shift, ["day", "hour"], "left")
+        placed = (placed.join(shift, above, "left")
                   .withColumn("part", F.col("part") + F.coalesce("_parts", F.lit(0))).drop("_parts"))
     run = f"run={uuid4()}"
-    placed.write.parquet(f"{places}/{run}")
-    _write_run(lines, root, run)
+    placed.write.partitionBy("day").parquet(f"{root}/_places/{run}")
+    _write_run(lines, root, run, by)

@@ -13,18 +13,23 @@ INSERT consumer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtide.functions.time import local_day
-from logtide.operators.records import POSITION
-from logtide.plans.delivery import ROLL_BYTES, archive_places, drop_containing, index_documents, line_cells, topic_lines
+from logtide.operators.records import POSITION, distinct_records
+from logtide.plans.delivery import ROLL_BYTES, archive_places, archive_places_by_age, drop_containing, index_documents, line_cells, topic_lines
+from logtide.plans.word_trends import hourly_word_summaries
+from logtide.session import materialize
 from logtide.sinks.archive import append_archive
-from logtide.sinks.cells import upsert_cells
+from logtide.sinks.bulk import send_documents
+from logtide.sinks.cells import spread_key, upsert_cells
 from logtide.sinks.index import upsert_documents
 from logtide.sinks.jdbc import append_rows
-from logtide.sources.tables import path_exists
+from logtide.sinks.versions import VersionedTable
 from logtide.sources.topics import topic_stream
 
 
@@ -74,6 +79,52 @@ def start_ingest_to_index(spark: SparkSession, topic: str, index_root: str, chec
     return _start(docs.writeStream.foreachBatch(write), checkpoint, available_now, trigger_seconds)
 
 
+def start_bulk_index(spark: SparkSession, topic: str, connect: Callable, refused: str, checkpoint: str, *,
+                     index_name: str, doc_type: str, requests: dict | None = None, trigger_seconds: int = 5,
+                     available_now: bool = False, **source) -> StreamingQuery:
+    """Stream a topic into a search engine in bulk requests, and keep refused documents with their reason.
+
+    ``connect`` and the limits in ``requests`` go to ``sinks.bulk.send_documents``.  Refused documents are kept by id in a
+    table under ``refused`` (see ``refused_documents``).  A batch that is repeated after a stop
+    sends its documents again under the same ids, so nothing is lost or doubled.
+    """
+    documents = index_documents(topic_lines(topic_stream(spark, topic, **source)), index_name, doc_type)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sent = materialize(send_documents(batch, connect, **(requests or {})))
+        refused_documents(refused).put(sent.where("status = 'refused'").drop("status"))
+
+    return _start(documents.writeStream.foreachBatch(write), checkpoint, available_now, trigger_seconds)
+
+
+def refused_documents(root: str) -> VersionedTable:
+    """The table of documents that an engine refused."""
+    return VersionedTable(root, "index_name string, doc_type string, doc_id string, data string, reason string",
+                          ("index_name", "doc_type", "doc_id"), "doc_id")
+
+
+def start_word_summaries(spark: SparkSession, topic: str, summaries: str, checkpoint: str, *, tz: str = "Asia/Shanghai",
+                         trigger_seconds: int = 60, available_now: bool = False, **source) -> StreamingQuery:
+    """Keep one small summary of a topic's words for each hour and batch (see ``plans.word_trends``).
+
+    Read them with ``word_summaries(summaries).read(spark)`` for ``frequent_words``.  Lines are read once;
+    a record delivered again in a later batch counts again.
+    """
+    lines = topic_lines(topic_stream(spark, topic, **source))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = materialize(hourly_word_summaries(distinct_records(batch), tz))
+        word_summaries(summaries).put(found.select("day", "hour", F.lit(f"{topic}-{batch_id}").alias("batch"), "summary"))
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now, trigger_seconds)
+
+
+def word_summaries(root: str) -> VersionedTable:
+    """The table of hourly word summaries."""
+    sketch = "struct<sketch: binary, maxItemsTracked: int, itemDataType: string, itemDataTypeDDL: string>"
+    return VersionedTable(root, f"day string, hour int, batch string, summary {sketch}", ("day", "hour", "batch"), "batch")
+
+
 def start_relay(spark: SparkSession, topic: str, output: str, checkpoint: str, *, needle: str | None = None,
                 trigger_seconds: int = 5,
                 available_now: bool = False, **source) -> StreamingQuery:
@@ -111,27 +162,39 @@ def compact_archive(spark: SparkSession, staging: str, root: str, tz: str = "Asi
     if days is not None:
         staged = staged.where(F.col("day").cast("string").isin([str(d) for d in days]))
     lines = staged.select(*POSITION, "timestamp", "line")
-    append_archive(lines, root, lambda new: archive_places(new, tz, max_bytes))
+    append_archive(lines, root, lambda new: archive_places(new, tz, max_bytes), local_day("timestamp", tz))
 
 
 def archive_topic(spark: SparkSession, topic: str, root: str, checkpoint: str, *, tz: str = "Asia/Shanghai",
-                  max_bytes: int = ROLL_BYTES, **source) -> None:
-    """Archive what a topic has received since the last run: day and hour in ``tz``, files of ``max_bytes``.
+                  max_bytes: int = ROLL_BYTES, max_age_s: int | None = None, **source) -> None:
+    """Archive what a topic has received since the last run, in files of ``max_bytes`` for each day and hour in ``tz``.
 
-    Lines are staged in ``root/_staged`` first, so a stopped run neither loses nor repeats any.
+    With ``max_age_s``, files are kept by day alone and close by size or that long after their first record.
+    A run reads the new records and the position lists of the days that they touch.  A stopped run
+    neither loses nor repeats any.
     """
-    staging = f"{root.rstrip('/')}/_staged"
-    start_archive(spark, topic, staging, checkpoint, tz=tz, available_now=True, **source).awaitTermination()
-    if path_exists(spark, staging):
-        compact_archive(spark, staging, root, tz, max_bytes)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if max_age_s is None:
+            append_archive(batch, root, lambda new: archive_places(new, tz, max_bytes), local_day("timestamp", tz))
+        else:
+            append_archive(batch, root, lambda new: archive_places_by_age(new, tz, max_bytes, max_age_s),
+                           local_day("timestamp", tz), ("day", "part"))
+
+    lines = topic_lines(topic_stream(spark, topic, **source))
+    _start(lines.writeStream.foreachBatch(append), checkpoint, True, 0).awaitTermination()
 
 
 def start_cells(spark: SparkSession, topic: str, table: str, checkpoint: str, *, family: str = "cf",
-                qualifier: str = "data", cells_format: str | None = None, cells_options: dict | None = None, trigger_seconds: int = 5,
+                qualifier: str = "data", ranges: int | None = None, cells_format: str | None = None, cells_options: dict | None = None, trigger_seconds: int = 5,
                 available_now: bool = False, **source) -> StreamingQuery:
-    """Put each line as a cell keyed ``<ms>-<partition>-<offset>``; reruns leave cells unchanged."""
+    """Put each line as a cell keyed ``<ms>-<partition>-<offset>``; reruns leave cells unchanged.
+
+    With ``ranges``, keys spread over that many key ranges (see ``sinks.cells.read_time_span``), so that no range takes all writes.
+    """
     lines = topic_lines(topic_stream(spark, topic, **source))
     cells = line_cells(lines, family, qualifier)
+    if ranges is not None:
+        cells = cells.withColumn("row_key", spread_key("row_key", ranges))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert_cells(batch, table, cells_format, cells_options)
