@@ -17,11 +17,15 @@ _GROUPS = {"level": 2, "thread": 3, "logger": 4, "service": 5, "msg": 6}
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
-def json_log_fields(line: Column) -> Column:
-    """``FIELDS`` of a line that is one JSON object with an integer ``ts`` and all of ``TEXTS`` as strings, else null."""
+def json_line(line: Column) -> Column:
+    """A line that may be a JSON object, parsed into an array of what it holds; null for any other line."""
     # Inside brackets, anything after the object makes the line invalid instead of being ignored.
     whole = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(F.ltrim(line, F.lit(" \t\n\r")).startswith("{"), whole)
 
+
+def json_log_fields(whole: Column) -> Column:
+    """``FIELDS`` of a ``json_line`` with one object, an integer ``ts`` and all of ``TEXTS`` as strings, else null."""
     def member(name: str, kind: str, to: str) -> Column:
         value = F.try_variant_get(whole, f"$[0].{name}", "variant")
         return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", to))
@@ -45,6 +49,6 @@ def text_log_fields(line: Column, tz: str = "Asia/Shanghai") -> Column:
         *(F.lit(None).cast("string").alias(n) for n in OPTIONAL)))
 
 
-def log_fields(line: Column, tz: str = "Asia/Shanghai") -> Column:
-    """``FIELDS`` of a log line of either form; null for truncated or foreign lines and impossible times."""
-    return F.when(F.ltrim(line).startswith("{"), json_log_fields(line)).otherwise(text_log_fields(line, tz))
+def log_fields(line: Column, whole: Column, tz: str = "Asia/Shanghai") -> Column:
+    """``FIELDS`` of a log line of either form, given its ``json_line``; null for truncated or foreign lines and impossible times."""
+    return F.coalesce(json_log_fields(whole), text_log_fields(line, tz))

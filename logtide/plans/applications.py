@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.log_lines import FIELDS, log_fields
+from logtide.functions.log_lines import FIELDS, json_line, log_fields
 from logtide.functions.time import utc_floor
 from logtide.operators.records import POSITION, distinct_records
 from logtide.plans.delivery import topic_lines
@@ -23,7 +23,9 @@ def log_table(records: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
     and the others to the log table.  Text lines carry local times of zone ``tz``.
     """
     lines = topic_lines(distinct_records(records.select(*POSITION, "timestamp", "value")))
-    read = lines.select(*POSITION, log_fields(F.col("line"), tz).alias("_f"))
+    # A generator is computed once for each line, whatever is later selected from its result or filtered by it.
+    parsed = lines.select(*POSITION, "line", F.explode(F.array(json_line(F.col("line")))).alias("_json"))
+    read = parsed.select(*POSITION, F.explode(F.array(log_fields(F.col("line"), F.col("_json"), tz))).alias("_f"))
     return read.select(*POSITION, F.col("_f").isNotNull().alias("readable"), *(F.col("_f")[n].alias(n) for n in FIELDS))
 
 

@@ -98,3 +98,19 @@ def test_replay_from_a_time_gives_the_same_documents(spark, sf001):
     want = {f"{r.topic}-{r.partition}-{r.offset}" for r in records
             if r.value is not None and r.offset >= starts.get(r.partition, float("inf"))}
     assert {r[2] for r in replayed} == want
+
+
+def test_error_reports_parse_each_line_once(spark, sf001):
+    for job in (applications.error_signatures, applications.error_burst_alerts):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
+def test_json_lines_may_begin_with_any_json_white_space(spark):
+    from pyspark.sql import functions as F
+
+    from logtide.functions.log_lines import json_line, json_log_fields
+
+    body = '{"ts":1,"level":"INFO","service":"s","thread":"t","logger":"l","msg":"m"}'  # made up
+    lines = spark.createDataFrame([(space + body + space,) for space in ("", " ", "\t", "\n", "\r", " \r\n\t")] + [("\x0b" + body,)], "line string")
+    assert [r[0] for r in lines.select(json_log_fields(json_line(F.col("line"))).isNotNull()).collect()] == [True] * 6 + [False]
