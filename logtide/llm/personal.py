@@ -1,8 +1,9 @@
 """Personal numbers, dates and addresses replaced by pseudonyms of the same format.
 
-Card numbers (with a valid check digit), phone numbers, social security numbers, IPv4
-addresses, dates and the local part of mail addresses are permuted within their own
-format by a keyed Feistel network: a valid card number becomes another valid card number,
+Found are card numbers with a valid check digit, phone numbers (``+44 20 7946 0958`` in any
+spacing, ``(555) 123-4567``), social security numbers, IPv4 addresses, dates
+(``1987-04-12``, ``12.04.1987``, ``12/04/1987``, day before month) and the local part of mail
+addresses.  They are permuted within their own format by a keyed Feistel network: a valid card number becomes another valid card number,
 a date another date.  The permutation is one-to-one and depends on the key and the value
 alone, so equal values get equal pseudonyms in every document, however they are spaced.
 
@@ -13,7 +14,7 @@ shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,13 @@ FORMATS = {
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
     "day": r"(?<![\d.-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
+    "dotted": r"(?<![\d.])(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:1[89]|2[01])\d\d(?!\.?\d)",
+    "slashed": r"(?<![\d/])(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])/(?:1[89]|2[01])\d\d(?![\d/])",
+    "national": r"\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)",
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
 }
+#: International calling codes: one digit, two, or else three.
+CALLING_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: A run of digits that may hold card numbers beside others; it ends where another format begins.
 FORMATS["card"] = rf"(?<!\d)\d(?:(?![ -](?:{'|'.join(FORMATS.values())}))[ -]?\d){{12,}}+"
 #: Lengths of card numbers, the most common first, each with the letter that marks it in a run.
@@ -140,9 +146,15 @@ def _cards(run: Column, key: str) -> Column:
 
 
 def _phone(m: Column, key: str) -> Column:
-    country = F.regexp_extract(m, r"^\+(?:\d{1,3}(?=[ .(-])|\d)", 0)
-    rest = F.substring(m, F.length(country) + 1, F.length(m))
-    return F.concat(country, _refilled(rest, permuted(_digits(rest), _ten(_digits(rest)), key, "phone")))
+    """The calling code stays; it is told from the digits alone, so spacing changes nothing."""
+    code = F.length(F.regexp_extract(F.regexp_replace(m, r"\D", ""), CALLING_CODE, 0))
+    country = F.when(code == 1, F.regexp_extract(m, r"^\D*\d", 0)).when(code == 2, F.regexp_extract(m, r"^(?:\D*\d){2}", 0)).otherwise(
+        F.regexp_extract(m, r"^(?:\D*\d){3}", 0))
+    return _with(country, lambda c: F.concat(c, _national(F.substring(m, F.length(c) + 1, F.length(m)), key)))
+
+
+def _national(m: Column, key: str) -> Column:
+    return _refilled(m, permuted(_digits(m), _ten(_digits(m)), key, "phone"))
 
 
 def _address(m: Column, key: str) -> Column:
@@ -150,11 +162,11 @@ def _address(m: Column, key: str) -> Column:
     return F.array_join(permuted(octets, F.transform(octets, lambda _: F.lit(256).cast("long")), key, "address"), ".")
 
 
-def _day(m: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(m, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long")
+def _day(m: Column, key: str, form: str = "yyyy-MM-dd") -> Column:
+    day = F.datediff(F.try_to_date(m, form), F.lit(FIRST_DAY).cast("date")).cast("long")
     new = permuted(F.array(F.floor(day / 773), day % 773), F.array(F.lit(189).cast("long"), F.lit(773).cast("long")), key, "day")
     other = _with(new, lambda x: F.date_add(F.lit(FIRST_DAY).cast("date"), (F.get(x, 0) * 773 + F.get(x, 1)).cast("int")))
-    return F.coalesce(F.date_format(other, "yyyy-MM-dd"), m)
+    return F.coalesce(F.date_format(other, form), m)
 
 
 def _social(m: Column, key: str) -> Column:
@@ -179,7 +191,8 @@ def _mail(m: Column, key: str) -> Column:
     return F.concat(_with(codes, letters), F.lit("@"), F.substring_index(m, "@", -1))
 
 
-_MAPS = {"mail": _mail, "address": _address, "phone": _phone, "day": _day, "social": _social}
+_MAPS = {"mail": _mail, "address": _address, "phone": _phone, "day": _day, "dotted": partial(_day, form="dd.MM.yyyy"),
+         "slashed": partial(_day, form="dd/MM/yyyy"), "national": _national, "social": _social}
 
 
 def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFrame:

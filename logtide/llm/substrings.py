@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.functions.text import decode_utf8
 from logtide.llm.packed import _BASE, _BASE_INVERSE, _powers, mix, pieces, text_bytes
 from logtide.session import materialize
 from logtide.sources.tables import read_table
@@ -305,9 +306,13 @@ def _kept(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """What the removal of repeated 400-byte strings leaves of every document, with sizes and a digest."""
+    """What the removal of repeated 400-byte strings leaves of every document, with sizes and a digest.
+
+    ``text`` is what is left; a character that a removed run cuts in two becomes U+FFFD there.
+    """
     found = without_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return found.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        decode_utf8("kept").alias("text"))
