@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.log_lines import FIELDS, json_line, log_fields
-from logtide.functions.time import utc_floor
+from logtide.functions.time import local_day, utc_floor
 from logtide.operators.records import POSITION, distinct_records
 from logtide.plans.delivery import topic_lines
+from logtide.session import materialize
 from logtide.sources.tables import read_table
 
 WINDOW_MINUTES = 10
@@ -39,6 +40,11 @@ def _errors(spark: SparkSession, root: str) -> DataFrame:
     return structured_log_table(spark, root).where(F.col("readable") & (F.col("level") == "ERROR"))
 
 
+def _signature() -> Column:
+    """The first line of a message with each number in it replaced by ``#``."""
+    return F.regexp_replace(F.substring_index("msg", "\n", 1), "[0-9]+", "#")
+
+
 def error_signatures(spark: SparkSession, root: str) -> DataFrame:
     """Errors grouped by the first line of their message, with each number in it replaced by ``#``.
 
@@ -46,9 +52,8 @@ def error_signatures(spark: SparkSession, root: str) -> DataFrame:
     message.  Errors are combined per signature and service first, so a signature that
     floods the logs is one row per service and task before it is shuffled.
     """
-    signature = F.regexp_replace(F.substring_index("msg", "\n", 1), "[0-9]+", "#")
     first = F.min(F.struct("event_time", *POSITION, "msg"))
-    per_service = (_errors(spark, root).groupBy(signature.alias("signature"), "service")
+    per_service = (_errors(spark, root).groupBy(_signature().alias("signature"), "service")
                    .agg(F.count(F.lit(1)).alias("n"), first.alias("first"), F.max("event_time").alias("last")))
     return (per_service.groupBy("signature")
             .agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("services"), F.min("first").alias("first"),
@@ -70,3 +75,54 @@ def error_burst_alerts(spark: SparkSession, root: str, factor: float = 3, min_er
     return (counts.withColumn("previous_hour", F.coalesce(F.sum("errors").over(hour_before), F.lit(0)))
             .withColumn("is_alert", (F.col("errors") >= min_errors)
                         & (F.col("errors") * windows > F.lit(factor) * F.col("previous_hour"))))
+
+
+def incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents: unbroken runs of windows in which some service has an alert, with what went wrong in them.
+
+    An incident's errors are those of the services that had an alert in it, from its first window to its
+    last.  Returns their number, the first of them, and the service and signature with the most.
+    """
+    step, start = WINDOW_MINUTES * 60, F.unix_seconds("window_start")
+    alerts = materialize(error_burst_alerts(spark, root).where("is_alert").select("service", "window_start"))
+    # One row per window of the whole period, whatever the number of services, so one task can order them.
+    windows = alerts.select("window_start").distinct()
+    begins = (start - F.lag(start).over(Window.orderBy("window_start")) > step) | F.lag(start).over(Window.orderBy("window_start")).isNull()
+    numbered = windows.withColumn("incident", F.sum(begins.cast("int")).over(Window.orderBy("window_start")))
+    spans = numbered.groupBy("incident").agg(F.min("window_start").alias("started_at"),
+                                             (F.max("window_start") + F.expr(f"interval {step} seconds")).alias("ended_at"))
+    hit = alerts.join(numbered, "window_start").select("incident", "service").distinct()
+    # Every window between start and end has an alert of some service, so the incident of an error follows from its window.
+    counts = (_errors(spark, root).groupBy(utc_floor("event_time", step * 1_000_000).alias("window_start"), "service",
+                                           _signature().alias("signature"))
+              .agg(F.count("*").alias("n"), F.min("event_time").alias("first")))
+    errors = materialize(counts.join(numbered, "window_start").join(hit, ["incident", "service"])
+                         .groupBy("incident", "service", "signature").agg(F.sum("n").alias("n"), F.min("first").alias("first")))
+
+    def most(column: str) -> DataFrame:
+        return errors.groupBy("incident", column).agg(F.sum("n").alias("n")).groupBy("incident").agg(
+            F.min(F.struct((-F.col("n")).alias("n"), column)).alias(f"top_{column}"))
+
+    totals = errors.groupBy("incident").agg(F.count_distinct("service").alias("services"), F.sum("n").alias("errors"),
+                                            F.min("first").alias("first_error_at"))
+    return spans.join(totals, "incident").join(most("service"), "incident").join(most("signature"), "incident").select(
+        "started_at", "ended_at", "services", "errors", "first_error_at", F.col("top_service.service").alias("top_service"),
+        F.col("top_signature.signature").alias("top_signature"), (-F.col("top_signature.n")).alias("signature_errors"))
+
+
+def operation_latency(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
+    """How long operations take, from the durations (``123ms``) in log messages, per service, operation and day.
+
+    An operation is a message with its numbers replaced.  Quantiles come from a mergeable sketch with a
+    rank error of 1/``accuracy``; days are those of Asia/Shanghai.
+    """
+    line = F.substring_index("msg", "\n", 1)
+    found = F.regexp_extract_all(line, F.lit(r"(?<![0-9])(?<!\.)([0-9]+)ms(?![\p{L}\p{Nd}])"), F.lit(1))
+    each = (structured_log_table(spark, root).where("readable")
+            .select("service", _signature().alias("operation"), local_day("event_time", "Asia/Shanghai").cast("string").alias("day"),
+                    F.explode(found).alias("text"))
+            .select("service", "operation", "day", F.col("text").try_cast("long").alias("ms")).where("ms is not null"))
+    ranks = F.percentile_approx("ms", [0.5, 0.95, 0.99], accuracy)
+    return (each.groupBy("service", "operation", "day").agg(F.count("*").alias("durations"), F.max("ms").alias("max_ms"), ranks.alias("_q"))
+            .select("service", "operation", "day", "durations", "max_ms",
+                    *(F.get("_q", i).alias(name) for i, name in enumerate(("p50_ms", "p95_ms", "p99_ms")))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import re
 from collections import Counter, defaultdict
 from zoneinfo import ZoneInfo
@@ -114,3 +115,41 @@ def test_json_lines_may_begin_with_any_json_white_space(spark):
     body = '{"ts":1,"level":"INFO","service":"s","thread":"t","logger":"l","msg":"m"}'  # made up
     lines = spark.createDataFrame([(space + body + space,) for space in ("", " ", "\t", "\n", "\r", " \r\n\t")] + [("\x0b" + body,)], "line string")
     assert [r[0] for r in lines.select(json_log_fields(json_line(F.col("line"))).isNotNull()).collect()] == [True] * 6 + [False]
+
+
+def test_incidents_equal_a_plain_count(spark, sf001):
+    sf001 = sf001.replace("sf0.01", "sf0.1")  # the smaller tables hold no alert
+    alerts = [r for r in applications.error_burst_alerts(spark, sf001).collect() if r.is_alert]
+    errors = applications._errors(spark, sf001).select("event_time", "service", applications._signature().alias("signature")).collect()
+    ten, runs = dt.timedelta(minutes=10), []
+    for start in sorted({a.window_start for a in alerts}):
+        if runs and runs[-1][1] == start:
+            runs[-1][1] = start + ten
+        else:
+            runs.append([start, start + ten])
+    expected = []
+    for start, end in runs:
+        services = {a.service for a in alerts if start <= a.window_start < end}
+        own = [e for e in errors if e.service in services and start <= e.event_time < end]
+        service, signature = (min(Counter(e[i] for e in own).items(), key=lambda x: (-x[1], x[0])) for i in (1, 2))
+        expected.append((start, end, len(services), len(own), min(e[0] for e in own), service[0], *signature))
+    got = applications.incident_report(spark, sf001).orderBy("started_at").collect()
+    assert [tuple(r) for r in got] == expected and expected
+
+
+def test_latency_quantiles_are_durations_near_their_rank(spark, sf001):
+    true = {}
+    for r in applications.structured_log_table(spark, sf001).where("readable").collect():
+        first = r.msg.split("\n")[0]
+        day = (r.event_time.replace(tzinfo=dt.timezone.utc) + dt.timedelta(hours=8)).strftime("%Y-%m-%d")
+        for text in re.findall(r"(?<![0-9.])([0-9]+)ms(?![^\W_])", first):
+            true.setdefault((r.service, re.sub("[0-9]+", "#", first), day), []).append(int(text))
+    got = {(r.service, r.operation, r.day): r for r in applications.operation_latency(spark, sf001).collect()}
+    assert set(got) == set(true) and true
+    for key, values in true.items():
+        values.sort()
+        row = got[key]
+        assert (row.durations, row.max_ms) == (len(values), values[-1])
+        for q, value in ((0.5, row.p50_ms), (0.95, row.p95_ms), (0.99, row.p99_ms)):
+            exact, slack = math.ceil(q * len(values)), max(1, len(values) / 100)
+            assert any(abs(i - exact) <= slack for i, v in enumerate(values, 1) if v == value)
