@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.log_lines import FIELDS, json_line, log_fields
 from logtide.functions.time import local_day, utc_floor
+from logtide.operators.ordered import ordered_prefix
 from logtide.operators.records import POSITION, distinct_records
 from logtide.plans.delivery import topic_lines
 from logtide.session import materialize
@@ -83,12 +84,14 @@ def incident_report(spark: SparkSession, root: str) -> DataFrame:
     An incident's errors are those of the services that had an alert in it, from its first window to its
     last.  Returns their number, the first of them, and the service and signature with the most.
     """
-    step, start = WINDOW_MINUTES * 60, F.unix_seconds("window_start")
+    step = WINDOW_MINUTES * 60
     alerts = materialize(error_burst_alerts(spark, root).where("is_alert").select("service", "window_start"))
-    # One row per window of the whole period, whatever the number of services, so one task can order them.
-    windows = alerts.select("window_start").distinct()
-    begins = (start - F.lag(start).over(Window.orderBy("window_start")) > step) | F.lag(start).over(Window.orderBy("window_start")).isNull()
-    numbered = windows.withColumn("incident", F.sum(begins.cast("int")).over(Window.orderBy("window_start")))
+    windows = alerts.select("window_start", F.unix_seconds("window_start").alias("at")).distinct()
+    follows = windows.select((F.col("at") + step).alias("at"), F.lit(True).alias("follows"))
+    begins = windows.join(follows, "at", "left").withColumn("begins", F.when(F.col("follows").isNull(), F.col("at")))
+    # An incident is named by its first window, which later ones take from the windows before them.
+    numbered = materialize(ordered_prefix(begins, ["at"], "begins", "begun", blocks=int(spark.conf.get("spark.sql.shuffle.partitions")))
+                           .select("window_start", F.coalesce("begins", "begun").alias("incident")))
     spans = numbered.groupBy("incident").agg(F.min("window_start").alias("started_at"),
                                              (F.max("window_start") + F.expr(f"interval {step} seconds")).alias("ended_at"))
     hit = alerts.join(numbered, "window_start").select("incident", "service").distinct()
