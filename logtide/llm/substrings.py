@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.text import decode_utf8
-from logtide.llm.packed import _BASE, _BASE_INVERSE, _powers, mix, pieces, text_bytes
+from logtide.llm.packed import _BASE, _BASE_INVERSE, _powers, free_name, mix, pieces, text_bytes
 from logtide.session import materialize
 from logtide.sources.tables import read_table
 
@@ -285,13 +285,17 @@ def without_repeats(documents: DataFrame, *, length: int = LENGTH, group: int =
 
     All copies of a passage go, the first one too.  ``kept`` is binary, since a run may
     end within a character; ``removed`` is an array of ``start, end`` byte offsets.  Null
-    and short texts keep all they have.  ``documents`` must not have columns of these names.
+    and short texts keep all they have.  Where ``documents`` has columns of these names, the
+    added ones get a number.
     """
+    a, b, removed, kept = (free_name(documents.columns, n) for n in ("text_a", "text_b", "removed", "kept"))
     # Two independent 64-bit hashes tell texts apart; equal texts share their spans.
-    keyed = documents.withColumns({"text_a": F.xxhash64("text"), "text_b": F.xxhash64(F.lit(1), "text")})
-    spans = repeated_spans(keyed.select("text_a", "text_b", "text"), length=length, group=group)
-    joined = keyed.join(spans.hint("shuffle_hash"), ["text_a", "text_b"], "left").drop("text_a", "text_b")
-    return joined.withColumn("removed", _merged(F.col("spans"), "start", "end", 0)).drop("spans").withColumn("kept", F.arrow_udf(_kept, "binary")("text", "removed"))
+    keyed = documents.withColumns({a: F.xxhash64("text"), b: F.xxhash64(F.lit(1), "text")})
+    spans = repeated_spans(keyed.select(F.col(a).alias("text_a"), F.col(b).alias("text_b"), "text"), length=length, group=group).select(
+        F.col("text_a").alias(a), F.col("text_b").alias(b), F.col("spans").alias(removed))
+    joined = keyed.join(spans.hint("shuffle_hash"), [a, b], "left").drop(a, b)
+    return joined.withColumn(removed, _merged(F.col(removed), "start", "end", 0)).withColumn(
+        kept, F.arrow_udf(_kept, "binary")("text", removed))
 
 
 def _kept(texts: pa.Array, removed: pa.Array) -> pa.Array:

@@ -101,3 +101,29 @@ def test_repeated_passages_match_brute_force(spark, group):
 
 def test_repeated_passages_of_an_empty_table(spark):
     assert substrings.without_repeats(spark.createDataFrame([], "doc_id long, text string")).where(F.size("removed") > 0).count() == 0
+
+
+def test_repeats_of_400_bytes_equal_brute_force(spark, tmp_path):
+    import hashlib
+    import random
+
+    random.seed(8)
+    passages = ["".join(random.choices("abcé ", k=n)) for n in (420, 399, 900)]  # made up
+    texts = [None, "", passages[0], f"x{passages[0]}y{passages[1]}", f"{passages[2]}--{passages[2]}", passages[1][:300], "z" * 450, f"q{passages[2][100:]}"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    data = [(t or "").encode() for t in texts]
+    places = {}
+    for i, d in enumerate(data):
+        for at in range(len(d) - 399):
+            places.setdefault(d[at:at + 400], []).append((i, at))
+    gone = {(i, b) for found in places.values() if len(found) > 1 for i, at in found for b in range(at, at + 400)}
+    for row in substrings.document_repeats(spark, str(tmp_path)).collect():
+        d, i = data[row.doc_id], row.doc_id
+        kept = bytes(d[b] for b in range(len(d)) if (i, b) not in gone)
+        runs = sum((i, b) in gone and (i, b - 1) not in gone for b in range(len(d)))
+        assert tuple(row)[1:5] == (len(d), len(d) - len(kept), runs, hashlib.sha256(kept).hexdigest())
+        assert row.text == kept.decode(errors="replace")
+    clashing = docs.selectExpr("text", "doc_id as kept", "1 as removed", "2 as text_a", "3 as spans")
+    assert substrings.without_repeats(clashing).columns == [*clashing.columns, "removed_1", "kept_1"]
+    assert substrings.without_repeats(clashing).where("size(removed_1) > 0").count() == len({i for i, _ in gone})
