@@ -35,23 +35,25 @@ def source_targets(sizes: DataFrame, weight: Column, most_epochs: float = MOST_E
     No target exceeds ``most_epochs`` times its source; the excess is shared among the
     other sources by weight, again and again.  The fixed point is found at once: all
     targets are ``least(level * weight, limit)`` for one level, so the sources reach
-    their limits in the order of limit over weight.
+    their limits in the order of limit over weight.  A source whose weight is null, not
+    a number or not above 0 gets the target 0.
     """
-    rated = sizes.withColumn("_weight", weight.cast("double")).withColumn("_limit", most_epochs * F.col("source_size")).where(
-        "_weight > 0 or _weight is null")
-    order = Window.orderBy(F.col("_limit") / F.col("_weight"), F.col("source").asc_nulls_last())
+    rated = sizes.withColumn("_weight", F.greatest(F.coalesce(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0)), F.lit(0.0)))
+    rated = rated.withColumn("_limit", most_epochs * F.col("source_size")).withColumn("_at", F.try_divide("_limit", "_weight"))
+    # Sources without a weight stand last, where they change no other source's share.
+    order = Window.orderBy(F.col("_at").asc_nulls_last(), F.col("source").asc_nulls_last())
     before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     total = F.sum("source_size").over(Window.partitionBy())
-    level = (total - F.coalesce(F.sum("_limit").over(before), F.lit(0))) / F.sum("_weight").over(after)
+    level = F.try_divide(total - F.coalesce(F.sum("_limit").over(before), F.lit(0)), F.sum("_weight").over(after))
     # The first source that stays under its limit sets the level for all after it.
     free = F.when(F.col("_level") * F.col("_weight") <= F.col("_limit"), F.col("_level"))
     return (rated.withColumn("_level", level)
             .withColumn("_level", F.min(F.struct(F.when(free.isNull(), 1).otherwise(0).alias("off"),
-                                                 (F.col("_limit") / F.col("_weight")).alias("at"), free.alias("level")))
+                                                 F.col("_at").alias("at"), free.alias("level")))
                         .over(Window.partitionBy())["level"])
-            .withColumn("target", F.coalesce(F.least(F.col("_level") * F.col("_weight"), F.col("_limit")),
-                                             F.col("_limit").cast("double")))
-            .drop("_weight", "_limit", "_level"))
+            .withColumn("target", F.when(F.col("_weight") > 0, F.coalesce(
+                F.least(F.col("_level") * F.col("_weight"), F.col("_limit")), F.col("_limit").cast("double"))).otherwise(0.0))
+            .drop("_weight", "_limit", "_at", "_level"))
 
 
 def cyclic_weights(most: int = 3) -> Column:
