@@ -1,11 +1,13 @@
 """Classifiers and the language model: held-out accuracy, and counts against a plain restatement."""
 
 import collections
+import functools
 import math
 import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logtide.llm import language_model, quality, toxicity
@@ -82,11 +84,73 @@ def test_language_model_baseline_and_passes(spark):
     assert np.allclose(*results) and max(results[0]) < 0
 
 
-def test_context_tree_gives_a_distribution():
+def test_context_tree_gives_a_distribution(spark):
     """After one context, the chances of all 256 next bytes add up to 1, and the seen ones lead."""
     context = int.from_bytes(b"abcd", "big") << 8
-    n = np.zeros(256, np.int64)
-    n[ord("e")], n[ord("f")] = 90, 10
-    strings = pd.DataFrame({"key": context + np.arange(256), "n": n})
-    chance = 10 ** language_model.tree_predictions(strings)["value"].to_numpy()
+    rows = [(context + i, {ord("e"): 90, ord("f"): 10}.get(i, 0)) for i in range(256)]
+    found = language_model.tree_predictions(spark.createDataFrame(rows, "key long, n long")).orderBy("key").toPandas()
+    chance = 10 ** found["value"].to_numpy()
     assert math.isclose(chance.sum(), 1) and chance.argmax() == ord("e") and 0.8 < chance.max() < 0.9
+
+
+def _tree_score(train, text, depth=5):
+    """Decimal logarithm of the text's chance, from the recursive definition of context-tree weighting."""
+    counts = collections.defaultdict(lambda: [0, 0])
+    children = collections.defaultdict(set)
+
+    def decisions(data):
+        data = bytes(depth) + data + b"\0"
+        for at in range(depth, len(data)):
+            for bit in range(8):
+                yield (bit, data[at] >> (8 - bit)), data[at - depth:at], data[at] >> (7 - bit) & 1
+
+    for number, known in enumerate((*train, text)):
+        for place, context, value in decisions(known):
+            for d in range(depth + 1):
+                counts[place, context[depth - d:]][value] += number < len(train)
+                if d:
+                    children[place, context[depth - d + 1:]].add(context[depth - d:])
+
+    @functools.cache
+    def alone(place, context):
+        a, b = counts[place, context]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def under(place, context):
+        return sum(weighted(place, c) for c in children[place, context])
+
+    @functools.cache
+    def weighted(place, context):
+        own = alone(place, context)
+        return own if len(context) == depth else float(np.logaddexp(own, under(place, context))) - math.log(2)
+
+    total = 0
+    for place, context, value in decisions(text):
+        chance = None
+        for d in range(depth, -1, -1):
+            node = place, context[depth - d:]
+            estimate = (counts[node][value] + 0.5) / (sum(counts[node]) + 1)
+            share = 1 if chance is None else 1 / (1 + math.exp(min(700, under(*node) - alone(*node))))
+            chance = share * estimate + (1 - share) * (chance or 0)
+        total += math.log10(chance)
+    return total
+
+
+def test_language_model_equals_the_definition(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_SUMMARIES", 0)
+    train = [t.encode() for _, t, _ in _texts(12, 4, lambda rng: "é" + str(rng.randrange(9)))] + [b"", b"aaaaaaaaaaaa"]
+    for text in ("bata keso zz", "", "aaaaaa"):
+        docs = spark.createDataFrame([(1, t.decode()) for t in train] + [(0, text)], "doc_id long, text string")
+        for most in (0, 50, 10**6):
+            got = language_model.score_texts(docs, F.col("doc_id") == 1, table_strings=most).where("doc_id = 0").first()
+            assert math.isclose(got.score, _tree_score(train, text.encode()), rel_tol=1e-9)
+
+
+def test_whole_subtrees_are_never_divided(monkeypatch):
+    monkeypatch.setattr(language_model, "STAGE_ROWS", 10)
+    subtree = np.repeat(np.arange(9), [1, 40, 3, 3, 9, 1, 25, 2, 6])
+    batches = pa.table({"subtree": subtree}).to_batches(max_chunksize=4)
+    tables = [t["subtree"].to_numpy() for t in language_model._whole_subtrees(iter(batches))]
+    assert len(tables) > 3 and (np.concatenate(tables) == subtree).all()
+    assert all(a[-1] < b[0] for a, b in zip(tables, tables[1:]))
