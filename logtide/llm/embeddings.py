@@ -1,12 +1,15 @@
 """Near-duplicate embeddings: exact threshold pairs by dual traversal of cover trees.
 
-Equal vectors are merged first, with their number.  The rest is dealt into blocks, and
-each block becomes a cover tree, built once: nested levels of nodes, each level with half
-the radius of the one above, where every vector lies within a node's covering radius.  Two
-trees are compared from the top.  A pair of nodes is dropped once their distance, less both covering
-radii, exceeds the threshold; pairs that remain at the lowest level are compared vector by
-vector in double precision.  Each pair of blocks is one group of a shuffle, so no task
-holds more than two blocks, and pairs are counted where they are found, not passed on.
+Equal vectors are merged first, with their number.  The rest is dealt into blocks: where
+the vectors form clusters, each goes to its nearest node in the top of a cover tree over a
+sample, so that blocks are compact; else at random.  Each block becomes a cover tree, built
+once: nested levels of nodes, each level with half the radius of the one above, where every
+vector lies within a node's covering radius.  Two blocks are compared only if their own
+covering radii allow a link between them, and two trees from the top.  A pair of nodes is
+dropped once their distance, less both covering radii, exceeds the threshold; pairs that
+remain at the lowest level are compared vector by vector in double precision.  Each pair of
+blocks is one group of a shuffle, so no task holds more than two blocks, and pairs are
+counted where they are found, not passed on.
 """
 
 from __future__ import annotations
@@ -26,6 +29,11 @@ from logtide.sources.tables import read_table
 LEAST_COSINE = 0.95
 #: Vectors of a block: two blocks and their distances take about 100 MB in a task.
 BLOCK = 4096
+#: Nodes that vectors are dealt to, and vectors in the sample that they are chosen from.
+MOST_NODES = 4096
+SAMPLE = 4096
+#: Blocks whose centres one task compares with as many others.
+CENTRES = 1024
 #: Radii of the levels, on the unit sphere.
 RADII = (1.0, 0.5, 0.25, 0.125)
 _SLACK = 1e-6
@@ -104,13 +112,74 @@ class _CoverTree:
         return order, np.searchsorted(self.parent[level + 1][order], np.arange(len(self.centres[level]) + 1))
 
 
+def _dealing_nodes(classes: DataFrame, most: int) -> np.ndarray:
+    """Unit vectors of the finest cover-tree level over a sample that has at most ``most`` nodes; none if all have more."""
+    sample = classes.orderBy(F.xxhash64("key")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
+    length = sample.map(len).mode()[0]
+    tree = _CoverTree.build(_unit(np.stack(sample[sample.map(len) == length])))
+    fitting = [centres for centres in tree.centres[:-1] if len(centres) <= most]
+    return tree.points[fitting[-1]] if fitting else np.zeros((0, length))
+
+
+def _nearest(nodes: np.ndarray):
+    """The number of the node nearest to a vector; 0 for vectors of another length."""
+
+    @F.pandas_udf("long")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        out, same = np.zeros(len(vectors), np.int64), np.flatnonzero(vectors.map(len) == nodes.shape[1])
+        for some in np.array_split(same, -(-len(same) // 1024) or 1):
+            if len(some):
+                out[some] = (_unit(np.stack(vectors.iloc[some])) @ nodes.T).argmax(axis=1)
+        return pd.Series(out)
+
+    return nearest
+
+
+def _deal(classes: DataFrame, block: int) -> DataFrame:
+    """Add ``length`` and ``block``: vectors of one length, near the same node, about ``block`` of them at most."""
+    blocks = -(-classes.count() // block)
+    nodes = _dealing_nodes(classes, min(MOST_NODES, 2 * blocks)) if blocks > 1 else np.zeros((0, 0))
+    dealt = classes.withColumn("length", F.size("embedding").cast("long")).withColumn(
+        "node", _nearest(nodes)("embedding") if len(nodes) > 1 else F.lit(0).cast("long"))
+    if len(nodes) > 1:
+        dealt = materialize(dealt)
+    parts = dealt.groupBy("length", "node").agg(F.ceil(F.count("*") / block).alias("parts"))
+    # 31 bits for the length, 12 for the node and 20 for the part of its vectors.
+    number = F.shiftleft("length", 32) + F.shiftleft("node", 20) + F.pmod(F.xxhash64("key"), F.col("parts"))
+    return dealt.join(parts, ["length", "node"]).withColumn("block", number)
+
+
 def _pack(group: pd.DataFrame) -> pd.DataFrame:
-    """A block as one row, with its cover tree."""
+    """A block as one row, with its cover tree, and the ball that holds its vectors."""
     points = np.stack(group["embedding"])
     tree, file = _CoverTree.build(_unit(points)), BytesIO()
     levels = {f"{name}{k}": level for name in ("centres", "parent", "reach") for k, level in enumerate(getattr(tree, name))}
     np.savez(file, points=points, ids=group["id"].to_numpy(np.int64), copies=group["copies"].to_numpy(np.int64), **levels)
-    return pd.DataFrame({"block": [group["block"].iloc[0]], "tree": [file.getvalue()]})
+    centre = tree.points.mean(axis=0)
+    return pd.DataFrame({"block": [group["block"].iloc[0]], "length": [group["length"].iloc[0]], "centre": [centre],
+                         "radius": [np.linalg.norm(tree.points - centre, axis=1).max()], "tree": [file.getvalue()]})
+
+
+def _block_pairs(packed: DataFrame, cosine: float) -> DataFrame:
+    """``a, b`` with a <= b: the pairs of blocks, each with itself too, whose balls are near enough for a link."""
+    most = float(np.sqrt(2 - 2 * cosine)) + _SLACK
+
+    def near(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        one, two = (group[group["chunk"] == k] for k in key[1:])
+        found = []
+        if len(one) and len(two):
+            x, y, reach = np.stack(one["centre"]), np.stack(two["centre"]), two["radius"].to_numpy()
+            for block, centre, radius in zip(one["block"], x, one["radius"], strict=True):
+                close = two["block"].to_numpy()[np.linalg.norm(y - centre, axis=1) <= most + radius + reach]
+                found.append(np.stack([np.minimum(block, close), np.maximum(block, close)], axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+        return pd.DataFrame(pairs, columns=["a", "b"])
+
+    chunks = -(-packed.count() // CENTRES) or 1
+    balls = packed.select("block", "length", "centre", "radius", F.pmod(F.xxhash64("block"), F.lit(chunks)).alias("chunk"))
+    balls = balls.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    return balls.groupBy("length", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y")).applyInPandas(
+        near, "a long, b long")
 
 
 def _unpack(packed: bytes) -> tuple[_CoverTree, np.ndarray, np.ndarray]:
@@ -176,8 +245,6 @@ def _compare(cosine: float):
     """Compare the two blocks of a group (or one with itself): the links of each vector here, and its group's root."""
 
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        if key[0] != key[1] and len(group) == 1:  # the other block is empty
-            return pd.DataFrame({"id": [], "links": [], "to": []}, dtype=np.int64)
         trees, ids, copies = map(list, zip(*map(_unpack, group.sort_values("block")["tree"]), strict=True))
         links, shift = [np.zeros(len(i), np.int64) for i in ids], len(ids[0]) if len(trees) == 2 else 0
         ids, root = np.concatenate(ids), np.arange(sum(map(len, ids)))
@@ -206,18 +273,14 @@ def near_duplicates(vectors: DataFrame, *, least_cosine: float = LEAST_COSINE, b
     classes = materialize(rows.where("embedding is not null").groupBy("key").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first"), F.any_value("embedding").alias("embedding"))
         .withColumn("id", F.monotonically_increasing_id()))
-    blocks = -(-classes.count() // block) or 1
-
-    # Vectors of one length only can be compared, so each length has blocks of its own.
-    length = F.size("embedding").cast("long")
-    packed = materialize(classes.withColumn("block", length * blocks + F.pmod(F.xxhash64("key"), F.lit(blocks)))
-                         .groupBy("block").applyInPandas(_pack, "block long, tree binary"))
-    base = F.floor(F.col("block") / blocks) * blocks
-    pairs = packed.withColumn("other", F.explode(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda i: base + i)))
-    found = materialize(pairs.groupBy(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-                        .applyInPandas(_compare(least_cosine), "id long, links long, to long")
-                        .groupBy("id").agg(F.sum("links").alias("links"), F.collect_set(
-                            F.when(F.col("to") != F.col("id"), F.col("to"))).alias("to")))
+    packed = materialize(_deal(classes, block).select("block", "length", "id", "copies", "embedding").groupBy("block").applyInPandas(
+        _pack, "block long, length long, centre array<double>, radius double, tree binary"))
+    pairs = materialize(_block_pairs(packed, least_cosine))
+    members = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    compared = members.join(packed.select("block", "tree"), "block").groupBy("a", "b").applyInPandas(
+        _compare(least_cosine), "id long, links long, to long")
+    found = materialize(compared.groupBy("id").agg(
+        F.sum("links").alias("links"), F.collect_set(F.when(F.col("to") != F.col("id"), F.col("to"))).alias("to")))
     groups = components(found.select(F.col("id").alias("a"), F.explode("to").alias("b")))
     joined = (classes.select("id", "key", "first").join(found.select("id", "links"), "id")
               .join(groups.withColumnRenamed("node", "id"), "id", "left")

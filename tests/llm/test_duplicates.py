@@ -4,6 +4,7 @@ import collections
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,38 @@ def test_embedding_links_match_brute_force(spark):
     assert sorted(tuple(r) for r in got) == [(i, links[i], group[i], group[i] == i) for i, _ in rows]
 
 
+def test_clustered_embeddings_match_brute_force_with_few_block_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(40, 32))
+    vectors = centres[rng.integers(40, size=8000)] + rng.normal(size=(8000, 32)) * 0.28
+    planted = vectors[rng.integers(8000, size=2000)] + rng.normal(size=(2000, 32)) * 0.05
+    vectors = np.concatenate([vectors, planted]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    root, links = np.arange(len(unit)), np.zeros(len(unit), int)
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for first in range(0, len(unit), 1000):
+        close = np.argwhere(unit[first:first + 1000] @ unit.T >= 0.95) + [first, 0]
+        for a, b in close[close[:, 0] != close[:, 1]]:
+            links[a] += 1
+            low, high = sorted((top(a), top(b)))
+            root[high] = low
+    assert links.sum() > 4000
+    seen = []
+    pairs = embeddings._block_pairs
+    monkeypatch.setattr(embeddings, "CENTRES", 20)
+    monkeypatch.setattr(embeddings, "_block_pairs", lambda packed, cosine: seen.append((packed, pairs(packed, cosine))) or seen[0][1])
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(unit)), "embedding": list(vectors)}))
+    got = embeddings.near_duplicates(frame, block=200).orderBy("vec_id").toPandas()
+    assert (got["n_links"] == links).all() and (got["component_id"] == [top(i) for i in range(len(unit))]).all()
+    blocks, compared = seen[0][0].count(), seen[0][1].count()
+    assert blocks >= 50 and compared < 5 * blocks
+
+
 def _removed(texts, length):
     """Bytes that stay, by looking at every window of every text."""
     seen = collections.Counter(t[p:p + length] for t in texts for p in range(len(t) - length + 1))
