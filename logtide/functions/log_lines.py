incident_report: choose error lines before the shuffle

Symptom: incident_report spent most of its CPU time on log lines that are no errors.
Evidence: All records were deduplicated and parsed, and the level was compared last. Two stages parsed 546,996 lines each to keep the ERROR rows, with 28 and 27 s of JVM CPU.
Fix: Error reports now ask the log table for one level. A filter on the raw line (the word itself, or a JSON \u escape that could hide it) moves down to the scan. The exact comparison of the parsed level stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 304 s, shuffle 1.47 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.37 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 285 -> 136 MB; at 6 GB of input CPU 4465 -> 678 s, shuffle 8.84 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.21 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 537 -> 307 MB; with hot keys, at 1 GB of input CPU 922 -> 301 s, shuffle 1.47 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.37 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 285 -> 136 MB.

@@ -17,6 +17,11 @@ _GROUPS = {"level": 2, "thread": 3, "logger": 4, "service": 5, "msg": 6}
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
+def may_hold(line: Column, word: str) -> Column:
+    """Whether a log line can hold ``word`` (ASCII letters) in a field: as it stands, or in a JSON string with ``\\u`` escapes."""
+    return line.contains(word) | line.contains("\\u")
+
+
 def json_line(line: Column) -> Column:
     """A line that may be a JSON object, parsed into an array of what it holds; null for any other line."""
     # Inside brackets, anything after the object makes the line invalid instead of being ignored.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.log_lines import FIELDS, json_line, log_fields
+from logtide.functions.log_lines import FIELDS, json_line, log_fields, may_hold
 from logtide.functions.time import local_day, utc_floor
 from logtide.operators.ordered import ordered_prefix
 from logtide.operators.records import POSITION, distinct_records
@@ -17,28 +17,33 @@ WINDOW_MINUTES = 10
 HOUR_SECONDS = 3600
 
 
-def log_table(records: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
+def log_table(records: DataFrame, tz: str = "Asia/Shanghai", level: str | None = None) -> DataFrame:
     """One typed row per distinct record with a value.
 
     ``readable`` is false, and all later columns null, for lines that are neither a
     complete JSON log line nor a classic text line; write them to a quarantine table
     and the others to the log table.  Text lines carry local times of zone ``tz``.
+    With ``level``, a word of ASCII letters, only readable lines of that level are returned.
     """
     lines = topic_lines(distinct_records(records.select(*POSITION, "timestamp", "value")))
+    if level is not None:
+        # Spark moves this filter to the scan, so lines without the word are neither shuffled nor parsed.
+        lines = lines.where(may_hold(F.col("line"), level))
     # A generator is computed once for each line, whatever is later selected from its result or filtered by it.
     parsed = lines.select(*POSITION, "line", F.explode(F.array(json_line(F.col("line")))).alias("_json"))
     read = parsed.select(*POSITION, F.explode(F.array(log_fields(F.col("line"), F.col("_json"), tz))).alias("_f"))
-    return read.select(*POSITION, F.col("_f").isNotNull().alias("readable"), *(F.col("_f")[n].alias(n) for n in FIELDS))
+    table = read.select(*POSITION, F.col("_f").isNotNull().alias("readable"), *(F.col("_f")[n].alias(n) for n in FIELDS))
+    return table if level is None else table.where(F.col("readable") & (F.col("level") == level))
 
 
-def structured_log_table(spark: SparkSession, root: str) -> DataFrame:
-    """The log lines of all application topics (payload ``json`` or ``text``) as one typed table."""
+def structured_log_table(spark: SparkSession, root: str, level: str | None = None) -> DataFrame:
+    """The log lines of all application topics (payload ``json`` or ``text``) as one typed table, or those of one level."""
     topics = read_table(spark, root, "topics").where(F.col("payload").isin("json", "text"))
-    return log_table(read_table(spark, root, "topic_records").join(topics, "topic", "left_semi"))
+    return log_table(read_table(spark, root, "topic_records").join(topics, "topic", "left_semi"), level=level)
 
 
 def _errors(spark: SparkSession, root: str) -> DataFrame:
-    return structured_log_table(spark, root).where(F.col("readable") & (F.col("level") == "ERROR"))
+    return structured_log_table(spark, root, "ERROR")
 
 
 def _signature() -> Column:

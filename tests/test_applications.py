@@ -107,6 +107,18 @@ def test_error_reports_parse_each_line_once(spark, sf001):
         assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
 
 
+def test_lines_of_one_level_are_chosen_before_the_shuffle(spark):
+    body = '{"ts":1,"level":"ERROR","service":"s","thread":"t","logger":"l","msg":"m"}'  # made up, as are the lines from it
+    lines = [body, body.replace('"ERROR', r'"\u0045RROR'), body.replace("ERROR", "INFO"), body.replace("ERROR", "INFO").replace('"m"', '"ERROR"'),
+             "2026-02-28 08:00:00,001 ERROR [t] l - [s] m", "2026-02-28 08:00:00,001 INFO [t] l - [s] ERROR", "ERROR", "", None]
+    rows = [("t", 0, i, dt.datetime(2026, 3, 2), None if v is None else v.encode()) for i, v in enumerate(lines)]
+    records = spark.createDataFrame(rows + rows[:2], "topic string, partition int, offset long, timestamp timestamp, value binary")
+    table = applications.log_table(records, level="ERROR")
+    assert sorted(r.offset for r in table.collect()) == [0, 1, 4]
+    shuffled = table._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[1]
+    assert "Contains(" in shuffled
+
+
 def test_json_lines_may_begin_with_any_json_white_space(spark):
     from pyspark.sql import functions as F
 
