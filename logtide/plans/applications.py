incident_report: read the log once

Symptom: incident_report read, deduplicated and parsed the log twice.
Evidence: The plan had one pass for the alerts and a second one for the errors of the incidents. Two scans read 645,197 records each and shuffled 22 MB each.
Fix: Errors are counted once by window, service and signature, and the counts are stored. error_burst_alerts takes them and adds them up by service and window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 304 s, shuffle 1.47 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.37 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 285 -> 136 MB; at 6 GB of input CPU 4465 -> 678 s, shuffle 8.84 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.21 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 537 -> 307 MB; with hot keys, at 1 GB of input CPU 922 -> 301 s, shuffle 1.47 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.37 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 285 -> 136 MB.

@@ -68,13 +68,19 @@ def error_signatures(spark: SparkSession, root: str) -> DataFrame:
                     F.col("first.msg").alias("example")))
 
 
-def error_burst_alerts(spark: SparkSession, root: str, factor: float = 3, min_errors: int = 5) -> DataFrame:
+def error_burst_alerts(spark: SparkSession, root: str, factor: float = 3, min_errors: int = 5,
+                       counted: DataFrame | None = None) -> DataFrame:
     """Errors per service and 10 minutes beside those of the hour before, with an alert where they leap.
 
     An alert needs ``min_errors`` and more than ``factor`` times the hour's average per window.
+    A job that has already counted the errors, by ``service``, ``window_start`` and perhaps more,
+    passes these rows as ``counted``, with their number ``n``; the log is then not read again.
     """
-    start = utc_floor("event_time", WINDOW_MINUTES * 60_000_000)
-    counts = _errors(spark, root).groupBy("service", start.alias("window_start")).agg(F.count(F.lit(1)).alias("errors"))
+    if counted is None:
+        start = utc_floor("event_time", WINDOW_MINUTES * 60_000_000)
+        counts = _errors(spark, root).groupBy("service", start.alias("window_start")).agg(F.count(F.lit(1)).alias("errors"))
+    else:
+        counts = counted.groupBy("service", "window_start").agg(F.sum("n").alias("errors"))
     hour_before = (Window.partitionBy("service").orderBy(F.unix_seconds("window_start"))
                    .rangeBetween(-HOUR_SECONDS, -1))
     windows = HOUR_SECONDS // (WINDOW_MINUTES * 60)
@@ -90,7 +96,11 @@ def incident_report(spark: SparkSession, root: str) -> DataFrame:
     last.  Returns their number, the first of them, and the service and signature with the most.
     """
     step = WINDOW_MINUTES * 60
-    alerts = materialize(error_burst_alerts(spark, root).where("is_alert").select("service", "window_start"))
+    # Alerts and incidents both come from these counts, so the log is read once.
+    counts = materialize(_errors(spark, root).groupBy(utc_floor("event_time", step * 1_000_000).alias("window_start"), "service",
+                                                      _signature().alias("signature"))
+                         .agg(F.count("*").alias("n"), F.min("event_time").alias("first")))
+    alerts = materialize(error_burst_alerts(spark, root, counted=counts).where("is_alert").select("service", "window_start"))
     windows = alerts.select("window_start", F.unix_seconds("window_start").alias("at")).distinct()
     follows = windows.select((F.col("at") + step).alias("at"), F.lit(True).alias("follows"))
     begins = windows.join(follows, "at", "left").withColumn("begins", F.when(F.col("follows").isNull(), F.col("at")))
@@ -101,9 +111,6 @@ def incident_report(spark: SparkSession, root: str) -> DataFrame:
                                              (F.max("window_start") + F.expr(f"interval {step} seconds")).alias("ended_at"))
     hit = alerts.join(numbered, "window_start").select("incident", "service").distinct()
     # Every window between start and end has an alert of some service, so the incident of an error follows from its window.
-    counts = (_errors(spark, root).groupBy(utc_floor("event_time", step * 1_000_000).alias("window_start"), "service",
-                                           _signature().alias("signature"))
-              .agg(F.count("*").alias("n"), F.min("event_time").alias("first")))
     errors = materialize(counts.join(numbered, "window_start").join(hit, ["incident", "service"])
                          .groupBy("incident", "service", "signature").agg(F.sum("n").alias("n"), F.min("first").alias("first")))
 

@@ -149,6 +149,13 @@ def test_incidents_equal_a_plain_count(spark, sf001):
     assert [tuple(r) for r in got] == expected and expected
 
 
+def test_incidents_read_the_log_once(spark, sf001, monkeypatch):
+    read, table = [], applications.structured_log_table
+    monkeypatch.setattr(applications, "structured_log_table", lambda *args: read.append(args) or table(*args))
+    applications.incident_report(spark, sf001)
+    assert len(read) == 1
+
+
 def test_latency_quantiles_are_durations_near_their_rank(spark, sf001):
     true = {}
     for r in applications.structured_log_table(spark, sf001).where("readable").collect():
