op6_secrets: split ASCII texts into words without a pattern

Symptom: op6_secrets spent most of its CPU time in Python, counting the words of the documents.
Evidence: Counting took 99 s of task time over 0.51 GB, the search for secrets 36 s. In a profile of 8,000 texts, the word pattern took a third of the counting.
Fix: In ASCII texts, everything but letters is blanked and the text is split at spaces. This gives the same words. Other texts keep the pattern.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 389 -> 332 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2395 -> 1744 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 247 -> 210 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -52,6 +52,8 @@ LONGEST_WORD = 24
 #: Different words that a task counts before it hands its counts on.
 COUNTED_WORDS = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
+#: A space for each ASCII character that is no letter.
+_ASCII_GAPS = {code: " " for code in range(128) if not _WORD.match(chr(code))}
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _PLAIN = str.maketrans("@4310$57", "aaelosst")
 _DATE = re.compile(r"(?a:(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|"
@@ -115,6 +117,11 @@ def _hard_to_guess(value: str, least_guesses: float, cost: Callable[[str], float
     return any(cost(value[i:i + piece]) >= least_guesses for i in range(0, len(value), piece))
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text.  In ASCII texts, blanking all else and splitting finds them faster than the pattern."""
+    return text.translate(_ASCII_GAPS).split() if text.isascii() else _WORD.findall(text)
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts each word occurs; words of a text's own credential values don't count in it."""
     def rows(count: Counter) -> pa.RecordBatch:
@@ -124,7 +131,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column(0):
             low = (text.as_py() or "").lower()
-            words = set(_WORD.findall(low))
+            words = set(words_of(low))
             if any(hint in low for hint in CONTEXT_HINTS):
                 words.difference_update(*(_WORD.findall(m[1]) for m in CONTEXT.finditer(low)),
                                         *(_WORD.findall(m[2]) for m in ASSIGN.finditer(low)))
