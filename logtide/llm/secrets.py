op6_secrets: search only texts that can hold a secret

Symptom: op6_secrets searched every document in Python, although few hold anything like a secret.
Evidence: In a profile of 8,000 texts the search took 1.1 s of CPU time. Only 176 of them have a credential word before a sign, an access key mark or 24 hexadecimal characters in a row.
Fix: Arrow first tests each batch with one pattern that every kind of secret must match. Only texts that match it are searched; the search itself is unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 389 -> 332 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2395 -> 1744 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 247 -> 210 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,9 @@ CONTEXT = re.compile(
     r"""(?:api|access|private|secret|signing|encryption)[\x20_-]?key)\b)["']?(?:\x20*[:=]\x20*|\x20+(?:is|was)\x20+)["']?([^\s"'<>,;]{6,})""")
 #: A text with none of these has no credential context.
 CONTEXT_HINTS = ("pass", "pwd", "pin", "secret", "token", "credential", "login", "auth", "bearer", "key")
+#: A text that does not match this holds no secret of any kind.  The first part covers what ASSIGN and CONTEXT ask
+#: for before a value: a word with a hint in it, perhaps a quote, and ``:``, ``=``, ``is`` or ``was``.
+SUSPECT = f"""(?i:(?:{'|'.join(CONTEXT_HINTS)})[a-z]*["']?(?: *[:=]| +(?:is|was) ))|AKIA|[0-9a-f]{{24}}"""
 KINDS = ("assign", "access", "hex", "guess")
 #: Decimal logarithm of the guesses from which a value counts as a secret: more than online guessing tries.
 LEAST_GUESSES = 8.0
@@ -195,8 +199,10 @@ def secret_spans(text: Column, words: Iterable[str], least_guesses: float = LEAS
     def spans(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         cost = lru_cache(maxsize=4096)(partial(guess_cost, rank=rank))
+        # Arrow rules out most texts, which then never become Python objects.
+        suspect = pc.match_substring_regex(texts, SUSPECT).to_pylist()
         return pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_secrets(t.as_py(), least_guesses, cost)]
-                         for t in texts], kind)
+                         if maybe else [] for t, maybe in zip(texts, suspect, strict=True)], kind)
 
     return spans(text)
 
