backfill_window_concat: remove copies in the first fold

Symptom: backfill_window_concat shuffled its lines three times.
Evidence: On 510,511 lines it shuffled 43 MB: 11 MB to remove repeated lines, 17 MB to join the values of each file, and 15 MB to join the files of each window.
Fix: The join within a file now takes sets of line number and value, so repeated lines vanish there and need no shuffle of their own. Values are joined with the separator directly, without a new string for each. Rows with the same path, line number, time, key and value now count once even if the rest of the line differs; the table promises that such rows are copies.
Effect: at 1 GB of input CPU 337 -> 294 s, shuffle 0.53 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 84 -> 0 MB; at 6 GB of input CPU 993 -> 729 s, shuffle 3.02 -> 2.14 GB, spill 0.00 -> 0.01 GB, read 0.25 -> 0.25 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 436 -> 0 MB; with hot keys, at 1 GB of input CPU 293 -> 272 s, shuffle 0.53 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 84 -> 0 MB.

@@ -62,7 +62,8 @@ def window_sums(rows: DataFrame, sizes_s: Sequence[int] | None, key: str = "key"
 
 
 def window_concat(rows: DataFrame, size_s: int, order: Sequence[str], key: str = "key",
-                  ms: str = "ms", raw: str = "raw", seed: str = "Start:", sep: str = " - ") -> DataFrame:
+                  ms: str = "ms", raw: str = "raw", seed: str = "Start:", sep: str = " - ",
+                  copies: bool = False) -> DataFrame:
     """Per key and window: ``seed`` then ``sep`` + raw value for each row in ``order``.
 
     The fold is order-dependent, so values are sorted inside the group and
@@ -71,15 +72,20 @@ def window_concat(rows: DataFrame, size_s: int, order: Sequence[str], key: str =
     file) are folded first, then those partial strings are joined in order.
     A hot key's window is thus split across many small groups, and the last
     step sorts one entry per file rather than one per line.
+
+    With ``copies``, rows may repeat, and those equal in ``order``, key, window and
+    value count once.  The first fold removes them, which spares a shuffle for it.
     """
     size_ms = int(size_s) * 1000
     order = list(order)
     outer, inner = order[:-1], order[-1]
     start = window_start(ms, size_ms).alias("window_start_ms")
-    pieces = F.array_sort(F.collect_list(F.struct(F.col(inner).alias("_o"), F.col(raw).alias("_raw"))))
+    collect = F.collect_set if copies else F.collect_list
+    # An empty first entry puts a separator before every value without a new string for each.
+    pieces = F.array_sort(collect(F.struct(F.col(inner).alias("_o"), F.col(raw).alias("_raw"))))
     partial = (rows
                .groupBy(F.col(key).alias("key"), start, *[F.col(c) for c in outer])
-               .agg(F.array_join(F.transform(pieces, lambda e: F.concat(F.lit(sep), e["_raw"])), "").alias("_part")))
+               .agg(F.array_join(F.concat(F.array(F.lit("")), pieces["_raw"]), sep).alias("_part")))
     joined = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in outer], F.col("_part"))))
     return (partial
             .groupBy("key", "window_start_ms")

@@ -38,14 +38,14 @@ def distinct_tick_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines.select(*ARRIVAL, "line").distinct())
 
 
-def valid_tick_lines(lines: DataFrame, on_error: str = "skip") -> DataFrame:
-    """Distinct lines that pass validation.
+def valid_tick_lines(lines: DataFrame, on_error: str = "skip", copies: bool = False) -> DataFrame:
+    """Distinct lines that pass validation; with ``copies``, repeated rows stay, for a later step that removes them.
 
     ``on_error="skip"`` leaves malformed lines out (see ``bad_tick_lines`` for
     the quarantine table); ``on_error="fail"`` fails the job on the first
     malformed line instead, naming the line and its reason.
     """
-    parsed = distinct_tick_lines(lines)
+    parsed = parse_lines(lines.select(*ARRIVAL, "line")) if copies else distinct_tick_lines(lines)
     if on_error == "fail":
         failure = F.raise_error(F.format_string("malformed tick line %s:%d (%s)", "path", "line_no", "reason"))
         parsed = parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
@@ -186,7 +186,7 @@ def backfill_window_sums(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_window_concat(spark: SparkSession, root: str) -> DataFrame:
     """Per-key 10 s window concatenations over every valid line, in arrival order."""
-    return window_concat(valid_tick_lines(read_table(spark, root, "tick_lines")), 10, ARRIVAL)
+    return window_concat(valid_tick_lines(read_table(spark, root, "tick_lines"), copies=True), 10, ARRIVAL, copies=True)
 
 
 def backfill_window_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions import decode_utf8, document_data, document_shape, parse_tick_line, words, wrap_document
 from logtide.operators import ordered_prefix
+from logtide.operators.windows import window_concat
 from logtide.plans import delivery, ticks
 
 # Ten landed lines in arrival order: a window boundary, out-of-order rows, a
@@ -76,6 +77,18 @@ def test_backfill_sums_and_concat(spark, f1_root):
                       ("1", 60000, "Start: - 60000"), ("1111", 0, "Start: - 2000"), ("2", 30000, "Start: - 31000")}
 
 
+def test_concat_drops_copies_in_its_first_fold(spark, f1_root):
+    # Rows made up for the test: a repeated row, equal values on two lines, an empty value, and null keys and values.
+    rows = [("f", 1, "k", "5", 5), ("f", 1, "k", "5", 5), ("f", 2, "k", "5", 5), ("e", 9, "k", "", 6), ("f", 3, "k", None, 7),
+            ("f", 1, None, "8", 8), ("f", 4, "n", None, 9)]
+    df = spark.createDataFrame(rows, "path string, line_no long, key string, raw string, ms long").repartition(5)
+    want = {("k", "Start: -  - 5 - 5"), (None, "Start: - 8"), ("n", "Start:")}
+    for got in (window_concat(df, 10, ["path", "line_no"], copies=True), window_concat(df.distinct(), 10, ["path", "line_no"])):
+        assert {(r.key, r.result) for r in got.collect()} == want
+    plan = ticks.backfill_window_concat(spark, f1_root)._jdf.queryExecution().sparkPlan().toString()
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan  # no aggregate, and so no shuffle, for copies alone
+
+
 def test_lateness_flags_only_the_line_behind_a_closed_window(spark, f1_root):
     audit = ticks.lateness_audit(spark, f1_root).collect()
     late = [(r.line_no, r.watermark_ms) for r in audit if r.is_late]
